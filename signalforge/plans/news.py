@@ -124,9 +124,10 @@ def daily_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _KEPT_BARS = """
 kept AS (
-  SELECT ticker, bar_date, arg_max(bar_ts, (bar_ts, CASE WHEN isnan(close) THEN 1 ELSE 0 END, close)) AS bar_ts,
-         arg_max(close, (bar_ts, CASE WHEN isnan(close) THEN 1 ELSE 0 END, close)) AS close
-  FROM price_bars GROUP BY ticker, bar_date
+  SELECT ticker, bar_date, bar_ts, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
+                                 ORDER BY bar_ts DESC, close IS NOT NULL DESC, isnan(close) DESC, close DESC) AS rn
+    FROM price_bars) WHERE rn = 1
 ),
 chg AS (
   SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev_close FROM kept
@@ -165,10 +166,14 @@ first AS ({DEDUP_NEWS_SQL}),
 versions AS (
   SELECT f.uuid, b.bar_date, b.bar_ts, b.close FROM first f JOIN price_bars b ON b.ticker = f.ticker AND b.bar_ts <= f.poll_ts
 ),
+latest_version AS (
+  SELECT uuid, bar_date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY uuid, bar_date
+                                 ORDER BY bar_ts DESC, close IS NOT NULL DESC, isnan(close) DESC, close DESC) AS rn
+    FROM versions) WHERE rn = 1
+),
 per_date AS (
-  SELECT uuid, bar_date, arg_max(close, (bar_ts, CASE WHEN isnan(close) THEN 1 ELSE 0 END, close)) AS close,
-         row_number() OVER (PARTITION BY uuid ORDER BY bar_date DESC) AS k
-  FROM versions GROUP BY uuid, bar_date
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY bar_date DESC) AS k FROM latest_version
 ),
 ctx AS (
   SELECT f.uuid, f.ticker, f.poll_ts, f.title, f.providerPublishTime, f.publisher, c.bar_date AS current_bar_date,

@@ -107,10 +107,9 @@ exploded AS (
 
 LATEST_REPLY_CTE = """
 latest_reply AS (
-  SELECT kafka_partition, kafka_offset,
-         arg_max(http_status, (attempt, reply_id)) AS http_status,
-         arg_max(completion, (attempt, reply_id)) AS completion
-  FROM model_replies GROUP BY kafka_partition, kafka_offset
+  SELECT kafka_partition, kafka_offset, http_status, completion FROM (
+    SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY attempt DESC, reply_id DESC) AS rn
+    FROM model_replies) WHERE rn = 1
 )"""
 
 
