@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalforge.functions.time import epoch_seconds_to_ts
@@ -29,7 +29,7 @@ def latest_deliveries(tagged: DataFrame) -> DataFrame:
     )
 
 
-def score_tagged_posts(tagged: DataFrame, replies: DataFrame) -> DataFrame:
+def score_tagged_posts(tagged: DataFrame, replies: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Join tagged posts to their latest reply and explode it into stored-signal rows.
 
     A post without a reply row counts as a backend failure. The join is on the message key; Spark
@@ -37,9 +37,11 @@ def score_tagged_posts(tagged: DataFrame, replies: DataFrame) -> DataFrame:
     """
     joined = tagged.join(latest_reply(replies), MESSAGE_KEY, "left")
     parsed = parse_completions(joined)
-    keep = MESSAGE_KEY + POST_FIELDS + ["extracted_ticker"]
+    carry = carry or []
+    keep = MESSAGE_KEY + POST_FIELDS + ["extracted_ticker"] + carry
     rows = explode_signals(parsed, keep)
     return rows.select(
+        *carry,
         "kafka_partition",
         "kafka_offset",
         "signal_pos",
@@ -104,3 +106,35 @@ def _stack_metrics(one_row: DataFrame, metrics: list[str]) -> DataFrame:
     return one_row.selectExpr(f"stack({len(metrics)}, {stack}) AS (metric, n)").select(
         "metric", F.col("n").cast("bigint")
     )
+
+
+def post_key() -> Column:
+    """Opaque deterministic key of a post: SHA-256 of its five decoded fields as JSON (nulls kept)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in POST_FIELDS]), {"ignoreNullFields": "false"}), 256)
+
+
+LOG_COLUMNS = ["post_key", "kafka_ts"] + STORED_COLUMNS
+
+
+def signal_log_rows(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Stored-signal rows of every tagged delivery, with its post key and broker time, for the log."""
+    tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"]).withColumn("post_key", post_key())
+    keep = ["post_key", "kafka_ts"]
+    scored = score_tagged_posts(tagged, replies, carry=keep)
+    return scored.select(*LOG_COLUMNS)
+
+
+def upsert_view(log: DataFrame) -> DataFrame:
+    """The stored signals an upsert by post key leaves: per post, only the rows of the delivery with
+    the latest (kafka_ts, kafka_partition, kafka_offset). Appending the same deliveries again, or in
+    other batches, does not change the view.
+
+    The winner per post is an aggregate (combined on the map side) joined back on the delivery key,
+    which is unique per delivery, so replayed posts cannot skew the join.
+    """
+    winners = log.groupBy("post_key").agg(
+        F.max(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_w")
+    ).select("post_key", "_w.kafka_partition", "_w.kafka_offset")
+    return log.join(winners, ["post_key", "kafka_partition", "kafka_offset"]).dropDuplicates(
+        ["kafka_partition", "kafka_offset", "signal_pos"]
+    ).select(*STORED_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalforge.operators import news, prices
 from signalforge.sources.sinks import write_table
+from signalforge.session import work_dir
 from signalforge.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -79,17 +80,15 @@ def seen_story_ledger_merge(
     """Maintain a ledger of seen story ids: start it from the polls before ``cutoff``, then merge the
     batch at or after ``cutoff`` insert-only. With ``ledger_dir`` the ledger is a Parquet table there:
     it is created when missing, and the merge appends only ids it does not hold, so rerunning a merged
-    batch is a no-op. Returns the final ledger."""
+    batch is a no-op. Without ``ledger_dir`` the ledger lives in a new folder under the session's
+    checkpoint folder. Returns the final ledger."""
     items, wl = _items(spark, tables_dir), _watchlist(spark, tables_dir)
     cut = _cutoff(cutoff)
     watched = news.filter_identified(news.filter_watchlist(items, wl))
     initial = news.first_listings(watched.where(F.col("poll_ts") < cut))
     batch = news.first_listings(watched.where(F.col("poll_ts") >= cut))
     cols = [F.col("uuid"), F.col("ticker"), F.col("poll_ts").alias("first_poll_ts")]
-    if ledger_dir is None:
-        ledger = initial.select(*cols, F.lit("initial").alias("inserted"))
-        added = batch.join(ledger.select("uuid"), "uuid", "left_anti").select(*cols, F.lit("merged").alias("inserted"))
-        return ledger.unionByName(added)
+    ledger_dir = ledger_dir or work_dir(spark, "seen_story_ledger")
     path = os.path.join(ledger_dir, "seen_story_ledger")
     if not os.path.exists(path):
         write_table(initial.select(*cols, F.lit("initial").alias("inserted")), path)
@@ -211,11 +210,10 @@ FROM news_items WHERE uuid IS NOT NULL AND uuid <> '' GROUP BY uuid HAVING count
 
 
 def price_bar_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price bars that cannot give a trend or are superseded, with the reason; written to their own
-    table when ``output_dir`` is given."""
+    """Price bars that cannot give a trend or are superseded, with the reason, written to their own
+    table under ``output_dir`` (default: a new folder under the session's checkpoint folder)."""
     bad = prices.quarantine_bars(read_table(spark, tables_dir, "price_bars"))
-    if output_dir is None:
-        return bad
+    output_dir = output_dir or work_dir(spark, "price_bar_quarantine")
     return write_table(bad, os.path.join(output_dir, "price_bar_quarantine"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalforge.operators import analytics, completions, posts, signals
 from signalforge.plans.sql_fragments import parsed_replies_cte, stored_signals_cte
 from signalforge.sources.sinks import write_table
+from signalforge.session import work_dir
 from signalforge.sources.tables import read_table
 
 
@@ -41,11 +42,10 @@ FROM exploded"""
 
 
 def signal_backfill(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stored signals rebuilt in batch from landed messages and recorded replies; written to the
-    stored-signal table when ``output_dir`` is given."""
+    """Stored signals rebuilt in batch from landed messages and recorded replies, written to the
+    stored-signal table under ``output_dir`` (default: a new folder under the checkpoint folder)."""
     stored = signals.signal_backfill(*_tables(spark, tables_dir))
-    if output_dir is None:
-        return stored
+    output_dir = output_dir or work_dir(spark, "signal_backfill")
     return write_table(stored, os.path.join(output_dir, "stored_signals"))
 
 
@@ -53,9 +53,15 @@ SIGNAL_BACKFILL_SQL = f"""WITH {stored_signals_cte(False)}
 SELECT * FROM stored"""
 
 
-def stored_signal_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored signals as left by upserting every delivery by post key: replays replace, never duplicate."""
-    return signals.upserted_signals(*_tables(spark, tables_dir))
+def stored_signal_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every delivery's signals into the stored-signal table by post key and signal position, so
+    replayed deliveries replace rather than duplicate rows. The table is an append-only log under
+    ``table_dir`` (default: a new folder under the checkpoint folder) read through its upsert view;
+    returns the view after the merge."""
+    table_dir = table_dir or work_dir(spark, "stored_signals")
+    path = os.path.join(table_dir, "signal_log")
+    signals.signal_log_rows(*_tables(spark, tables_dir)).write.mode("append").parquet(path)
+    return signals.upsert_view(spark.read.parquet(path))
 
 
 STORED_SIGNAL_UPSERT_SQL = f"""WITH {stored_signals_cte(True)}
@@ -197,10 +203,9 @@ def sentiment_dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir
     """Refresh the dashboard in one run: the upserted signals are built once and, when ``output_dir`` is
     given, written first; the daily summary, trailing means and spike alerts are all derived from that
     one table, so the replies are parsed once and every measure sees the same rows. Returns the daily
-    summary."""
+    summary. Without ``output_dir`` the tables go to a new folder under the checkpoint folder."""
     good = _good(spark, tables_dir)
-    if output_dir is None:
-        return analytics.ticker_sentiment(good, by_day=True)
+    output_dir = output_dir or work_dir(spark, "sentiment_dashboard")
     good = write_table(good, os.path.join(output_dir, "good_signals"))
     write_table(analytics.moving_sentiment(good), os.path.join(output_dir, "moving_sentiment_24h"))
     write_table(analytics.sentiment_spikes(good), os.path.join(output_dir, "sentiment_spike_alerts"))

@@ -11,6 +11,7 @@ from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT
 from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte, strict_json_ok
 from signalforge.sources.sinks import write_json_lines, write_table
+from signalforge.session import work_dir
 from signalforge.sources.tables import read_table
 
 
@@ -39,11 +40,11 @@ def training_blocks_build(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, shard_size: int = training.DEFAULT_SHARD_SIZE,
     max_tokens: int = training.MAX_BLOCK_TOKENS, tokenizer=None,
 ) -> DataFrame:
-    """Training examples packed in file order into blocks of at most ``max_tokens`` tokens; with
-    ``output_dir`` the blocks are written as JSON Lines (overwriting) and their report beside them."""
+    """Training examples packed in file order into blocks of at most ``max_tokens`` tokens, written
+    under ``output_dir`` (default: a new folder under the checkpoint folder) as a table and as JSON Lines
+    with a ``text`` field (overwriting), with the packing report beside them."""
     blocks = training.pack_examples(_train_examples(spark, tables_dir), shard_size, max_tokens, tokenizer)
-    if output_dir is None:
-        return blocks
+    output_dir = output_dir or work_dir(spark, "training_blocks")
     table = write_table(blocks, os.path.join(output_dir, "training_blocks"))
     write_json_lines(table.select("text"), os.path.join(output_dir, "training_blocks_jsonl"))
     write_table(training.packing_report(table, max_tokens), os.path.join(output_dir, "packing_report"))
@@ -52,7 +53,8 @@ def training_blocks_build(
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shard: examples, blocks, oversized blocks, tokens and fill ratio of the packed training set."""
-    return training.packing_report(training_blocks_build(spark, tables_dir))
+    blocks = training.pack_examples(_train_examples(spark, tables_dir))
+    return training.packing_report(blocks)
 
 
 def split_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,13 +151,14 @@ WHERE v.file = 'valid.jsonl' GROUP BY v.example_id"""
 def hard_negative_mining_run(
     spark: SparkSession, tables_dir: str, model_version: str = "v1", output_dir: str | None = None
 ) -> DataFrame:
-    """Validation examples the model version gets wrong (original, correctly labelled rows); with
-    ``output_dir`` they are written as JSON Lines (overwriting) with the run report beside them."""
+    """Validation examples the model version gets wrong (original, correctly labelled rows), written
+    as JSON Lines (overwriting) under ``output_dir`` (default: a new folder under the checkpoint
+    folder) with the run report, which counts unreadable truths separately, beside them."""
     graded = training.graded_validation(_examples(spark, tables_dir), _outputs(spark, tables_dir), model_version)
-    if output_dir is None:
-        return training.hard_negatives(graded)
+    output_dir = output_dir or work_dir(spark, "hard_negative_mining")
     graded = write_table(graded.drop("true_tickers", "true_sentiments"), os.path.join(output_dir, "graded_validation"))
     mined = training.hard_negatives(graded)
+    mined = write_table(mined, os.path.join(output_dir, "hard_negatives_table"))
     write_json_lines(mined, os.path.join(output_dir, "hard_negatives"))
     write_table(training.mining_report(graded), os.path.join(output_dir, "mining_report"))
     return mined
@@ -218,13 +221,12 @@ WHERE c.file = 'valid.jsonl' AND g1.truth_readable"""
 
 
 def next_training_set(spark: SparkSession, tables_dir: str, model_version: str = "v1", output_dir: str | None = None) -> DataFrame:
-    """Mined hard negatives moved into the next training set and out of validation; with
-    ``output_dir`` the train and valid sets are written as JSON Lines."""
+    """Mined hard negatives moved into the next training set and out of validation; the train and
+    valid sets are written as JSON Lines under ``output_dir`` (default: under the checkpoint folder)."""
     examples = _examples(spark, tables_dir)
     mined = training.hard_negatives(training.graded_validation(examples, _outputs(spark, tables_dir), model_version))
     result = training.next_training_set(examples, mined)
-    if output_dir is None:
-        return result
+    output_dir = output_dir or work_dir(spark, "next_training_set")
     table = write_table(result, os.path.join(output_dir, "next_training_set"), partition_by=["split"])
     for split in ("train", "valid"):
         write_json_lines(table.where(F.col("split") == split).select("example_id", "origin", "text"), os.path.join(output_dir, f"{split}_jsonl"))
@@ -315,12 +317,11 @@ vetted AS (
 
 
 def teacher_reply_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Teacher replies that cannot become training examples, with the reason; written to their own
-    table when ``output_dir`` is given."""
+    """Teacher replies that cannot become training examples, with the reason, written to their own
+    table under ``output_dir`` (default: a new folder under the checkpoint folder)."""
     vetted = distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies"))
     bad = vetted.where(F.col("reason").isNotNull()).select("reply_id", "text_id", "reason")
-    if output_dir is None:
-        return bad
+    output_dir = output_dir or work_dir(spark, "teacher_reply_quarantine")
     return write_table(bad, os.path.join(output_dir, "teacher_reply_quarantine"))
 
 
@@ -330,14 +331,14 @@ TEACHER_REPLY_QUARANTINE_SQL = f"WITH {_VET_CTE} SELECT reply_id, text_id, reaso
 def corpus_distillation(
     spark: SparkSession, tables_dir: str, instruction: str = DEFAULT_SCORING_INSTRUCTION, output_dir: str | None = None
 ) -> DataFrame:
-    """Teacher-labelled training texts rendered as chat examples, one per text. With ``output_dir``,
-    examples are appended to the examples table there, skipping text ids already written (a rerun
-    adds nothing); rejected replies and the run report are written beside it."""
+    """Teacher-labelled training texts rendered as chat examples, one per text, appended to the
+    examples table under ``output_dir`` (default: a new folder under the checkpoint folder) while
+    skipping text ids already written, so a rerun adds nothing; rejected replies and the run report
+    are written beside it. Returns the examples table."""
     corpus = read_table(spark, tables_dir, "corpus_texts")
     vetted = distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies"))
     examples = distill.distill_examples(corpus, vetted, instruction)
-    if output_dir is None:
-        return examples
+    output_dir = output_dir or work_dir(spark, "corpus_distillation")
     path = os.path.join(output_dir, "distilled_examples")
     if os.path.exists(path):
         done = spark.read.parquet(path).select("text_id")

@@ -9,37 +9,50 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
+
+_TYPES = {
+    "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(), "DOUBLE": DoubleType(),
+    "DATE": DateType(), "TIMESTAMP": TimestampType(), "BINARY": BinaryType(),
+}
+
+
+def _schema(*fields: tuple[str, str]) -> StructType:
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
+
 
 SCHEMAS: dict[str, StructType] = {
-    "watchlist": StructType.fromDDL("ticker STRING, pos INT"),
-    "price_bars": StructType.fromDDL(
-        "ticker STRING, bar_date DATE, bar_ts TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
-        "close DOUBLE, volume BIGINT"
+    "watchlist": _schema(("ticker", "STRING"), ("pos", "INT")),
+    "price_bars": _schema(
+        ("ticker", "STRING"), ("bar_date", "DATE"), ("bar_ts", "TIMESTAMP"), ("open", "DOUBLE"), ("high", "DOUBLE"),
+        ("low", "DOUBLE"), ("close", "DOUBLE"), ("volume", "BIGINT"),
     ),
-    "news_items": StructType.fromDDL(
-        "ticker STRING, poll_ts TIMESTAMP, item_pos BIGINT, uuid STRING, title STRING, "
-        "providerPublishTime BIGINT, publisher STRING"
+    "news_items": _schema(
+        ("ticker", "STRING"), ("poll_ts", "TIMESTAMP"), ("item_pos", "BIGINT"), ("uuid", "STRING"), ("title", "STRING"),
+        ("providerPublishTime", "BIGINT"), ("publisher", "STRING"),
     ),
-    "post_messages": StructType.fromDDL(
-        "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, topic STRING, value BINARY"
+    "post_messages": _schema(
+        ("kafka_partition", "INT"), ("kafka_offset", "BIGINT"), ("kafka_ts", "TIMESTAMP"), ("topic", "STRING"), ("value", "BINARY"),
     ),
-    "model_replies": StructType.fromDDL(
-        "reply_id BIGINT, kafka_partition INT, kafka_offset BIGINT, attempt INT, requested_ts TIMESTAMP, "
-        "http_status INT, latency_ms INT, completion STRING"
+    "model_replies": _schema(
+        ("reply_id", "BIGINT"), ("kafka_partition", "INT"), ("kafka_offset", "BIGINT"), ("attempt", "INT"),
+        ("requested_ts", "TIMESTAMP"), ("http_status", "INT"), ("latency_ms", "INT"), ("completion", "STRING"),
     ),
-    "corpus_texts": StructType.fromDDL("text_id BIGINT, split STRING, text STRING, label INT"),
-    "teacher_replies": StructType.fromDDL(
-        "reply_id BIGINT, text_id BIGINT, requested_ts TIMESTAMP, model STRING, temperature DOUBLE, "
-        "reply STRING, error STRING"
+    "corpus_texts": _schema(("text_id", "BIGINT"), ("split", "STRING"), ("text", "STRING"), ("label", "INT")),
+    "teacher_replies": _schema(
+        ("reply_id", "BIGINT"), ("text_id", "BIGINT"), ("requested_ts", "TIMESTAMP"), ("model", "STRING"),
+        ("temperature", "DOUBLE"), ("reply", "STRING"), ("error", "STRING"),
     ),
-    "chat_examples": StructType.fromDDL("example_id BIGINT, file STRING, line_no BIGINT, text STRING"),
-    "student_outputs": StructType.fromDDL(
-        "output_id BIGINT, example_id BIGINT, model_version STRING, generated_ts TIMESTAMP, response STRING"
+    "chat_examples": _schema(("example_id", "BIGINT"), ("file", "STRING"), ("line_no", "BIGINT"), ("text", "STRING")),
+    "student_outputs": _schema(
+        ("output_id", "BIGINT"), ("example_id", "BIGINT"), ("model_version", "STRING"), ("generated_ts", "TIMESTAMP"),
+        ("response", "STRING"),
     ),
-    "training_log": StructType.fromDDL(
-        "run_id STRING, iteration INT, train_loss DOUBLE, val_loss DOUBLE, learning_rate DOUBLE, "
-        "tokens_per_sec DOUBLE, peak_mem_gb DOUBLE, logged_ts TIMESTAMP"
+    "training_log": _schema(
+        ("run_id", "STRING"), ("iteration", "INT"), ("train_loss", "DOUBLE"), ("val_loss", "DOUBLE"),
+        ("learning_rate", "DOUBLE"), ("tokens_per_sec", "DOUBLE"), ("peak_mem_gb", "DOUBLE"), ("logged_ts", "TIMESTAMP"),
     ),
 }
 
