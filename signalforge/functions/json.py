@@ -19,12 +19,33 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wrapped_parse(text: Column | str) -> Column:
+    """Parse ``[<text>,"<eoj>"]`` as a variant (null when that is not valid JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_SENTINEL}"]')))
+
+
+def unwrap_strict(wrapped: Column) -> Column:
+    """From :func:`wrapped_parse`: the value when the text was exactly one standard JSON value, else
+    null. The wrapper must have exactly two elements, the second being the sentinel."""
+    ok = F.try_variant_get(wrapped, "$[2]", "variant").isNull() & (
+        F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)
+    )
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def strict_json(text: Column | str) -> Column:
-    """The variant of ``text`` when it is one complete standard JSON value, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_SENTINEL}"]')))
-    arr = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = (F.size(arr) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-    return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
+    """The variant of ``text`` when it is one complete standard JSON value, else null.
+
+    As a single expression the parse may be repeated where the result is used several times; jobs
+    over large inputs use :func:`with_strict_json`, which parses once per row.
+    """
+    return unwrap_strict(wrapped_parse(text))
+
+
+def with_strict_json(df, text: Column, name: str, keep: list[str]):
+    """``df`` restricted to ``keep`` plus ``name``: the strict JSON value of ``text``, parsed once per row."""
+    once = compute_once(df, wrapped_parse(text), "_wrapped", keep)
+    return once.select(*keep, unwrap_strict(F.col("_wrapped")).alias(name))
 
 
 def json_kind(v: Column) -> Column:

@@ -27,20 +27,28 @@ PARSE_COLUMNS = ["status", "reasoning", "body", "n_signals", "error"]
 
 
 def split_reasoning(completion: Column) -> tuple[Column, Column]:
-    """(reasoning, body): the first block's stripped content, and the text with all closed blocks removed."""
-    reasoning = F.when(
-        completion.rlike(THINK_BLOCK), py_strip(F.regexp_extract(completion, THINK_BLOCK, 1))
-    ).otherwise(F.lit(NO_REASONING))
+    """(reasoning, body): the first block's stripped content, and the text with all closed blocks removed.
+
+    ``regexp_substr`` finds the first block in one pass and is null without one, which tells an
+    empty block apart from a missing one.
+    """
+    block = F.regexp_substr(completion, F.lit(THINK_BLOCK))
+    inner = F.substring(block, F.lit(len("<think>") + 1), F.length(block) - F.lit(len("<think></think>")))
+    reasoning = F.when(block.isNull(), F.lit(NO_REASONING)).otherwise(py_strip(inner))
     body = py_strip(F.regexp_replace(completion, THINK_BLOCK, ""))
     return reasoning, body
 
 
-def parse_answer(body: Column) -> tuple[Column, Column]:
-    """(signals, parsed) for an answer body: ``signals`` is an array of object variants when the body is
-    one object (a one-element array) or an array whose elements are all objects; null otherwise."""
-    v = J.strict_json(body)
+def signal_objects(v: Column) -> Column:
+    """From a strict JSON value: the array of signal objects when the value is one object (a
+    one-element array) or an array whose elements are all objects; null otherwise."""
     arr = J.as_variant_array(v)
-    signals = F.when(J.is_object(v), F.array(v)).when(arr.isNotNull() & J.all_objects(arr), arr)
+    return F.when(arr.isNotNull(), F.when(J.all_objects(arr), arr)).when(J.is_object(v), F.array(v))
+
+
+def parse_answer(body: Column) -> tuple[Column, Column]:
+    """(signals, parsed) for an answer body as a single expression (see :func:`signal_objects`)."""
+    signals = signal_objects(J.strict_json(body))
     return signals, signals.isNotNull()
 
 
@@ -52,8 +60,9 @@ def parse_completions(df: DataFrame, completion: str = "completion", http_status
     staged = df.withColumn("_called", F.coalesce(called, F.lit(False))).withColumn(
         "body", F.when(F.col("_called"), body)
     ).withColumn("reasoning", F.when(F.col("_called"), reasoning))
-    signals, _ = parse_answer(F.col("body"))
-    staged = J.compute_once(staged, signals, "_signals", staged.columns)
+    keep = staged.columns
+    staged = J.with_strict_json(staged, F.col("body"), "_v", keep)
+    staged = J.compute_once(staged, signal_objects(F.col("_v")), "_signals", keep)
     status = (
         F.when(~F.col("_called"), "backend_error").when(F.col("_signals").isNotNull(), "parsed").otherwise("format_error")
     )

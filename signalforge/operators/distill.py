@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION, INPUT_PREFIX, chat_example
 from signalforge.functions.text import has_visible_text, py_strip
-from signalforge.operators.completions import parse_answer, split_reasoning
+from signalforge.functions import json as J
+from signalforge.operators.completions import signal_objects, split_reasoning
 from signalforge.operators.training import stack_metrics
 
 TEACHER_TEMPERATURE = 0.2
@@ -65,10 +66,10 @@ def vet_teacher_replies(replies: DataFrame) -> DataFrame:
     object or array of objects once reasoning blocks are removed), or null when usable."""
     split = split_teacher_replies(replies)
     _, body = split_reasoning(F.col("answer"))
-    parsed = parse_answer(body)[1]
-    checked = split.withColumn(
-        "reason", F.when(~F.col("accepted"), "no_think").when(~parsed, "bad_json")
-    )
+    parsed = J.with_strict_json(split, body, "_v", split.columns)
+    checked = parsed.withColumn(
+        "reason", F.when(~F.col("accepted"), "no_think").when(signal_objects(F.col("_v")).isNull(), "bad_json")
+    ).drop("_v")
     failed = replies.where(F.col("reply").isNull()).select(
         *replies.columns, F.lit(None).cast("boolean").alias("accepted"), F.lit(None).cast("string").alias("input_text"),
         F.lit(None).cast("string").alias("answer"), F.lit("failed").alias("reason"),

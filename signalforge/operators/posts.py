@@ -13,10 +13,11 @@ POST_FIELDS = ["post_id", "timestamp", "source", "text", "author"]
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 
 
-def _payload_object(value: Column) -> Column:
-    """The payload as a JSON object variant; null when null, not UTF-8, not strict JSON or not an object."""
-    obj = J.strict_json(F.try_validate_utf8(value.cast("string")))
-    return F.when(J.is_object(obj), obj)
+def with_payload_object(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus ``_obj``: the payload as a JSON object variant, parsed once per row; null when the
+    payload is null, not UTF-8, not strict JSON or not an object."""
+    parsed = J.with_strict_json(messages, F.try_validate_utf8(F.col("value").cast("string")), "_v", keep)
+    return parsed.select(*keep, F.when(J.is_object(F.col("_v")), F.col("_v")).alias("_obj"))
 
 
 def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = MESSAGE_KEY if keep is None else keep
     obj = F.col("_obj")
     return (
-        J.compute_once(messages, _payload_object(F.col("value")), "_obj", keep)
+        with_payload_object(messages, keep)
         .select(
             *keep,
             J.string_field(obj, "post_id").alias("post_id"),
@@ -68,7 +69,7 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
         .when(py_strip(text_str) == "", "blank_text")
     )
     return (
-        messages.select("kafka_partition", "kafka_offset", "kafka_ts", "value", _payload_object(value).alias("_obj"))
+        with_payload_object(messages, ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
         .select(
             "kafka_partition",
             "kafka_offset",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signalforge.functions import json as J
 from signalforge.functions.templates import CHAT_ASSISTANT_OPEN, EOT, HEADER_ASSISTANT_OPEN, IM_END
 from signalforge.functions.text import whitespace_token_count
-from signalforge.operators.completions import parse_answer, split_reasoning
+from signalforge.operators.completions import signal_objects, split_reasoning
 
 MAX_BLOCK_TOKENS = 2048
 DEFAULT_SHARD_SIZE = 250
@@ -121,15 +121,16 @@ def split_examples(examples: DataFrame) -> DataFrame:
     return with_truth(staged)
 
 
-def read_signals(text: Column) -> Column:
-    """The signal objects of a reply or answer read like a model reply, or null when not 'parsed'."""
-    _, body = split_reasoning(text)
-    signals, _ = parse_answer(body)
-    return signals
+def with_signals(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the signal objects of ``text`` read like a model reply (reasoning blocks removed,
+    strict JSON, an object or an array of objects), or null when that reading fails. Parses once."""
+    _, body = split_reasoning(F.col(text))
+    parsed = J.with_strict_json(df, body, "_sv", df.columns)
+    return J.compute_once(parsed, signal_objects(F.col("_sv")), name, df.columns + ["_sv"])
 
 
 def with_truth(staged: DataFrame) -> DataFrame:
-    sig = J.compute_once(staged, read_signals(F.col("answer")), "_truth", staged.columns)
+    sig = with_signals(staged, "answer", "_truth").drop("_sv")
     tickers = F.transform("_truth", lambda x: J.string_field(x, "ticker"))
     sentiments = F.transform("_truth", lambda x: J.number_field(x, "sentiment"))
     readable = (
@@ -154,7 +155,9 @@ def grade(truths: DataFrame, response: str = "response") -> DataFrame:
     true (ticker, sentiment) the first predicted object with that exact ticker must have a JSON-number
     sentiment within tolerance. Invalid predictions fail.
     """
-    staged = J.compute_once(truths, _prediction(F.col(response)), "_pred", truths.columns)
+    staged = with_signals(truths, response, "_arr")
+    staged = staged.withColumn("_pred", F.struct(F.col("_arr").alias("arr"), F.when(J.is_object(F.col("_sv")), F.col("_sv")).alias("obj")))
+    staged = staged.drop("_arr", "_sv")
     pred = F.col("_pred")
     single = pred["obj"]
     header_ok = single.isNotNull() & (F.abs(J.number_field(single, "sentiment") - F.get(F.col("true_sentiments"), 0)) <= TOLERANCE)
@@ -174,15 +177,6 @@ def grade(truths: DataFrame, response: str = "response") -> DataFrame:
     )
 
 
-def _prediction(response: Column) -> Column:
-    """A struct with ``arr`` (the parsed signal objects) and ``obj`` (the value when it is one object)."""
-    _, body = split_reasoning(response)
-    v = J.strict_json(body)
-    arr = J.as_variant_array(v)
-    signals = F.when(J.is_object(v), F.array(v)).when(arr.isNotNull() & J.all_objects(arr), arr)
-    return F.struct(signals.alias("arr"), F.when(J.is_object(v), v).alias("obj"))
-
-
 def latest_outputs(outputs: DataFrame, version: str | None = None) -> DataFrame:
     """Per (example, model version): the output with the greatest (generated_ts, output_id)."""
     if version is not None:

@@ -227,7 +227,7 @@ def next_training_set(spark: SparkSession, tables_dir: str, model_version: str =
     mined = training.hard_negatives(training.graded_validation(examples, _outputs(spark, tables_dir), model_version))
     result = training.next_training_set(examples, mined)
     output_dir = output_dir or work_dir(spark, "next_training_set")
-    table = write_table(result, os.path.join(output_dir, "next_training_set"), partition_by=["split"])
+    table = write_table(result, os.path.join(output_dir, "next_training_set"), partition_by=["split"]).select(*result.columns)
     for split in ("train", "valid"):
         write_json_lines(table.where(F.col("split") == split).select("example_id", "origin", "text"), os.path.join(output_dir, f"{split}_jsonl"))
     return table
