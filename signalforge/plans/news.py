@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalforge.operators import news, prices
+from signalforge.sources import topics
 from signalforge.sources.sinks import write_table
 from signalforge.session import work_dir
 from signalforge.sources.tables import read_table
@@ -185,10 +186,27 @@ NEWS_MARKET_CONTEXT_SQL = f"""WITH {_CONTEXT_SQL}
 SELECT uuid, ticker, poll_ts, current_bar_date, {_TREND_SQL.format(c='chg')} AS trend FROM ctx"""
 
 
-def news_feed_to_posts(spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE) -> DataFrame:
-    """One post message per story, with the ticker's trend at poll time, ready to publish."""
+def news_feed_to_posts(
+    spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE, publish: dict | None = None
+) -> DataFrame:
+    """One post message per story, with the ticker's trend at poll time, ready to publish.
+
+    With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`, for example
+    ``{"fmt": "kafka", "options": {...}}`` or ``{"fmt": "text", "path": ...}``) the posts are also
+    published, one unkeyed JSON message each. :func:`feed_to_posts_report` counts rows read,
+    unidentified and duplicate.
+    """
     stories = news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir))
-    return news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
+    posts = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
+    if publish:
+        posts = posts.checkpoint(eager=True)
+        topics.publish_posts(posts, **publish)
+    return posts
+
+
+def feed_to_posts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows read, rows without a story id, and duplicate listings of the feed-to-post job."""
+    return news.feed_report(_items(spark, tables_dir), _watchlist(spark, tables_dir))
 
 
 NEWS_FEED_TO_POSTS_SQL = f"""WITH {_CONTEXT_SQL}
