@@ -80,6 +80,16 @@ def field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}" if key.isidentifier() else f"$['{key}']", "variant")
 
 
+def string_if_string(f: Column) -> Column:
+    """A variant holding a JSON string, as a string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
+
+
+def integer_if_integer(f: Column) -> Column:
+    """A variant holding a JSON integer that fits 64 bits, as a bigint; null otherwise."""
+    return F.when(F.schema_of_variant(f) == "BIGINT", F.variant_get(f, "$", "bigint"))
+
+
 def string_field(v: Column, key: str) -> Column:
     """The value under ``key`` when it is a JSON string, else null (numbers are not turned into text)."""
     f = field(v, key)

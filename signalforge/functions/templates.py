@@ -49,6 +49,12 @@ def chat_prompt(instruction: str, text: Column | str) -> Column:
     )
 
 
+def user_only_prompt(text: Column | str) -> Column:
+    """The packaged-model template: a user turn holding the text as is (no system turn, no
+    ``Input: `` prefix), ending at an open assistant turn."""
+    return F.concat(F.lit(f"{IM_START}user\n"), _c(text), F.lit(f"{IM_END}\n{CHAT_ASSISTANT_OPEN}"))
+
+
 def chat_example(instruction: str, text: Column | str, answer: Column | str) -> Column:
     """A complete training example: the prompt, the answer and the closing marker."""
     return F.concat(chat_prompt(instruction, text), _c(answer), F.lit(f"{IM_END}\n"))

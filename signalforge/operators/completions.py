@@ -77,49 +77,44 @@ def parse_completions(df: DataFrame, completion: str = "completion", http_status
     )
 
 
-def signal_fields(obj: Column) -> tuple[Column, Column, Column, Column]:
-    """(ticker, sentiment, reasoning, good) of one signal object, with the stored defaults."""
-    ticker = J.string_field(obj, "ticker")
-    sentiment = J.numeric_field(obj, "sentiment")
-    reasoning = J.string_field(obj, "reasoning")
-    good = ticker.isNotNull() & sentiment.isNotNull() & sentiment.between(-1.0, 1.0)
-    return (
-        F.coalesce(ticker, F.lit(MISSING_TICKER)),
-        F.coalesce(sentiment, F.lit(0.0)),
-        F.coalesce(reasoning, F.lit(MISSING_REASONING)),
-        F.coalesce(good, F.lit(False)),
-    )
-
-
 def explode_signals(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per signal object of a parsed completion, or one default row for a failed call, a format
-    error or an empty answer. ``status`` is 'ok', 'incomplete', 'format_error' or 'backend_error'."""
+    error or an empty answer. ``status`` is 'ok', 'incomplete', 'format_error' or 'backend_error'.
+
+    The object fields are read in one projection and the defaults applied in the next, which keeps
+    each generated method small enough for the JIT compiler.
+    """
     elems = F.when(
         (F.col("status") == "parsed") & (F.col("n_signals") > 0), F.col("_signals")
     ).otherwise(F.array(F.lit(None).cast("variant")))
     exploded = parsed.select(*keep, "status", F.posexplode(elems).alias("signal_pos", "_elem"))
-    ticker, sentiment, reasoning, good = signal_fields(F.col("_elem"))
-    st = F.col("status")
+    elem = F.col("_elem")
+    fields = exploded.select(
+        *keep, "status", "signal_pos",
+        J.string_field(elem, "ticker").alias("_t"),
+        J.numeric_field(elem, "sentiment").alias("_s"),
+        J.string_field(elem, "reasoning").alias("_r"),
+    )
+    st, t, s, r = F.col("status"), F.col("_t"), F.col("_s"), F.col("_r")
     err_t, err_s, err_r = BACKEND_FAILURE
-    return exploded.select(
-        *keep,
-        F.col("signal_pos").cast("int").alias("signal_pos"),
-        F.when(st == "backend_error", F.lit(err_t))
-        .when(st == "parsed", F.when(F.col("_elem").isNotNull(), ticker).otherwise(MISSING_TICKER))
-        .otherwise(F.lit(MISSING_TICKER))
-        .alias("ticker"),
-        F.when(st == "backend_error", F.lit(err_s))
-        .when((st == "parsed") & F.col("_elem").isNotNull(), sentiment)
-        .otherwise(F.lit(0.0))
-        .alias("sentiment"),
-        F.when(st == "backend_error", F.lit(err_r))
-        .when((st == "parsed") & F.col("_elem").isNotNull(), reasoning)
-        .otherwise(F.lit(MISSING_REASONING))
-        .alias("reasoning"),
-        F.when(st != "parsed", st)
-        .when(F.col("_elem").isNotNull() & good, "ok")
-        .otherwise("incomplete")
-        .alias("status"),
+    good = t.isNotNull() & s.isNotNull() & s.between(-1.0, 1.0)
+
+    def row(ticker, sentiment, reasoning, status):
+        return F.struct(ticker.alias("ticker"), sentiment.alias("sentiment"), reasoning.alias("reasoning"), status.alias("status"))
+
+    value = (
+        F.when(st == "backend_error", row(F.lit(err_t), F.lit(err_s), F.lit(err_r), st))
+        .when(
+            st == "parsed",
+            row(F.coalesce(t, F.lit(MISSING_TICKER)), F.coalesce(s, F.lit(0.0)), F.coalesce(r, F.lit(MISSING_REASONING)),
+                F.when(F.coalesce(good, F.lit(False)), F.lit("ok")).otherwise(F.lit("incomplete"))),
+        )
+        .otherwise(row(F.lit(MISSING_TICKER), F.lit(0.0), F.lit(MISSING_REASONING), st))
+    )
+    out = J.compute_once(fields, value, "_o", keep + ["signal_pos"])
+    return out.select(
+        *keep, F.col("signal_pos").cast("int").alias("signal_pos"),
+        "_o.ticker", "_o.sentiment", "_o.reasoning", "_o.status",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalforge.functions import json as J
-from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, chat_prompt
+from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, chat_prompt, user_only_prompt
 from signalforge.functions.text import first_cashtag, has_visible_text, py_strip
 
 POST_FIELDS = ["post_id", "timestamp", "source", "text", "author"]
@@ -27,18 +27,17 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     missing key nulls that field and the row survives. Millisecond values are kept as given.
     """
     keep = MESSAGE_KEY if keep is None else keep
-    obj = F.col("_obj")
-    return (
-        with_payload_object(messages, keep)
-        .select(
-            *keep,
-            J.string_field(obj, "post_id").alias("post_id"),
-            J.integer_field(obj, "timestamp").alias("timestamp"),
-            J.string_field(obj, "source").alias("source"),
-            J.string_field(obj, "text").alias("text"),
-            J.string_field(obj, "author").alias("author"),
-        )
-    )
+    fields = F.try_variant_get(F.col("_obj"), "$", f"struct<{', '.join(f'{c}:variant' for c in POST_FIELDS)}>")
+    typed = [
+        J.string_if_string(F.col("_f.post_id")).alias("post_id"),
+        J.integer_if_integer(F.col("_f.timestamp")).alias("timestamp"),
+        J.string_if_string(F.col("_f.source")).alias("source"),
+        J.string_if_string(F.col("_f.text")).alias("text"),
+        J.string_if_string(F.col("_f.author")).alias("author"),
+    ]
+    # One generator per step keeps each generated method small enough for the JIT compiler.
+    split = J.compute_once(with_payload_object(messages, keep), fields, "_f", keep)
+    return split.select(*keep, *typed)
 
 
 def filter_cashtags(posts: DataFrame) -> DataFrame:
@@ -57,32 +56,32 @@ def drop_blank_texts(posts: DataFrame, text: str = "text") -> DataFrame:
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Topic records that cannot become posts, with the first failing reason and the raw payload."""
-    value = F.col("value")
-    obj = F.col("_obj")
-    text = J.field(obj, "text")
-    text_str = J.string_field(obj, "text")
+    keep = ["kafka_partition", "kafka_offset", "kafka_ts", "value"]
+    text = F.try_variant_get(F.col("_obj"), "$", "struct<text:variant>")["text"]
+    staged = J.compute_once(with_payload_object(messages, keep), F.struct(F.col("_obj").isNull().alias("bad"), text.alias("text")), "_p", keep)
+    value, raw_text = F.col("value"), F.col("_p.text")
+    text_str = J.string_if_string(raw_text)
     reason = (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
-        .when(obj.isNull(), "bad_json")
-        .when(text.isNull() | (F.schema_of_variant(text) == "VOID"), "no_text")
+        .when(F.col("_p.bad"), "bad_json")
         .when(text_str.isNull(), "no_text")
         .when(py_strip(text_str) == "", "blank_text")
     )
     return (
-        with_payload_object(messages, ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
-        .select(
-            "kafka_partition",
-            "kafka_offset",
-            "kafka_ts",
-            reason.alias("reason"),
-            F.make_valid_utf8(value.cast("string")).alias("raw"),
-        )
+        staged.select(*keep, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
+        .select("kafka_partition", "kafka_offset", "kafka_ts", "reason", F.make_valid_utf8(F.col("value").cast("string")).alias("raw"))
     )
 
 
-def render_scoring_prompts(posts: DataFrame, instruction: str = DEFAULT_SCORING_INSTRUCTION) -> DataFrame:
-    """Wrap each post's text in the chat prompt the scoring model expects (open assistant turn)."""
+def render_scoring_prompts(
+    posts: DataFrame, instruction: str = DEFAULT_SCORING_INSTRUCTION, template: str = "chat"
+) -> DataFrame:
+    """Wrap each post's text in the prompt the scoring model expects, ending at an open assistant turn:
+    ``template="chat"`` has the system turn with ``instruction`` and an ``Input: `` prefix;
+    ``"user_only"`` is the packaged-model template with the text alone in the user turn."""
+    if template == "user_only":
+        return posts.withColumn("prompt", user_only_prompt("text"))
     return posts.withColumn("prompt", chat_prompt(instruction, "text"))
 
 

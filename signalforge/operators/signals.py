@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.time import epoch_seconds_to_ts
 from signalforge.operators.completions import explode_signals, latest_reply, parse_completions
-from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, decode_posts
+from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, decode_posts, filter_cashtags
+from signalforge.session import materialize
 
 STORED_COLUMNS = [
     "kafka_partition", "kafka_offset", "signal_pos", "post_id", "source", "text", "extracted_ticker",
@@ -62,9 +63,11 @@ def signal_backfill(messages: DataFrame, replies: DataFrame) -> DataFrame:
     return score_tagged_posts(cashtag_posts(messages), replies)
 
 
-def upserted_signals(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Stored signals as left by upserting every delivery by post key: only the latest delivery's rows."""
-    tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"])
+def upserted_signals(messages: DataFrame, replies: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
+    """Stored signals as left by upserting every delivery by post key: only the latest delivery's rows.
+    ``tagged`` may pass already decoded tagged posts (with ``kafka_ts``) to avoid decoding again."""
+    if tagged is None:
+        tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"])
     return score_tagged_posts(latest_deliveries(tagged), replies)
 
 
@@ -82,7 +85,7 @@ def signal_status_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
     Message counts come from one aggregate over the decoded messages; stored-row counts from one
     aggregate over the backfill. Both are global aggregates with partial aggregation.
     """
-    decoded = decode_posts(messages)
+    decoded = materialize(decode_posts(messages))
     all_null = F.col("post_id").isNull() & F.col("timestamp").isNull() & F.col("source").isNull() & F.col(
         "text"
     ).isNull() & F.col("author").isNull()
@@ -93,7 +96,7 @@ def signal_status_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
         F.count(F.when(~all_null & ~tagged, 1)).alias("no_cashtag"),
         F.count(F.when(~all_null & tagged, 1)).alias("tagged"),
     )
-    stored = signal_backfill(messages, replies)
+    stored = score_tagged_posts(filter_cashtags(decoded), replies)
     row_counts = stored.agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUS_METRICS[4:]]
     )

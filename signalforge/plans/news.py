@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalforge.operators import news, prices
 from signalforge.sources import topics
 from signalforge.sources.sinks import write_table
-from signalforge.session import work_dir
+from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -156,7 +156,7 @@ SELECT ticker, bar_date, change_pct, {_TREND_SQL.format(c='change_pct')} AS tren
 
 def news_market_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deduplicated story with its ticker's trend as known when the story was polled."""
-    stories = news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir))
+    stories = materialize(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))
     ctx = news.market_context(stories, read_table(spark, tables_dir, "price_bars"))
     return ctx.select("uuid", "ticker", "poll_ts", "current_bar_date", "trend")
 
@@ -196,7 +196,7 @@ def news_feed_to_posts(
     published, one unkeyed JSON message each. :func:`feed_to_posts_report` counts rows read,
     unidentified and duplicate.
     """
-    stories = news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir))
+    stories = materialize(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))
     posts = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
     if publish:
         posts = posts.checkpoint(eager=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalforge.operators import analytics, completions, posts, signals
 from signalforge.plans.sql_fragments import parsed_replies_cte, stored_signals_cte
 from signalforge.sources.sinks import write_table
-from signalforge.session import work_dir
+from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
 
@@ -88,8 +88,11 @@ UNION ALL SELECT s, (SELECT count(*) FROM stored WHERE status = s)
   FROM (VALUES ('ok'), ('incomplete'), ('format_error'), ('backend_error')) t(s)"""
 
 
-def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.good_signals(signals.upserted_signals(*_tables(spark, tables_dir)))
+def _good(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Good signals of the upserted table; ``reused`` materialises them once for jobs that read them
+    several times."""
+    good = signals.good_signals(signals.upserted_signals(*_tables(spark, tables_dir)))
+    return materialize(good) if reused else good
 
 
 def ticker_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +119,7 @@ SELECT llm_ticker, CAST(signal_ts AS DATE) AS day, {_SUMMARY_COLS} FROM good GRO
 
 def moving_sentiment_24h(spark: SparkSession, tables_dir: str, seconds: int = 86_400) -> DataFrame:
     """Trailing 24-hour mean score per ticker at every good signal."""
-    return analytics.moving_sentiment(_good(spark, tables_dir), seconds)
+    return analytics.moving_sentiment(_good(spark, tables_dir, reused=True), seconds)
 
 
 MOVING_SENTIMENT_24H_SQL = f"""WITH {stored_signals_cte(True)}
@@ -128,7 +131,7 @@ WINDOW w AS (PARTITION BY llm_ticker ORDER BY signal_ts RANGE BETWEEN INTERVAL 8
 
 def sentiment_spike_alerts(spark: SparkSession, tables_dir: str, n: int = 10, threshold: float = 0.5) -> DataFrame:
     """Good signals whose score departs from the ticker's recent mean by more than the threshold."""
-    return analytics.sentiment_spikes(_good(spark, tables_dir), n, threshold)
+    return analytics.sentiment_spikes(_good(spark, tables_dir, reused=True), n, threshold)
 
 
 SENTIMENT_SPIKE_ALERTS_SQL = f"""WITH {stored_signals_cte(True)},
@@ -176,8 +179,8 @@ FROM model_replies GROUP BY ALL"""
 def watchlist_signal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watched ticker: tagged posts naming it first and good signals it received."""
     messages, replies = _tables(spark, tables_dir)
-    tagged = posts.cashtag_posts(messages)
-    good = signals.good_signals(signals.upserted_signals(messages, replies))
+    tagged = materialize(posts.cashtag_posts(messages, keep=posts.MESSAGE_KEY + ["kafka_ts"]))
+    good = signals.good_signals(signals.upserted_signals(messages, replies, tagged=tagged))
     return analytics.watchlist_coverage(read_table(spark, tables_dir, "watchlist"), tagged, good)
 
 

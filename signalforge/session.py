@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app_name: str = "signalforge", shuffle_partitions: int | None = None) -> SparkSession:
@@ -50,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "signalforge", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: an eager checkpoint under the shared checkpoint folder.
+
+    For intermediates that several later steps read (each would otherwise recompute them, parsing
+    JSON again); lost executors then re-read the checkpoint instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

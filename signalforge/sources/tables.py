@@ -75,3 +75,26 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(folder, name))
+
+
+def read_json_records(spark: SparkSession, path: str, name: str, streaming: bool = False, strict: bool = False) -> DataFrame:
+    """Landed JSON Lines records of table ``name`` with its declared schema: batch or stream.
+
+    ``strict`` fails on the first malformed line (as when reading rendered examples); otherwise a
+    malformed line becomes a row of nulls and the read continues.
+    """
+    reader = spark.readStream if streaming else spark.read
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    return reader.schema(SCHEMAS[name]).option("mode", mode).option("allowSingleQuotes", "false").json(path)
+
+
+def read_price_bars(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    """Daily bars, optionally from ``since`` (a date) on; the filter reaches the Parquet scan."""
+    bars = read_table(spark, folder, "price_bars")
+    return bars if since is None else bars.where(bars.bar_date >= since)
+
+
+def read_corpus(spark: SparkSession, folder: str, split: str = "train") -> DataFrame:
+    """One split of the labelled corpus; the split filter reaches the Parquet scan."""
+    corpus = read_table(spark, folder, "corpus_texts")
+    return corpus.where(corpus.split == split)
