@@ -195,3 +195,11 @@ __all__ = [
     "mention_volume", "top_mentioned", "approx_distinct_authors", "late_messages", "replayed_payloads",
     "reply_retries", "backend_failures", "watchlist_coverage", "ticker_agreement",
 ]
+
+
+def sentiment_by_source(good: DataFrame) -> DataFrame:
+    """Per ticker, post source and UTC day: count and mean score (6 places) of good signals, to compare
+    how wire stories, forums and short posts judge the same ticker."""
+    return good.groupBy("llm_ticker", "source", utc_date("signal_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_signals"), F.round(F.avg("sentiment_score"), 6).alias("mean_sentiment")
+    )

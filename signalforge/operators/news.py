@@ -106,3 +106,19 @@ def feed_report(items: DataFrame, watchlist: DataFrame) -> DataFrame:
     a = counts.selectExpr("stack(2, 'read', `read`, 'unidentified', `unidentified`) AS (metric, n)")
     b = ident.selectExpr("stack(1, 'duplicate', duplicate) AS (metric, n)")
     return a.unionByName(b).select("metric", F.col("n").cast("bigint"))
+
+
+def listing_latency(stories: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per publisher: stories with a publish time, and the delay in whole seconds from publishing to
+    the story's first listing (minimum, approximate median and 90th percentile, maximum), to size
+    polling intervals. Stories without a publish time are left out; a null publisher is its own group."""
+    delay = epoch_seconds("poll_ts") - F.col("providerPublishTime")
+    q = F.percentile_approx(delay, [0.5, 0.9], accuracy)
+    return (
+        stories.where(F.col("providerPublishTime").isNotNull())
+        .groupBy("publisher")
+        .agg(F.count(F.lit(1)).alias("n_stories"), F.min(delay).alias("min_delay_seconds"), q.alias("_q"),
+             F.max(delay).alias("max_delay_seconds"))
+        .select("publisher", "n_stories", "min_delay_seconds", F.col("_q")[0].alias("p50_delay_seconds"),
+                F.col("_q")[1].alias("p90_delay_seconds"), "max_delay_seconds")
+    )

@@ -246,3 +246,8 @@ r AS (
 )
 SELECT ticker, bar_date, bar_ts, close, reason FROM r, range(CASE WHEN reason = 'copy' THEN n - 1 ELSE n END)
 WHERE reason IS NOT NULL"""
+
+
+def news_listing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher, the delay from publishing a story to its first listing in a poll."""
+    return news.listing_latency(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))

@@ -217,3 +217,14 @@ def sentiment_dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir
 
 SENTIMENT_DASHBOARD_REFRESH_SQL = TICKER_DAILY_SENTIMENT_SQL
 
+
+
+def ticker_sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, post source and UTC day: count and mean score of good signals."""
+    return analytics.sentiment_by_source(_good(spark, tables_dir))
+
+
+TICKER_SENTIMENT_BY_SOURCE_SQL = f"""WITH {stored_signals_cte(True)}
+SELECT llm_ticker, source, CAST(signal_ts AS DATE) AS day, count(*) AS n_signals,
+       round(avg(sentiment_score), 6) AS mean_sentiment
+FROM good GROUP BY ALL"""
