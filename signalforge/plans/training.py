@@ -389,3 +389,31 @@ UNION ALL SELECT 'bad_json', count(*) FILTER (WHERE reason = 'bad_json') FROM ve
 UNION ALL SELECT 'written', (SELECT n FROM written)
 UNION ALL SELECT 'unused', count(*) FILTER (WHERE reason IS NULL) - (SELECT n FROM written) FROM vetted
 UNION ALL SELECT 'unlabelled', (SELECT n FROM texts) - (SELECT n FROM written)"""
+
+
+_BLOCKS_CTE = """
+ex AS (
+  SELECT line_no, line_no // 250 AS shard, text, len(regexp_extract_all(text, '[^ \\t\\n\\r]+'))::BIGINT AS n,
+         row_number() OVER (PARTITION BY line_no // 250 ORDER BY line_no) AS i
+  FROM chat_examples WHERE file = 'train.jsonl'
+),
+walk AS (
+  SELECT shard, i, line_no, 0 AS block_id, n AS used FROM ex WHERE i = 1
+  UNION ALL
+  SELECT e.shard, e.i, e.line_no,
+         CASE WHEN w.used + e.n > 2048 THEN w.block_id + 1 ELSE w.block_id END,
+         CASE WHEN w.used + e.n > 2048 THEN e.n ELSE w.used + e.n END
+  FROM walk w JOIN ex e ON e.shard = w.shard AND e.i = w.i + 1
+),
+blocks AS (
+  SELECT w.shard, w.block_id::INTEGER AS block_id, count(*)::INTEGER AS n_examples, sum(e.n)::BIGINT AS n_tokens,
+         sum(e.n) > 2048 AS oversized, string_agg(e.text || chr(10), '' ORDER BY e.line_no) AS text
+  FROM walk w JOIN ex e USING (shard, i) GROUP BY w.shard, w.block_id
+)"""
+
+TRAINING_BLOCKS_BUILD_SQL = f"WITH RECURSIVE {_BLOCKS_CTE} SELECT shard, block_id, n_examples, n_tokens, oversized, text FROM blocks"
+
+PACKING_REPORT_SQL = f"""WITH RECURSIVE {_BLOCKS_CTE}
+SELECT shard, sum(n_examples)::BIGINT AS n_examples, count(*) AS n_blocks, count(*) FILTER (WHERE oversized) AS n_oversized,
+       sum(n_tokens)::BIGINT AS n_tokens, sum(n_tokens) / (count(*) * 2048.0) AS fill_ratio
+FROM blocks GROUP BY shard"""
