@@ -56,3 +56,16 @@ def read_published_posts(spark: SparkSession, sink_dir: str) -> DataFrame:
     if not os.path.exists(sink_dir):
         raise FileNotFoundError(sink_dir)
     return spark.read.parquet(sink_dir).select(*POST_COLUMNS)
+
+
+def first_arrivals(items: DataFrame, watchlist: DataFrame, horizon: str = "7 days") -> DataFrame:
+    """A lighter stream of new stories: watched, identified feed rows deduplicated by id with state
+    bounded by ``horizon`` (``dropDuplicatesWithinWatermark`` on ``poll_ts``).
+
+    Each id is emitted with the first row that arrives for it, and its state is dropped once the
+    watermark passes ``horizon`` beyond that row, so a story listed again after longer than
+    ``horizon`` is emitted again. Use it where memory must stay bounded and a story stays in the feed
+    for less than ``horizon``; :func:`start_feed_to_posts` keeps the exactly-once guarantee for ever.
+    """
+    watched = news.filter_identified(news.filter_watchlist(items, watchlist))
+    return watched.withWatermark("poll_ts", horizon).dropDuplicatesWithinWatermark(["uuid"])
