@@ -83,3 +83,16 @@ def test_feed_stream_emits_each_story_once(spark, scratch):
     assert out["u1"].text.endswith("Trend unavailable") and out["u3"].text.endswith("Up 10.00% today")
     values = spark.read.parquet(sink).select("value").collect()
     assert len(values) == 3 and json.loads(values[0].value).keys() == {"post_id", "timestamp", "source", "text", "author"}
+
+
+def test_first_arrivals_emit_each_story_once_within_horizon(spark, scratch):
+    wl = spark.createDataFrame([("AB", 0)], "ticker string, pos int")
+    rows = [("AB", T0 + dt.timedelta(minutes=m), p, u, "t", None, None) for m, p, u in [(0, 0, "u1"), (0, 1, "u2"), (60, 0, "u1"), (120, 0, "u3"), (120, 1, "u1")]]
+    src = os.path.join(scratch, "src")
+    for k in range(3):
+        _stage(spark, [r for r in rows if r[1] == T0 + dt.timedelta(minutes=60 * k)], SCHEMAS["news_items"], src, k)
+    q = news_stream.first_arrivals(_stream(spark, SCHEMAS["news_items"], src), wl).writeStream.format("parquet").option(
+        "path", os.path.join(scratch, "out")).option("checkpointLocation", os.path.join(scratch, "chk")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = sorted(r.uuid for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == ["u1", "u2", "u3"]
