@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -333,8 +334,8 @@ def corpus_distillation(
 ) -> DataFrame:
     """Teacher-labelled training texts rendered as chat examples, one per text, appended to the
     examples table under ``output_dir`` (default: a new folder under the checkpoint folder) while
-    skipping text ids already written, so a rerun adds nothing; rejected replies and the run report
-    are written beside it. Returns the examples table."""
+    skipping text ids already written, so a rerun adds nothing; each run's rejected replies and report
+    go to ``output_dir/runs/<run id>``. Returns the examples table."""
     corpus = read_table(spark, tables_dir, "corpus_texts")
     vetted = distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies"))
     examples = distill.distill_examples(corpus, vetted, instruction)
@@ -346,9 +347,10 @@ def corpus_distillation(
         fresh.write.mode("append").parquet(path)
     else:
         write_table(examples, path)
-    write_table(vetted.where(F.col("reason").isNotNull()).select("reply_id", "text_id", "reason"), os.path.join(output_dir, "teacher_reply_quarantine"))
+    run_dir = os.path.join(output_dir, "runs", uuid.uuid4().hex)
+    write_table(vetted.where(F.col("reason").isNotNull()).select("reply_id", "text_id", "reason"), os.path.join(run_dir, "teacher_reply_quarantine"))
     written = spark.read.parquet(path)
-    write_table(distill.distillation_report(corpus, vetted, written), os.path.join(output_dir, "distillation_report"))
+    write_table(distill.distillation_report(corpus, vetted, written), os.path.join(run_dir, "distillation_report"))
     return written
 
 

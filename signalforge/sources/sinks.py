@@ -1,19 +1,29 @@
-"""Writing job outputs: Parquet tables, JSON Lines folders, and insert-only merges by key."""
+"""Writing job outputs: Parquet tables and JSON Lines folders.
+
+Writers never replace existing data: a job writes each run's outputs into a new folder (by default a
+fresh folder under the checkpoint folder), and refuses to write over a folder that already holds a
+table. Replacing "the previous output" therefore means reading the newest run's folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the written table (read back)."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (an error if one exists) and return it, read back."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write JSON Lines. Null fields are written as nulls rather than dropped."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``, creating it when missing."""
+    df.write.mode("append").parquet(path)
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write a new JSON Lines folder (an error if one exists). Null fields are written, not dropped."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

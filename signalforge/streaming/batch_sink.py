@@ -1,24 +1,41 @@
-"""An idempotent micro-batch sink: each batch overwrites its own ``batch_id=N`` folder.
+"""An idempotent micro-batch sink that never deletes: each batch is written once, under its id.
 
-A micro-batch replayed after a failure rewrites the same folder, so nothing is written twice. Readers
-resolve keys across batches: the row of the latest batch wins (an upsert by key).
+A micro-batch replayed after a failure finds its committed output (``_SUCCESS``) and writes nothing;
+if the earlier attempt never committed, a new attempt folder is written, and the uncommitted one holds
+only Spark's ``_temporary`` files, which readers ignore. Readers resolve keys across batches: the row of
+the latest batch wins (an upsert by key).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _committed(batch_dir: str) -> bool:
+    if not os.path.isdir(batch_dir):
+        return False
+    return any(os.path.exists(os.path.join(batch_dir, a, "_SUCCESS")) for a in os.listdir(batch_dir))
+
+
 def write_batch(df: DataFrame, batch_id: int, sink_dir: str) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+    batch_dir = os.path.join(sink_dir, f"batch_id={batch_id}")
+    if _committed(batch_dir):
+        return
+    df.write.mode("errorifexists").parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex}"))
+
+
+def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All committed rows of the sink, with their ``batch_id``."""
+    return spark.read.parquet(sink_dir).drop("attempt")
 
 
 def read_latest(spark: SparkSession, sink_dir: str, key: list[str], order: list[str] | None = None) -> DataFrame:
     """The sink content: per key, the row of the latest batch (then the greatest ``order``)."""
-    rows = spark.read.parquet(sink_dir)
+    rows = read_sink(spark, sink_dir)
     cols = [c for c in rows.columns if c != "batch_id"]
     rank = F.struct("batch_id", *(order or []))
     return (
@@ -33,4 +50,4 @@ def batch_ids_before(spark: SparkSession, sink_dir: str, batch_id: int) -> DataF
     """Rows written by earlier batches (partition pruning on ``batch_id``), or None before the first."""
     if not os.path.exists(sink_dir):
         return None
-    return spark.read.parquet(sink_dir).where(F.col("batch_id") < batch_id)
+    return read_sink(spark, sink_dir).where(F.col("batch_id") < batch_id)

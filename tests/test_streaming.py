@@ -96,3 +96,15 @@ def test_first_arrivals_emit_each_story_once_within_horizon(spark, scratch):
     q.awaitTermination()
     got = sorted(r.uuid for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
     assert got == ["u1", "u2", "u3"]
+
+
+def test_replayed_batch_writes_nothing(spark, scratch):
+    from signalforge.streaming import batch_sink
+
+    df = spark.createDataFrame([("k", 1)], "key string, v int")
+    sink = os.path.join(scratch, "sink")
+    batch_sink.write_batch(df, 0, sink)
+    batch_sink.write_batch(df.withColumn("v", df.v + 1), 0, sink)  # a replay of batch 0 after a failure
+    batch_sink.write_batch(df.withColumn("v", df.v + 5), 1, sink)
+    assert [tuple(r) for r in batch_sink.read_sink(spark, sink).orderBy("batch_id").collect()] == [("k", 1, 0), ("k", 6, 1)]
+    assert [tuple(r) for r in batch_sink.read_latest(spark, sink, ["key"]).collect()] == [("k", 6)]

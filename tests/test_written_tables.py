@@ -24,7 +24,11 @@ def test_distillation_rerun_appends_nothing_and_report_laws_hold(spark, scratch)
     first = training.corpus_distillation(spark, folder, output_dir=scratch).count()
     again = training.corpus_distillation(spark, folder, output_dir=scratch)
     assert again.count() == first == again.select("text_id").distinct().count()
-    rep = dict(spark.read.parquet(f"{scratch}/distillation_report").collect())
+    import glob
+
+    reports = sorted(glob.glob(f"{scratch}/runs/*/distillation_report"))
+    assert len(reports) == 2
+    rep = dict(spark.read.parquet(reports[0]).collect())
     assert rep["written"] + rep["unlabelled"] == rep["texts"]
     assert rep["failed"] + rep["no_think"] + rep["bad_json"] + rep["written"] + rep["unused"] == rep["replies"]
 
