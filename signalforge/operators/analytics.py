@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalforge.functions.time import epoch_seconds_to_ts, utc_date, utc_hour_start
-from signalforge.operators.posts import POST_FIELDS, distinct_post_key
+from signalforge.operators.posts import distinct_post_key
 from signalforge.operators.windows import preceding_rows_stats, trailing_range_stats
 
 # Tie-break order of signals that share an event time.
@@ -190,13 +190,6 @@ def ticker_agreement(stored: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "POST_FIELDS", "SIGNAL_ORDER", "ticker_sentiment", "moving_sentiment", "sentiment_spikes", "sentiment_quantiles",
-    "mention_volume", "top_mentioned", "approx_distinct_authors", "late_messages", "replayed_payloads",
-    "reply_retries", "backend_failures", "watchlist_coverage", "ticker_agreement",
-]
-
-
 def sentiment_by_source(good: DataFrame) -> DataFrame:
     """Per ticker, post source and UTC day: count and mean score (6 places) of good signals, to compare
     how wire stories, forums and short posts judge the same ticker."""

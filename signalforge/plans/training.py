@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
 from signalforge.operators import distill, training
-from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte, strict_json_ok
+from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
 from signalforge.sources.sinks import write_json_lines, write_table
 from signalforge.session import work_dir
 from signalforge.sources.tables import read_table

@@ -14,7 +14,7 @@ from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION
 from signalforge.functions.time import epoch_seconds_to_ts
 from signalforge.operators.completions import explode_signals, parse_completions
 from signalforge.operators.models import completion_udf
-from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, render_scoring_prompts
+from signalforge.operators.posts import MESSAGE_KEY, cashtag_posts, render_scoring_prompts
 from signalforge.operators.signals import post_key
 from signalforge.streaming.batch_sink import read_latest, write_batch
 
@@ -146,6 +146,3 @@ def start_spike_alerts(good: DataFrame, sink_dir: str, checkpoint_dir: str, n: i
         .start()
     )
 
-
-__all__ = ["POST_FIELDS", "score_stream", "start_signal_stream", "read_signal_sink", "windowed_sentiment",
-           "start_windowed_sentiment", "read_window_sink", "spike_alerts_stream", "start_spike_alerts"]

@@ -7,7 +7,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "watchlist", "price_bars", "news_items", "post_messages", "model_replies", "corpus_texts",
@@ -97,5 +96,3 @@ def compare(spark_df, tables_dir: str, sql: str, float_tol: float = 1.5e-6) -> N
             else:
                 assert x == y, (c, a, b)
 
-
-__all__ = ["compare", "duckdb_rows", "pd"]
