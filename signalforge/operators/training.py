@@ -193,10 +193,11 @@ def validation_examples(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("file") == VALID_FILE)
 
 
-def graded_validation(examples: DataFrame, outputs: DataFrame, version: str) -> DataFrame:
+def graded_validation(examples: DataFrame, outputs: DataFrame, version: str, truths: DataFrame | None = None) -> DataFrame:
     """Validation examples with their truth, joined to the version's latest output and graded.
-    Examples without an output keep a null grade (left join)."""
-    truths = split_examples(validation_examples(examples))
+    Examples without an output keep a null grade (left join). ``truths`` may pass the validation
+    examples already split, when several versions are graded."""
+    truths = split_examples(validation_examples(examples)) if truths is None else truths
     latest = latest_outputs(outputs, version).select("example_id", "output_id", "response")
     joined = truths.join(latest, "example_id", "left")
     return grade(joined).withColumn("failed", F.when(F.col("output_id").isNotNull(), F.col("failed"))).withColumn(

@@ -12,7 +12,7 @@ from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT
 from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
 from signalforge.sources.sinks import write_json_lines, write_table
-from signalforge.session import work_dir
+from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
 
@@ -198,8 +198,9 @@ UNION ALL SELECT 'passed', count(*) FILTER (WHERE has AND truth_readable AND NOT
 def hard_negative_rounds(spark: SparkSession, tables_dir: str, first: str = "v1", second: str = "v2") -> DataFrame:
     """Which validation failures the next model version fixed, kept or newly introduced."""
     examples, outputs = _examples(spark, tables_dir), _outputs(spark, tables_dir)
-    a = training.graded_validation(examples, outputs, first).where(F.col("has_output") & F.col("truth_readable"))
-    b = training.graded_validation(examples, outputs, second).where(F.col("has_output") & F.col("truth_readable"))
+    truths = materialize(training.split_examples(training.validation_examples(examples)))
+    a = training.graded_validation(examples, outputs, first, truths).where(F.col("has_output") & F.col("truth_readable"))
+    b = training.graded_validation(examples, outputs, second, truths).where(F.col("has_output") & F.col("truth_readable"))
     both = a.select("example_id", F.col("failed").alias("failed_v1")).join(
         b.select("example_id", F.col("failed").alias("failed_v2")), "example_id"
     )
