@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION
 from signalforge.functions.time import epoch_seconds_to_ts
@@ -16,7 +14,9 @@ from signalforge.operators.completions import explode_signals, parse_completions
 from signalforge.operators.models import completion_udf
 from signalforge.operators.posts import MESSAGE_KEY, cashtag_posts, render_scoring_prompts
 from signalforge.operators.signals import post_key
-from signalforge.streaming.batch_sink import read_latest, write_batch
+from signalforge.operators.windows import preceding_rows_stats
+from signalforge.session import materialize
+from signalforge.streaming.batch_sink import batch_ids_before, read_latest, read_sink, write_batch
 
 SIGNAL_SINK_COLUMNS = [
     "post_key", "signal_pos", "post_id", "source", "text", "extracted_ticker", "llm_ticker", "sentiment_score",
@@ -100,49 +100,75 @@ def read_window_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_latest(spark, sink_dir, ["llm_ticker", "window_start"])
 
 
-ALERT_SCHEMA = (
-    "llm_ticker string, kafka_partition int, kafka_offset bigint, signal_pos int, signal_ts timestamp, "
-    "sentiment_score double, n_prior int, prior_mean double, diff double"
-)
-_STATE_SCHEMA = "scores array<double>"
-
-
-def spike_alerts_stream(good: DataFrame, n: int = 10, threshold: float = 0.5, min_prior: int = 3) -> DataFrame:
-    """Spike alerts raised as signals arrive: per ticker, the last ``n`` scores are kept in state
-    (bounded), and a signal whose score differs from their mean by more than ``threshold`` (with at
-    least ``min_prior`` earlier scores) is emitted. Within a batch, signals are taken in event order."""
-    order = ["signal_ts", "post_id", "signal_pos", "kafka_partition", "kafka_offset"]
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        scores = list(state.get[0]) if state.exists else []
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        out = []
-        for row in batch.itertuples(index=False):
-            prior = scores[-n:]
-            if len(prior) >= min_prior:
-                mean = round(sum(prior) / len(prior), 6)
-                diff = round(row.sentiment_score - mean, 6)
-                if abs(diff) > threshold:
-                    out.append((key[0], row.kafka_partition, row.kafka_offset, row.signal_pos, row.signal_ts,
-                                row.sentiment_score, len(prior), mean, diff))
-            scores = (scores + [float(row.sentiment_score)])[-n:]
-        state.update((scores,))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in ALERT_SCHEMA.split(", ")])
-
-    cols = ["llm_ticker", *order, "sentiment_score"]
-    return good.select(*cols).groupBy("llm_ticker").applyInPandasWithState(
-        step, ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+ALERT_COLUMNS = [
+    "kafka_partition", "kafka_offset", "signal_pos", "llm_ticker", "signal_ts", "sentiment_score", "n_prior", "prior_mean", "diff",
+]
+_ORDER = ["signal_ts", "post_id", "signal_pos", "kafka_partition", "kafka_offset"]
+_TAIL_COLUMNS = ["llm_ticker", *_ORDER, "sentiment_score"]
+
+
+def _last_rows(rows: DataFrame, n: int, bucket_seconds: int = 3600) -> DataFrame:
+    """The last ``n`` rows per ticker in signal order, found per (ticker, hour) first so a busy ticker
+    is ranked in pieces: only the per-hour tails (at most ``n`` rows each) meet in the final ranking."""
+    hour = F.floor(F.unix_micros("signal_ts") / F.lit(bucket_seconds * 1_000_000))
+    desc = [F.col(c).desc() for c in _ORDER]
+    per_hour = rows.withColumn("_h", hour).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("llm_ticker", "_h").orderBy(*desc))
+    ).where(F.col("_r") <= n)
+    return per_hour.withColumn("_r", F.row_number().over(Window.partitionBy("llm_ticker").orderBy(*desc))).where(
+        F.col("_r") <= n
+    ).select(*_TAIL_COLUMNS)
+
+
+def spike_alerts_batch(batch: DataFrame, tails: DataFrame | None, n: int = 10, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """(alerts, new tails) for one micro-batch of good signals, given the tails left by earlier batches.
+
+    The batch's rows and the earlier tails (the last ``n`` signals per ticker) are ordered together by
+    signal order, and each batch row is checked against the up-to-``n`` signals before it with the same
+    bucketed computation as :func:`signalforge.operators.analytics.sentiment_spikes`. All of it runs
+    on the JVM; the only state carried between batches is ``n`` rows per ticker.
+    """
+    rows = batch.select(*_TAIL_COLUMNS).withColumn("_new", F.lit(True))
+    if tails is not None:
+        rows = rows.unionByName(tails.select(*_TAIL_COLUMNS).withColumn("_new", F.lit(False)))
+    rows = materialize(rows)
+    stats = preceding_rows_stats(rows, "llm_ticker", "signal_ts", _ORDER, "sentiment_score", n)
+    prior_mean = F.round(F.col("sum_prior") / F.col("n_prior"), 6)
+    alerts = (
+        stats.where(F.col("_new") & (F.col("n_prior") >= 3))
+        .withColumn("prior_mean", prior_mean)
+        .withColumn("diff", F.round(F.col("sentiment_score") - F.col("prior_mean"), 6))
+        .where(F.abs(F.col("diff")) > F.lit(threshold))
+        .select(*ALERT_COLUMNS)
     )
+    return alerts, _last_rows(rows, n)
 
 
 def start_spike_alerts(good: DataFrame, sink_dir: str, checkpoint_dir: str, n: int = 10, threshold: float = 0.5,
                        trigger: dict | None = None) -> StreamingQuery:
-    alerts = spike_alerts_stream(good, n, threshold)
+    """Raise spike alerts as signals arrive. Alerts go to ``sink_dir/alerts`` and the tails to
+    ``sink_dir/tails``, both per batch id, so a replayed batch finds the tails of the batch before it
+    and writes nothing twice; a restart resumes from the checkpointed offsets."""
+    alerts_dir, tails_dir = os.path.join(sink_dir, "alerts"), os.path.join(sink_dir, "tails")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = batch_ids_before(spark, tails_dir, batch_id)
+        tails = None
+        if earlier is not None:
+            last = earlier.agg(F.max("batch_id")).first()[0]
+            tails = earlier.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
+        alerts, new_tails = spike_alerts_batch(batch, tails, n, threshold)
+        write_batch(alerts, batch_id, alerts_dir)
+        write_batch(new_tails, batch_id, tails_dir)
+
     return (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: write_batch(df, bid, sink_dir))
+        good.select(*_TAIL_COLUMNS).writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
+
+def read_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return read_sink(spark, os.path.join(sink_dir, "alerts")).select(*ALERT_COLUMNS)

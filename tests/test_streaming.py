@@ -108,3 +108,22 @@ def test_replayed_batch_writes_nothing(spark, scratch):
     batch_sink.write_batch(df.withColumn("v", df.v + 5), 1, sink)
     assert [tuple(r) for r in batch_sink.read_sink(spark, sink).orderBy("batch_id").collect()] == [("k", 1, 0), ("k", 6, 1)]
     assert [tuple(r) for r in batch_sink.read_latest(spark, sink, ["key"]).collect()] == [("k", 6)]
+
+
+def test_spike_stream_in_event_order_equals_batch(spark, scratch):
+    from signalforge.operators import analytics
+
+    rows = []
+    for i in range(300):
+        ticker = "HOT" if i % 3 else ("A" if i % 2 else "B")
+        score = 0.9 if i % 17 == 0 else (-0.9 if i % 23 == 0 else 0.1 * ((i % 5) - 2))
+        rows.append((i % 4, i, 0, f"p{i:04d}", ticker, T0 + dt.timedelta(minutes=13 * (i // 2)), score))
+    schema = "kafka_partition int, kafka_offset long, signal_pos int, post_id string, llm_ticker string, signal_ts timestamp, sentiment_score double"
+    src = os.path.join(scratch, "src")
+    for k in range(4):
+        _stage(spark, rows[k * 75 : (k + 1) * 75], schema, src, k)
+    df = spark.createDataFrame(rows, schema)
+    sig_stream.start_spike_alerts(_stream(spark, df.schema, src), os.path.join(scratch, "sink"), os.path.join(scratch, "chk")).awaitTermination()
+    got = sorted(tuple(r) for r in sig_stream.read_alerts(spark, os.path.join(scratch, "sink")).collect())
+    want = sorted(tuple(r) for r in analytics.sentiment_spikes(df).collect())
+    assert got == want and len(want) > 5
