@@ -102,7 +102,7 @@ def merge_into_ledger(spark: SparkSession, batch: DataFrame, path: str) -> int:
     The new rows are materialised before appending, so the anti-join never reads its own output."""
     ledger = spark.read.parquet(path)
     new_rows = batch.join(ledger.select("uuid"), "uuid", "left_anti").withColumn("inserted", F.lit("merged"))
-    staged = new_rows.checkpoint(eager=True)
+    staged = materialize(new_rows)
     n = staged.count()
     if n:
         staged.write.mode("append").parquet(path)
@@ -199,7 +199,7 @@ def news_feed_to_posts(
     stories = materialize(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))
     posts = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
     if publish:
-        posts = posts.checkpoint(eager=True)
+        posts = materialize(posts)
         topics.publish_posts(posts, **publish)
     return posts
 

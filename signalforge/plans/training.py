@@ -344,7 +344,7 @@ def corpus_distillation(
     path = os.path.join(output_dir, "distilled_examples")
     if os.path.exists(path):
         done = spark.read.parquet(path).select("text_id")
-        fresh = examples.join(done, "text_id", "left_anti").checkpoint(eager=True)
+        fresh = materialize(examples.join(done, "text_id", "left_anti"))
         fresh.write.mode("append").parquet(path)
     else:
         write_table(examples, path)
