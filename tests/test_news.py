@@ -61,3 +61,23 @@ def test_feed_report_counts(spark):
     rep = dict(news.feed_report(items, wl).collect())
     assert rep["read"] == items.count()
     assert rep["unidentified"] == items.where("uuid IS NULL OR uuid = ''").count()
+
+
+def test_listing_latency_against_brute_force(spark):
+    import math
+
+    rows = []
+    for i in range(400):
+        pub = ["wire", "desk", None][i % 3]
+        published = 1_700_000_000 + i * 60
+        polled = dt.datetime.fromtimestamp(published + (i * 37) % 900, dt.timezone.utc).replace(tzinfo=None)
+        rows.append(("AAPL", polled, i, f"u{i}", "t", None if i % 50 == 0 else published, pub))
+    stories = news.first_listings(spark.createDataFrame(rows, COLS).join(_wl(spark), "ticker"))
+    got = {r.publisher: r for r in news.listing_latency(stories).collect()}
+    for pub in ("wire", "desk", None):
+        delays = sorted(int(r[1].replace(tzinfo=dt.timezone.utc).timestamp()) - r[5] for r in rows if r[6] == pub and r[5] is not None)
+        g = got[pub]
+        assert (g.n_stories, g.min_delay_seconds, g.max_delay_seconds) == (len(delays), delays[0], delays[-1])
+        for q, v in ((0.5, g.p50_delay_seconds), (0.9, g.p90_delay_seconds)):
+            k = math.ceil(q * len(delays))
+            assert any(abs(i + 1 - k) <= max(1, 0.01 * len(delays)) for i, d in enumerate(delays) if d == v)

@@ -6,6 +6,8 @@ import json
 import os
 import time
 
+from pyspark.sql import functions as F
+
 
 from signalforge.sources.tables import SCHEMAS
 from signalforge.streaming import news as news_stream
@@ -65,6 +67,11 @@ def test_signal_stream_restart_and_replays(spark, scratch):
     assert out.count() == 11 == out.select("post_key", "signal_pos").distinct().count()
     assert len(fakes.calls_in(calls)) == 12  # 11 tagged deliveries plus the replay, none for the untagged post
     assert {r.status for r in out.collect()} == {"ok"}
+    # the same chain run in batch over every delivery, keeping the latest delivery per key
+    batch = sig_stream.score_stream(spark.createDataFrame(first + second, SCHEMAS["post_messages"]), factory)
+    latest = batch.groupBy("post_key", "signal_pos").agg(
+        F.max_by(F.struct(*out.columns), F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("r")).select("r.*")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, latest.collect()))
 
 
 def test_feed_stream_emits_each_story_once(spark, scratch):
