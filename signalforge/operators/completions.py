@@ -29,13 +29,23 @@ PARSE_COLUMNS = ["status", "reasoning", "body", "n_signals", "error"]
 def split_reasoning(completion: Column) -> tuple[Column, Column]:
     """(reasoning, body): the first block's stripped content, and the text with all closed blocks removed.
 
-    ``regexp_substr`` finds the first block in one pass and is null without one, which tells an
-    empty block apart from a missing one.
+    The first shortest ``<think>...</think>`` match starts at the first ``<think>`` (if that one has no
+    closing tag after it, no later one has) and ends at the first ``</think>`` after it, so plain
+    string search finds it. When no ``<think>`` follows that block, removing every closed block leaves
+    the text before and after it; only otherwise does the regular expression run.
     """
-    block = F.regexp_substr(completion, F.lit(THINK_BLOCK))
-    inner = F.substring(block, F.lit(len("<think>") + 1), F.length(block) - F.lit(len("<think></think>")))
-    reasoning = F.when(block.isNull(), F.lit(NO_REASONING)).otherwise(py_strip(inner))
-    body = py_strip(F.regexp_replace(completion, THINK_BLOCK, ""))
+    open_at = F.instr(completion, "<think>")
+    close_at = F.when(open_at > 0, F.call_function("locate", F.lit("</think>"), completion, open_at + 7)).otherwise(F.lit(0))
+    found = close_at > 0
+    inner = F.substring(completion, open_at + 7, close_at - open_at - 7)
+    reasoning = F.when(found, py_strip(inner)).otherwise(F.lit(NO_REASONING))
+    after = close_at + 8
+    single = F.concat(F.substring(completion, F.lit(1), open_at - 1), F.substring(completion, after, F.lit(2**31 - 1)))
+    body = py_strip(
+        F.when(~found, completion)
+        .when(F.call_function("locate", F.lit("<think>"), completion, after) == 0, single)
+        .otherwise(F.regexp_replace(completion, THINK_BLOCK, ""))
+    )
     return reasoning, body
 
 

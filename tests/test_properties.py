@@ -37,3 +37,23 @@ def test_packing_keeps_each_example_once_in_order(spark, counts, shard_size):
     keys = sorted(blocks)
     for (s1, b1), (s2, b2) in zip(keys, keys[1:]):
         assert (s1 == s2 and b2 == b1 + 1) or (s2 > s1 and b2 == 0)
+
+
+PIECES = st.lists(st.sampled_from(["<think>", "</think>", "a", " ", "\n", "[]", "<", "think>", "</", "　", "{}"]), max_size=12).map("".join)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(PIECES, min_size=1, max_size=60))
+def test_split_reasoning_matches_python_re(spark, texts):
+    import re
+
+    from signalforge.operators.completions import split_reasoning
+
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    reasoning, body = split_reasoning(F.col("c"))
+    got = [(r[0], r[1]) for r in df.select(reasoning, body).collect()]
+    want = []
+    for t in texts:
+        m = re.search(r"<think>(.*?)</think>", t, re.DOTALL)
+        want.append((m.group(1).strip() if m else "No reasoning generated.", re.sub(r"<think>.*?</think>", "", t, flags=re.DOTALL).strip()))
+    assert got == want
