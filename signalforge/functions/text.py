@@ -30,9 +30,10 @@ CASHTAG_PATTERN = r"\$([A-Z]{1,5})"
 
 
 def first_cashtag(text: Column | str) -> Column:
-    """The first cashtag's symbol, or null when the text has none (or is null)."""
+    """The first cashtag's symbol, or null when the text has none (or is null): one regex pass, as
+    ``regexp_substr`` is null without a match."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(CASHTAG_PATTERN), F.regexp_extract(c, CASHTAG_PATTERN, 1))
+    return F.substring(F.regexp_substr(c, F.lit(CASHTAG_PATTERN)), 2, 5)
 
 
 # Default token counter: maximal runs of characters other than space, tab, newline, carriage return.

@@ -41,8 +41,10 @@ def decode_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def filter_cashtags(posts: DataFrame) -> DataFrame:
-    """Keep posts whose text has a cashtag; ``extracted_ticker`` is the first one's symbol."""
-    return posts.withColumn("extracted_ticker", first_cashtag("text")).where(F.col("extracted_ticker").isNotNull())
+    """Keep posts whose text has a cashtag; ``extracted_ticker`` is the first one's symbol (found once
+    per row, not again inside the filter)."""
+    tagged = J.compute_once(posts, first_cashtag("text"), "extracted_ticker", posts.columns)
+    return tagged.where(F.col("extracted_ticker").isNotNull())
 
 
 def cashtag_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
