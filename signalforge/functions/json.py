@@ -48,20 +48,6 @@ def with_strict_json(df, text: Column, name: str, keep: list[str]):
     return once.select(*keep, unwrap_strict(F.col("_wrapped")).alias(name))
 
 
-def json_kind(v: Column) -> Column:
-    """Top-level kind of a variant: 'object', 'array', 'null', 'string', 'number', 'boolean'; null for SQL null."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "VOID", "null")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -96,12 +82,6 @@ def string_field(v: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
 
 
-def integer_field(v: Column, key: str) -> Column:
-    """The value under ``key`` when it is a JSON integer that fits 64 bits, else null."""
-    f = field(v, key)
-    return F.when(F.schema_of_variant(f) == "BIGINT", F.variant_get(f, "$", "bigint"))
-
-
 def number_field(v: Column, key: str) -> Column:
     """The value under ``key`` as a double when it is a JSON number, else null."""
     f = field(v, key)

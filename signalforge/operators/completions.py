@@ -56,12 +56,6 @@ def signal_objects(v: Column) -> Column:
     return F.when(arr.isNotNull(), F.when(J.all_objects(arr), arr)).when(J.is_object(v), F.array(v))
 
 
-def parse_answer(body: Column) -> tuple[Column, Column]:
-    """(signals, parsed) for an answer body as a single expression (see :func:`signal_objects`)."""
-    signals = signal_objects(J.strict_json(body))
-    return signals, signals.isNotNull()
-
-
 def parse_completions(df: DataFrame, completion: str = "completion", http_status: str = "http_status") -> DataFrame:
     """Add status ('parsed', 'format_error', 'backend_error'), reasoning, body, n_signals, error and the
     internal ``_signals`` array. Only an HTTP 200 with a completion is read; other columns stay null."""

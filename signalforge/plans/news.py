@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalforge.operators import news, prices
 from signalforge.sources import topics
-from signalforge.sources.sinks import write_table
+from signalforge.sources.sinks import append_table, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
@@ -105,7 +105,7 @@ def merge_into_ledger(spark: SparkSession, batch: DataFrame, path: str) -> int:
     staged = materialize(new_rows)
     n = staged.count()
     if n:
-        staged.write.mode("append").parquet(path)
+        append_table(staged, path)
     return n
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalforge.operators import analytics, completions, posts, signals
 from signalforge.plans.sql_fragments import parsed_replies_cte, stored_signals_cte
-from signalforge.sources.sinks import write_table
+from signalforge.sources.sinks import append_table, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def stored_signal_upsert(spark: SparkSession, tables_dir: str, table_dir: str |
     returns the view after the merge."""
     table_dir = table_dir or work_dir(spark, "stored_signals")
     path = os.path.join(table_dir, "signal_log")
-    signals.signal_log_rows(*_tables(spark, tables_dir)).write.mode("append").parquet(path)
+    append_table(signals.signal_log_rows(*_tables(spark, tables_dir)), path)
     return signals.upsert_view(spark.read.parquet(path))
 
 

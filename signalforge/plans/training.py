@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
 from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
-from signalforge.sources.sinks import write_json_lines, write_table
+from signalforge.sources.sinks import append_table, write_json_lines, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
 
@@ -345,7 +345,7 @@ def corpus_distillation(
     if os.path.exists(path):
         done = spark.read.parquet(path).select("text_id")
         fresh = materialize(examples.join(done, "text_id", "left_anti"))
-        fresh.write.mode("append").parquet(path)
+        append_table(fresh, path)
     else:
         write_table(examples, path)
     run_dir = os.path.join(output_dir, "runs", uuid.uuid4().hex)
