@@ -52,9 +52,14 @@ def start_signal_stream(
 
     Each micro-batch is written once to its own folder (model calls happen in that single write);
     the reader resolves replays, so a replayed payload rewrites the same keys. The checkpoint holds the
-    source offsets, so a restart resumes without losing or repeating batches.
+    source offsets, so a restart resumes without losing or repeating batches. Each batch's row counts
+    by status are published as the observed metric ``signal_status`` in the query's progress.
     """
-    scored = score_stream(messages, factory, instruction, timeout)
+    scored = score_stream(messages, factory, instruction, timeout).observe(
+        "signal_status",
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "incomplete", "format_error", "backend_error")],
+    )
     writer = scored.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, sink_dir)).option(
         "checkpointLocation", checkpoint_dir
     )

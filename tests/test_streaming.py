@@ -59,10 +59,14 @@ def test_signal_stream_restart_and_replays(spark, scratch):
     second = [_message(i, 100 + i, p, 30 + i) for i, p in enumerate(posts[8:])] + [_message(1, 200, posts[1], 60)]  # a replay
     src, sink, chk = (os.path.join(scratch, d) for d in ("src", "sink", "chk"))
     factory = fakes.counting_scorer(calls)
+    observed = 0
     for k, batch in enumerate([first, second]):
         _stage(spark, batch, SCHEMAS["post_messages"], src, k)
         stream = _stream(spark, SCHEMAS["post_messages"], src)
-        sig_stream.start_signal_stream(stream, factory, sink, chk).awaitTermination()
+        query = sig_stream.start_signal_stream(stream, factory, sink, chk)
+        query.awaitTermination()
+        observed += query.lastProgress["observedMetrics"]["signal_status"]["rows"]
+    assert observed == 12  # every scored row was counted in the batch metrics
     out = sig_stream.read_signal_sink(spark, sink)
     assert out.count() == 11 == out.select("post_key", "signal_pos").distinct().count()
     assert len(fakes.calls_in(calls)) == 12  # 11 tagged deliveries plus the replay, none for the untagged post
