@@ -187,20 +187,23 @@ SELECT uuid, ticker, poll_ts, current_bar_date, {_TREND_SQL.format(c='chg')} AS
 
 
 def news_feed_to_posts(
-    spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE, publish: dict | None = None
+    spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE, publish: dict | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """One post message per story, with the ticker's trend at poll time, ready to publish.
 
     With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`, for example
     ``{"fmt": "kafka", "options": {...}}`` or ``{"fmt": "text", "path": ...}``) the posts are also
-    published, one unkeyed JSON message each. :func:`feed_to_posts_report` counts rows read,
-    unidentified and duplicate.
+    published, one unkeyed JSON message each. With ``report_dir`` the counts of rows read,
+    unidentified and duplicate (:func:`feed_to_posts_report`) are written there as a table.
     """
     stories = materialize(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))
     posts = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
     if publish:
         posts = materialize(posts)
         topics.publish_posts(posts, **publish)
+    if report_dir:
+        write_table(feed_to_posts_report(spark, tables_dir), os.path.join(report_dir, "feed_to_posts_report"))
     return posts
 
 

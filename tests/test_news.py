@@ -81,3 +81,16 @@ def test_listing_latency_against_brute_force(spark):
         for q, v in ((0.5, g.p50_delay_seconds), (0.9, g.p90_delay_seconds)):
             k = math.ceil(q * len(delays))
             assert any(abs(i + 1 - k) <= max(1, 0.01 * len(delays)) for i, d in enumerate(delays) if d == v)
+
+
+def test_feed_to_posts_publishes_and_reports(spark, scratch):
+    import json
+    import os
+
+    folder = data_dir("sf0.01")
+    posts = news_jobs.news_feed_to_posts(spark, folder, publish={"fmt": "text", "path": os.path.join(scratch, "topic")}, report_dir=scratch)
+    messages = [json.loads(r.value) for r in spark.read.text(os.path.join(scratch, "topic")).collect()]
+    assert len(messages) == posts.count() and all(m["text"].startswith("$") for m in messages)
+    rep = dict(spark.read.parquet(os.path.join(scratch, "feed_to_posts_report")).collect())
+    assert rep["read"] == spark.read.parquet(f"{folder}/news_items.parquet").count()
+    assert rep["duplicate"] >= 0 and rep["unidentified"] >= 0
