@@ -24,15 +24,20 @@ SIGNAL_SINK_COLUMNS = [
 ]
 
 
-def score_stream(messages: DataFrame, factory, instruction: str = DEFAULT_SCORING_INSTRUCTION, timeout: float = 10.0) -> DataFrame:
-    """Decode and filter posts, call the model once per tagged delivery, and explode typed signals.
+SERVING_MAX_TOKENS = 300
+
+
+def score_stream(messages: DataFrame, factory, instruction: str = DEFAULT_SCORING_INSTRUCTION, timeout: float = 10.0,
+                 max_tokens: int = SERVING_MAX_TOKENS) -> DataFrame:
+    """Decode and filter posts, call the model once per tagged delivery (``fn(prompt, max_tokens=...)``),
+    and explode typed signals.
 
     Works on a streaming or a batch frame of topic records. Untagged posts never reach the model;
     a failed, slow or non-text call becomes a backend failure row.
     """
     tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"]).withColumn("post_key", post_key())
     prompted = render_scoring_prompts(tagged, instruction)
-    scored = prompted.withColumn("_call", completion_udf(factory, timeout)(F.col("prompt"))).select(
+    scored = prompted.withColumn("_call", completion_udf(factory, timeout, max_tokens=max_tokens)(F.col("prompt"))).select(
         *tagged.columns, "_call.completion", "_call.http_status"
     )
     rows = explode_signals(parse_completions(scored), tagged.columns)
