@@ -138,6 +138,8 @@ def upsert_view(log: DataFrame) -> DataFrame:
     winners = log.groupBy("post_key").agg(
         F.max(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_w")
     ).select("post_key", "_w.kafka_partition", "_w.kafka_offset")
+    # The delivery key determines the post key, so deduplicating on all four columns is the same as
+    # on the delivery and signal position, and reuses the join's partitioning instead of a new shuffle.
     return log.join(winners, ["post_key", "kafka_partition", "kafka_offset"]).dropDuplicates(
-        ["kafka_partition", "kafka_offset", "signal_pos"]
+        ["post_key", "kafka_partition", "kafka_offset", "signal_pos"]
     ).select(*STORED_COLUMNS)
