@@ -138,3 +138,16 @@ def test_spike_stream_in_event_order_equals_batch(spark, scratch):
     got = sorted(tuple(r) for r in sig_stream.read_alerts(spark, os.path.join(scratch, "sink")).collect())
     want = sorted(tuple(r) for r in analytics.sentiment_spikes(df).collect())
     assert got == want and len(want) > 5
+
+
+def test_late_rows_within_allowance_still_count(spark, scratch):
+    schema = "llm_ticker string, signal_ts timestamp, sentiment_score double"
+    rows = [("A", T0 + dt.timedelta(minutes=11 * i), ((i * 7) % 9 - 4) / 4) for i in range(90)]
+    src = os.path.join(scratch, "src")
+    for k, part in enumerate([rows[60:], rows[30:60], rows[:30]]):  # newest first: later files carry older events
+        _stage(spark, part, schema, src, k)
+    df = spark.createDataFrame(rows, schema)
+    sink, chk = os.path.join(scratch, "sink"), os.path.join(scratch, "chk")
+    sig_stream.start_windowed_sentiment(_stream(spark, df.schema, src), sink, chk).awaitTermination()
+    got = sorted(tuple(r) for r in sig_stream.read_window_sink(spark, sink).collect())
+    assert got == sorted(tuple(r) for r in sig_stream.windowed_sentiment(df).collect())
