@@ -19,7 +19,7 @@ from signalforge.sources.tables import read_table
 
 LABELLED_ROWS = 20_000
 LEXICON_SIZE = 2_000
-STEM_LENGTHS = range(3, 13)
+STEM_LENGTHS = range(4, 9)
 #: Standard errors by which a term's log odds must exceed ``LEAST_WEIGHT`` to enter the lexicon.
 CERTAINTY = 3.0
 LEAST_WEIGHT = 1.0
@@ -31,23 +31,24 @@ HOMOGLYPHS = {
     "a": "аαɑ4", "b": "Ьв8", "c": "сϲ", "d": "ԁ", "e": "еєε3", "g": "ɡ", "h": "һ", "i": "іιı1", "j": "ј", "k": "кκ",
     "m": "м", "n": "п", "o": "оοσ0", "p": "рρ", "q": "ԛ", "s": "ѕ5", "t": "тτ7", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ",
 }
-FOLDED = str.maketrans({c: latin for latin, drawn in HOMOGLYPHS.items() for c in drawn} | dict.fromkeys("­​‌‍⁠﻿"))
-SIGNS = re.compile(r"[@$](?=\w)|(?<=\w)!(?=\w)")
+WIDTHLESS = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+LATIN = {c: latin for latin, drawn in HOMOGLYPHS.items() for c in drawn} | dict.fromkeys(WIDTHLESS, "")
+LOOKALIKE = re.compile(f"[{''.join(LATIN)}]")
+#: Signs count as letters only where a word goes on after them.
+SIGN = re.compile(r"[@$!](?=\w)")
 SIGN_LETTERS = {"@": "a", "$": "s", "!": "i"}
 WORD = re.compile(r"[^\W_]+")
 
 
-def fold(text: str | None) -> list[str]:
-    """Words of a text in lower case, with look-alike letters, digits and signs read as the letters they stand for."""
-    lowered = (text or "").lower()
-    if "@" in lowered or "$" in lowered or "!" in lowered:
-        lowered = SIGNS.sub(lambda m: SIGN_LETTERS[m[0]], lowered)
-    return WORD.findall(lowered.translate(FOLDED))
+def fold(text: str | None) -> str:
+    """A text in lower case, with look-alike letters, digits and signs read as the letters they stand for."""
+    lettered = SIGN.sub(lambda m: SIGN_LETTERS[m[0]], (text or "").lower())
+    return LOOKALIKE.sub(lambda m: LATIN[m[0]], lettered)
 
 
-def terms(words: Iterable[str]) -> set[str]:
-    """What the lexicon may hold: beginnings of words (`` idio``) and whole words (`` idiot ``)."""
-    own = set(words)
+def terms(folded: str) -> set[str]:
+    """What the lexicon may hold of a text: beginnings of words (`` idio``) and whole words (`` idiot ``)."""
+    own = set(WORD.findall(folded))
     return {f" {w[:k]}" for w in own for k in STEM_LENGTHS if k <= len(w)} | {f" {w} " for w in own}
 
 
@@ -57,33 +58,36 @@ class Lexicon:
     def __init__(self, weights: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS, slope: float = 1.0, offset: float = -2.0):
         self.weights, self.exceptions, self.slope, self.offset = weights, tuple(exceptions), slope, offset
         self.automaton = ahocorasick.Automaton()
-        for term, weight in weights.items():
-            self.automaton.add_word(term, (len(term), weight))
-        for phrase in self.exceptions:
-            if words := fold(phrase):
-                self.automaton.add_word(spaced := f" {' '.join(words)} ", (len(spaced), None))
+        for term in {t.strip() for t in weights}:
+            self.automaton.add_word(term, (len(term), weights.get(f" {term}", 0.0), weights.get(f" {term} ", 0.0)))
+        for phrase in filter(None, map(fold, self.exceptions)):
+            self.automaton.add_word(phrase, (len(phrase), 0.0, None))
         self.automaton.make_automaton()
 
     def __reduce__(self):
         return Lexicon, (self.weights, self.exceptions, self.slope, self.offset)
 
     def density(self, text: str | None) -> float:
-        """Weight of the toxic words, the heaviest term of each counted once, over the root of the text's length."""
-        words = fold(text)
-        if not words or not len(self.automaton):
+        """Weight of the toxic words, the heaviest term of each counted once, over the fourth root of the text's length."""
+        if not len(self.automaton):
             return 0.0
+        folded = f" {fold(text)} "
         found: dict[int, float] = {}
         harmless: list[tuple[int, int]] = []
-        for end, (length, weight) in self.automaton.iter(f" {' '.join(words)} "):
+        for end, (length, beginning, whole) in self.automaton.iter(folded):
             start = end - length + 1
-            if weight is None:
+            if folded[start - 1].isalnum():
+                continue
+            if whole is None:
                 harmless.append((start, end))
-            elif weight > found.get(start, 0.0):
+                continue
+            weight = beginning if folded[end + 1].isalnum() else max(beginning, whole)
+            if weight > found.get(start, 0.0):
                 found[start] = weight
         for start, end in harmless:
-            for k in [k for k in found if start <= k < end]:
+            for k in [k for k in found if start <= k <= end]:
                 del found[k]
-        return sum(found.values()) / math.sqrt(len(words))
+        return sum(found.values()) / folded.count(" ") ** 0.25
 
     def score(self, text: str | None) -> float:
         """Calibrated probability that the text is toxic."""
