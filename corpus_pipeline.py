@@ -14,18 +14,29 @@ from signalforge.session import work_dir
 from signalforge.sources.tables import read_table
 
 
+#: Documents that a Python worker holds at once. Whole texts can be long, so far fewer than Spark's default.
+DOCUMENTS_AT_ONCE = 500
+
+
+def _hold_few(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the language model rejects, such as those without a letter."""
+    _hold_few(spark)
     return docs.where(detected(F.col("text"), fit_language_model(docs))["accepted"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _hold_few(spark)
     return one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    _hold_few(spark)
     found = passage_hits(docs, read_table(spark, sf_dir, "benchmark"), found="benchmark_hits")
     return found.where(F.size("benchmark_hits.spans") == 0).select(*docs.columns)
 
@@ -38,6 +49,7 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    _hold_few(spark)
     return sequences(docs)
 
 
