@@ -131,9 +131,9 @@ def count_pairs(docs: DataFrame, items: dict[bytes, int], endings: dict[bytes, i
         filled = np.flatnonzero(total)
         yield pd.DataFrame({"pair": filled, "n": total[filled]})
 
-    counted = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(size * size)
-    pairs[counted["pair"].to_numpy(np.int64)] = counted["n"]
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
     return pairs.reshape(size, size)
 
 
@@ -142,7 +142,8 @@ def fit_class_model(training: DataFrame, counted: DataFrame) -> ClassModel:
 
     Only tables of fixed size reach the driver: the commonest words, ending totals and the item pairs.
     """
-    common = {bytes(r.word): r.n for r in counted.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()}
+    commonest = counted.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    common = dict(zip(commonest["word"].to_pylist(), commonest["n"].to_pylist()))
     items = {END: 0}
     for word in common:
         if len(items) < WORDS:
