@@ -20,6 +20,8 @@ TRAINING_ROWS = 4000
 LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 BYTES_AT_ONCE = 1 << 20
+#: Confidence that is never rejected. Below one half, so that texts in two languages pass.
+MOST_NEEDED = 0.4
 
 
 def subword_shares(text: str | None) -> np.ndarray | None:
@@ -68,7 +70,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: in
     """Fit embeddings and softmax by stochastic gradient descent, then calibrate on every fifth row.
 
     One temperature is chosen by likelihood on the rows set apart. The rejection limit is the confidence
-    that all but one in a thousand of the rightly classified ones reach, one half at most.
+    that all but one in a thousand of the rightly classified ones reach, ``MOST_NEEDED`` at most.
     """
     random = np.random.default_rng(0)
     apart = np.arange(len(labels)) % 5 == 4 if len(labels) >= 50 else np.zeros(len(labels), bool)
@@ -92,7 +94,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: in
     temperature = min(loss, key=loss.get)
     odds = _softmax(logits / temperature)
     right = odds.max(axis=1)[odds.argmax(axis=1) == truth]
-    limit = min(0.5, float(np.quantile(right, 0.001))) if len(right) else 0.5
+    limit = min(MOST_NEEDED, float(np.quantile(right, 0.001))) if len(right) else MOST_NEEDED
     return LanguageModel(languages, weights / temperature, bias / temperature, limit)
 
 
