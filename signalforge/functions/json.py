@@ -1,8 +1,8 @@
 """Strict JSON reading with Spark's variant type.
 
 Spark's JSON readers are lenient: ``from_json`` accepts single quotes and ``try_parse_json`` ignores
-text after the first value. Wrapping the text as ``[<text>,"<eoj>"]`` and requiring a two-element
-array whose second element is the sentinel makes the parse strict: the text must be exactly one
+text after the first value. Wrapping the text as ``[<text>,"<hash of text>"]`` and requiring a two-element
+array whose second element is that hash makes the parse strict: the text must be exactly one
 standard JSON value (no trailing prose, trailing commas, NaN, single quotes, leading zeros or fences).
 All of it stays inside whole-stage code generation; no Python runs per row.
 """
@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SENTINEL = "<eoj>"
+
+# Spark's cast also takes "0.8d", "NaN" and "Infinity", which are no numbers here.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,17 +22,18 @@ def _c(col: Column | str) -> Column:
 
 
 def wrapped_parse(text: Column | str) -> Column:
-    """Parse ``[<text>,"<eoj>"]`` as a variant (null when that is not valid JSON)."""
-    return F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_SENTINEL}"]')))
+    """Struct of ``mark``, a hash of the text, and ``v``, the variant of ``[<text>,"<mark>"]`` (null when that is
+    not valid JSON). No text can hold its own hash, so none can end the wrapper early."""
+    mark = F.hex(F.xxhash64(_c(text)))
+    return F.struct(mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), mark, F.lit('"]'))).alias("v"))
 
 
 def unwrap_strict(wrapped: Column) -> Column:
     """From :func:`wrapped_parse`: the value when the text was exactly one standard JSON value, else
-    null. The wrapper must have exactly two elements, the second being the sentinel."""
-    ok = F.try_variant_get(wrapped, "$[2]", "variant").isNull() & (
-        F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)
-    )
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    null. The wrapper must have exactly two elements, the second being the mark."""
+    v = wrapped["v"]
+    ok = F.try_variant_get(v, "$[2]", "variant").isNull() & (F.try_variant_get(v, "$[1]", "string") == wrapped["mark"])
+    return F.when(ok, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def strict_json(text: Column | str) -> Column:
@@ -93,10 +96,8 @@ def number_field(v: Column, key: str) -> Column:
 def numeric_field(v: Column, key: str) -> Column:
     """A JSON number, or a string holding a number such as "0.8", as a double; else null."""
     f = field(v, key)
-    return F.coalesce(
-        number_field(v, key),
-        F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string").try_cast("double")),
-    )
+    text = F.when(F.schema_of_variant(f) == "STRING", F.variant_get(f, "$", "string"))
+    return F.coalesce(number_field(v, key), F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def compute_once(df, expr: Column, name: str, keep: list[str]):

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-# Largest epoch-second value whose microseconds still fit a 64-bit timestamp.
-_MAX_EPOCH_SECONDS = 9_223_372_036_854
+# A year less than the epoch seconds whose microseconds fit a 64-bit timestamp, so that rounding to hours,
+# days and windows stays in range too.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854 - 366 * 86_400
 
 
 def _c(col: Column | str) -> Column:
@@ -21,7 +22,7 @@ def epoch_seconds_to_ts(seconds: Column | str) -> Column:
     daylight-saving hour by 3,600 s.
     """
     s = _c(seconds)
-    return F.when(F.abs(s) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -76,7 +76,7 @@ def mention_volume(tagged: DataFrame, seconds_bucket: str = "hour") -> DataFrame
     ts = epoch_seconds_to_ts("timestamp")
     bucket = utc_hour_start(ts).alias("hour_start") if seconds_bucket == "hour" else utc_date(ts).alias("day")
     return (
-        tagged.where(F.col("timestamp").isNotNull())
+        tagged.where(ts.isNotNull())
         .groupBy("extracted_ticker", bucket)
         .agg(F.count_distinct(distinct_post_key()).alias("n_posts"), F.count_distinct("author").alias("n_authors"))
     )

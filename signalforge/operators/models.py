@@ -24,6 +24,8 @@ from pyspark.sql.functions import pandas_udf
 
 _LOADED: dict[str, object] = {}
 _LOCK = threading.Lock()
+#: When this worker process last called each teacher, over all of its tasks.
+_LAST_CALL: dict[str, float] = {}
 
 
 def _factory_key(factory: Callable[[], object]) -> str:
@@ -39,26 +41,36 @@ def _load(key: str, factory: Callable[[], object]) -> object:
         return _LOADED[key]
 
 
-def _call_with_timeout(pool: cf.ThreadPoolExecutor, fn: Callable, args: tuple, timeout: float | None):
-    """(result, error, seconds): the call's result, or its error text; never raises."""
-    start = time.monotonic()
-    try:
-        future = pool.submit(fn, *args)
-        return future.result(timeout=timeout), None, time.monotonic() - start
-    except cf.TimeoutError:
-        return None, f"timeout after {timeout} s", time.monotonic() - start
-    except Exception as exc:  # a failed call is data, not a task failure
-        return None, f"{type(exc).__name__}: {exc}", time.monotonic() - start
+def _call(fn: Callable, arg: object, timeout: float | None) -> tuple[object, str | None, float]:
+    """(result, error, seconds) of one call in a thread of its own; never raises.
+
+    A call that outlasts its timeout is left behind in its thread, so it holds up no other call and, the
+    thread being a daemon, not the worker's end either.
+    """
+    start, answer = time.monotonic(), []
+
+    def run() -> None:
+        try:
+            answer.append((fn(arg), None))
+        except Exception as exc:  # a failed call is data, not a task failure
+            answer.append((None, f"{type(exc).__name__}: {exc}"))
+
+    thread = threading.Thread(target=run, daemon=True)
+    thread.start()
+    thread.join(timeout)
+    result, error = answer[0] if answer else (None, f"timeout after {timeout} s")
+    return result, error, time.monotonic() - start
 
 
 SCORE_SCHEMA = "completion string, http_status int, latency_ms int, error string"
 
 
-def completion_udf(factory: Callable[[], Callable[[str], str]], timeout: float | None = 10.0, **kwargs) -> Callable[[Column], Column]:
+def completion_udf(factory: Callable[[], Callable[[str], str]], timeout: float | None = 10.0, concurrency: int = 1, **kwargs) -> Callable[[Column], Column]:
     """A column function prompt -> struct(completion, http_status, latency_ms, error).
 
     ``factory()`` returns ``fn(prompt, **kwargs) -> str``. A returned text is recorded as status 200;
-    an exception or a timeout gives a null completion, a null status and the error.
+    an exception or a timeout gives a null completion, a null status and the error. A task makes up to
+    ``concurrency`` calls at once; more than one needs a function that may be called from several threads.
     """
 
     key = _factory_key(factory)
@@ -66,17 +78,17 @@ def completion_udf(factory: Callable[[], Callable[[str], str]], timeout: float |
     @pandas_udf(SCORE_SCHEMA)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = _load(key, factory)
-        with cf.ThreadPoolExecutor(max_workers=1) as pool:
+
+        def answer(prompt: str | None) -> tuple:
+            if prompt is None:
+                return None, None, 0, "no prompt"
+            out, err, secs = _call(lambda p: model(p, **kwargs), prompt, timeout)
+            ok = err is None and isinstance(out, str)
+            return out if ok else None, 200 if ok else None, int(secs * 1000), None if ok else (err or "non-text reply")
+
+        with cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
             for prompts in batches:
-                rows = []
-                for prompt in prompts:
-                    if prompt is None:
-                        rows.append((None, None, 0, "no prompt"))
-                        continue
-                    out, err, secs = _call_with_timeout(pool, lambda p: model(p, **kwargs), (prompt,), timeout)
-                    ok = err is None and isinstance(out, str)
-                    rows.append((out if ok else None, 200 if ok else None, int(secs * 1000), None if ok else (err or "non-text reply")))
-                yield pd.DataFrame(rows, columns=["completion", "http_status", "latency_ms", "error"])
+                yield pd.DataFrame(list(pool.map(answer, prompts)), columns=["completion", "http_status", "latency_ms", "error"])
 
     return run.asNondeterministic()
 
@@ -100,14 +112,11 @@ def teacher_udf(factory: Callable[[], Callable[[list, float], str]], temperature
     @pandas_udf(REPLY_SCHEMA)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         teacher = _load(key, factory)
-        last = 0.0
         for messages in batches:
             rows = []
             for msgs in messages:
-                wait = last + min_interval - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
+                time.sleep(max(0.0, _LAST_CALL.get(key, -min_interval) + min_interval - time.monotonic()))
+                _LAST_CALL[key] = time.monotonic()
                 sent = pd.Timestamp.now(tz="UTC")
                 plain = [{"role": m["role"], "content": m["content"]} for m in msgs]
                 try:
@@ -140,14 +149,16 @@ def score_remote(posts: DataFrame, client_factory, text: str = "text", timeout:
     ``client_factory()`` returns ``fn(text) -> str``: the endpoint's JSON body on success, raising on
     any failure (connection error, non-success status). The body's ``signals`` array (or a flat
     signal object) becomes ``completion`` for :func:`signalforge.operators.completions.parse_completions`;
-    a failure or a timeout is a backend failure.
+    a body with an ``error`` reports an unreadable answer and becomes a format error; a failure or a
+    timeout is a backend failure.
     """
     res = completion_udf(client_factory, timeout)(F.col(text))
     body = F.try_parse_json(F.col("_call.completion"))
     signals = F.coalesce(F.try_variant_get(body, "$.signals", "variant"), body)
+    error = F.try_variant_get(body, "$.error", "string")
     return posts.withColumn("_call", res).select(
         "*",
-        F.when(F.col("_call.http_status") == 200, F.to_json(signals)).alias("completion"),
+        F.when(F.col("_call.http_status") == 200, F.coalesce(F.concat(F.lit("error: "), error), F.to_json(signals))).alias("completion"),
         F.col("_call.http_status").alias("http_status"),
         F.col("_call.error").alias("call_error"),
     ).drop("_call")

@@ -43,7 +43,8 @@ def trailing_range_stats(
     )
     w = Window.partitionBy(key, "_b").orderBy("_us")
     upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    from_now = w.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Rows from now on, as a running sum over descending time; a frame open towards the end is summed anew for each row.
+    from_now = Window.partitionBy(key, "_b").orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     is_own, is_shift = F.col("_side") == 0, F.col("_side") == 1
     partial = (
         own.unionByName(shifted, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from signalforge.operators import news, prices
 from signalforge.sources import topics
 from signalforge.sources.sinks import append_table, write_table
 from signalforge.session import materialize, work_dir
+from signalforge.sources.storage import table_exists
 from signalforge.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -91,7 +92,7 @@ def seen_story_ledger_merge(
     cols = [F.col("uuid"), F.col("ticker"), F.col("poll_ts").alias("first_poll_ts")]
     ledger_dir = ledger_dir or work_dir(spark, "seen_story_ledger")
     path = os.path.join(ledger_dir, "seen_story_ledger")
-    if not os.path.exists(path):
+    if not table_exists(spark, path):
         write_table(initial.select(*cols, F.lit("initial").alias("inserted")), path)
     merge_into_ledger(spark, batch.select(*cols), path)
     return spark.read.parquet(path)

@@ -90,9 +90,9 @@ UNION ALL SELECT s, (SELECT count(*) FROM stored WHERE status = s)
 
 def _good(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Good signals of the upserted table; ``reused`` materialises them once for jobs that read them
-    several times."""
+    several times, without texts."""
     good = signals.good_signals(signals.upserted_signals(*_tables(spark, tables_dir)))
-    return materialize(good) if reused else good
+    return materialize(good.select(*analytics.SIGNAL_ORDER, "llm_ticker", "sentiment_score")) if reused else good
 
 
 def ticker_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

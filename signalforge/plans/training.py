@@ -13,6 +13,7 @@ from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
 from signalforge.sources.sinks import append_table, write_json_lines, write_table
 from signalforge.session import materialize, work_dir
+from signalforge.sources.storage import table_exists
 from signalforge.sources.tables import read_table
 
 
@@ -342,7 +343,7 @@ def corpus_distillation(
     examples = distill.distill_examples(corpus, vetted, instruction)
     output_dir = output_dir or work_dir(spark, "corpus_distillation")
     path = os.path.join(output_dir, "distilled_examples")
-    if os.path.exists(path):
+    if table_exists(spark, path):
         done = spark.read.parquet(path).select("text_id")
         fresh = materialize(examples.join(done, "text_id", "left_anti"))
         append_table(fresh, path)

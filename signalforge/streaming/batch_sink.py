@@ -8,29 +8,31 @@ the latest batch wins (an upsert by key).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalforge.sources.storage import existing
 
-def _committed(batch_dir: str) -> bool:
-    if not os.path.isdir(batch_dir):
-        return False
-    return any(os.path.exists(os.path.join(batch_dir, a, "_SUCCESS")) for a in os.listdir(batch_dir))
+
+def _committed(spark: SparkSession, sink_dir: str, batch: str = "*") -> list[str]:
+    """Folders of committed attempts, of one batch or all."""
+    return [p.rpartition("/")[0] for p in existing(spark, f"{sink_dir}/batch_id={batch}/attempt=*/_SUCCESS")]
 
 
 def write_batch(df: DataFrame, batch_id: int, sink_dir: str) -> None:
-    batch_dir = os.path.join(sink_dir, f"batch_id={batch_id}")
-    if _committed(batch_dir):
+    if _committed(df.sparkSession, sink_dir, str(batch_id)):
         return
-    df.write.mode("errorifexists").parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex}"))
+    df.write.mode("errorifexists").parquet(f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """All committed rows of the sink, with their ``batch_id``."""
-    return spark.read.parquet(sink_dir).drop("attempt")
+    """All committed rows of the sink, with their ``batch_id``; attempts that never committed are left out."""
+    folders = _committed(spark, sink_dir)
+    if not folders:
+        raise FileNotFoundError(f"no batch has been committed to {sink_dir}")
+    return spark.read.option("basePath", sink_dir).parquet(*folders).drop("attempt")
 
 
 def read_latest(spark: SparkSession, sink_dir: str, key: list[str], order: list[str] | None = None) -> DataFrame:
@@ -48,6 +50,6 @@ def read_latest(spark: SparkSession, sink_dir: str, key: list[str], order: list[
 
 def batch_ids_before(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame | None:
     """Rows written by earlier batches (partition pruning on ``batch_id``), or None before the first."""
-    if not os.path.exists(sink_dir):
+    if not _committed(spark, sink_dir):
         return None
     return read_sink(spark, sink_dir).where(F.col("batch_id") < batch_id)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalforge.operators import news
-from signalforge.streaming.batch_sink import batch_ids_before, write_batch
+from signalforge.streaming.batch_sink import batch_ids_before, read_sink, write_batch
 
 POST_COLUMNS = ["uuid", "ticker", "post_id", "timestamp", "source", "text", "author"]
 
@@ -53,9 +51,7 @@ def start_feed_to_posts(
 
 
 def read_published_posts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    if not os.path.exists(sink_dir):
-        raise FileNotFoundError(sink_dir)
-    return spark.read.parquet(sink_dir).select(*POST_COLUMNS)
+    return read_sink(spark, sink_dir).select(*POST_COLUMNS)
 
 
 def first_arrivals(items: DataFrame, watchlist: DataFrame, horizon: str = "7 days") -> DataFrame:

@@ -79,10 +79,14 @@ def read_signal_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def windowed_sentiment(good: DataFrame, size: str = "1 hour", slide: str | None = None, lateness: str = "7 days") -> DataFrame:
     """Per-ticker count and mean score (6 places) in epoch-aligned event-time windows, with a
-    watermark on ``signal_ts``; state of a window is dropped once the watermark passes its end."""
+    watermark on ``signal_ts``; state of a window is dropped once the watermark passes its end.
+
+    Signals dated more than a day ahead of the clock are left out: one post whose time is in milliseconds
+    would move the watermark far ahead and silence every other window."""
     win = F.window("signal_ts", size, slide) if slide else F.window("signal_ts", size)
     return (
-        good.withWatermark("signal_ts", lateness)
+        good.where(F.col("signal_ts") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY"))
+        .withWatermark("signal_ts", lateness)
         .groupBy(win.alias("w"), "llm_ticker")
         .agg(F.count(F.lit(1)).alias("n_signals"), F.round(F.avg("sentiment_score"), 6).alias("mean_sentiment"))
         .select("llm_ticker", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_signals", "mean_sentiment")
