@@ -1,8 +1,8 @@
 """Strict JSON reading with Spark's variant type.
 
 Spark's JSON readers are lenient: ``from_json`` accepts single quotes and ``try_parse_json`` ignores
-text after the first value. Wrapping the text as ``[<text>,"<hash of text>"]`` and requiring a two-element
-array whose second element is that hash makes the parse strict: the text must be exactly one
+text after the first value. Wrapping the text as ``[<text>,"<mark>"]`` and requiring a two-element
+array whose second element is the mark makes the parse strict: the text must be exactly one
 standard JSON value (no trailing prose, trailing commas, NaN, single quotes, leading zeros or fences).
 All of it stays inside whole-stage code generation; no Python runs per row.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Ends the wrapper around a text; long enough to occur in no text by chance.
+_MARK = "end-of-json-9f2c61d07be84a35"
 # Spark's cast also takes "0.8d", "NaN" and "Infinity", which are no numbers here.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -22,18 +24,19 @@ def _c(col: Column | str) -> Column:
 
 
 def wrapped_parse(text: Column | str) -> Column:
-    """Struct of ``mark``, a hash of the text, and ``v``, the variant of ``[<text>,"<mark>"]`` (null when that is
-    not valid JSON). No text can hold its own hash, so none can end the wrapper early."""
-    mark = F.hex(F.xxhash64(_c(text)))
-    return F.struct(mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), mark, F.lit('"]'))).alias("v"))
+    """Parse ``[<text>,"<mark>"]`` as a variant (null when that is not valid JSON). A text that holds the mark
+    itself could end the wrapper early, so it is not read."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_MARK}"]')))
+    return F.when(~F.contains(_c(text), F.lit(_MARK)), wrapped)
 
 
 def unwrap_strict(wrapped: Column) -> Column:
     """From :func:`wrapped_parse`: the value when the text was exactly one standard JSON value, else
     null. The wrapper must have exactly two elements, the second being the mark."""
-    v = wrapped["v"]
-    ok = F.try_variant_get(v, "$[2]", "variant").isNull() & (F.try_variant_get(v, "$[1]", "string") == wrapped["mark"])
-    return F.when(ok, F.try_variant_get(v, "$[0]", "variant"))
+    ok = F.try_variant_get(wrapped, "$[2]", "variant").isNull() & (
+        F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARK)
+    )
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def strict_json(text: Column | str) -> Column:
