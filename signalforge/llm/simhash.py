@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.window import Window
 
 from signalforge.llm.common import text_bytes, unused_name
 from signalforge.session import materialize
@@ -133,18 +132,23 @@ def near_links(codes: DataFrame, max_distance: int) -> DataFrame:
     return dealt.groupBy("block", "bucket").applyInPandas(link, "code long, other long")
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with the smallest ``other`` of each ``code`` as ``least``. It is aggregated and joined back, so
+    the links of a code with very many never have to meet in one task, as they would in a window."""
+    return links.join(links.groupBy("code").agg(F.min("other").alias("least")), "code")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(``code``, ``root``) for every linked code; ``root`` is the smallest code reachable from it.
 
     Alternates two steps until nothing changes: hang larger neighbours on the smallest neighbour, then
     hang everything smaller on it too. The number of rounds grows with the logarithm of a group's size.
     """
-    least = F.min("other").over(Window.partitionBy("code"))
     edges, before = materialize(links), None
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("code"), F.col("code").alias("other")))
-        outward = both.withColumn("least", F.least("code", least)).where("other > code").select(F.col("other").alias("code"), F.col("least").alias("other"))
-        inward = outward.distinct().withColumn("least", least)
+        outward = _with_least(both).where("other > code").select(F.col("other").alias("code"), F.least("code", "least").alias("other"))
+        inward = _with_least(outward.distinct())
         edges = materialize(
             inward.select("code", F.col("least").alias("other"))
             .unionByName(inward.where("other != least").select(F.col("other").alias("code"), F.col("least").alias("other")))
@@ -167,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str = "text", shingle
     distinct = materialize(coded.groupBy("code").agg(F.min("key").alias("first_key")))
     roots = connected_groups(near_links(distinct.select("code"), max_distance))
     grouped = distinct.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    named = grouped.select("code", F.min("first_key").over(Window.partitionBy("root")).alias("component_id"))
-    return coded.join(named, "code").select(F.col("key").alias(key), "code", "component_id")
+    names = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
+    return coded.join(grouped.join(names, "root").select("code", "component_id"), "code").select(F.col("key").alias(key), "code", "component_id")
 
 
 def hex_code(code: Column) -> Column:
