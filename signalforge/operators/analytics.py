@@ -219,3 +219,19 @@ def author_concentration(tagged: DataFrame) -> DataFrame:
         F.col("_t.author").alias("top_author"), F.col("_t.n_author_posts").alias("top_author_posts"),
         (F.col("_t.n_author_posts") / F.col("n_posts")).alias("top_author_share"),
     )
+
+
+def co_mentions(good: DataFrame) -> DataFrame:
+    """Every two tickers with good signals in the same post: shared posts, the mean difference of their scores
+    (6 places) and how often one is positive and the other negative. A ticker's first signal in a post counts.
+
+    A post's tickers come from one model answer, so the lists that are paired up stay short."""
+    judged = good.groupBy("kafka_partition", "kafka_offset", "llm_ticker").agg(F.min_by("sentiment_score", "signal_pos").alias("score"))
+    posts = judged.groupBy("kafka_partition", "kafka_offset").agg(F.array_sort(F.collect_list(F.struct("llm_ticker", "score"))).alias("all"))
+    first = posts.select("all", F.posexplode("all").alias("i", "a"))
+    pairs = first.select("a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("b"))
+    return pairs.groupBy(F.col("a.llm_ticker").alias("ticker_a"), F.col("b.llm_ticker").alias("ticker_b")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.round(F.avg(F.col("a.score") - F.col("b.score")), 6).alias("mean_gap"),
+        F.count(F.when(F.signum("a.score") * F.signum("b.score") < 0, 1)).alias("n_opposed"),
+    )

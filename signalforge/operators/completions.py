@@ -130,6 +130,6 @@ def latest_reply(replies: DataFrame) -> DataFrame:
     """
     return replies.groupBy("kafka_partition", "kafka_offset").agg(
         F.max_by(
-            F.struct("http_status", "completion", "reply_id"), F.struct("attempt", "reply_id")
+            F.struct("http_status", "completion", "attempt", "reply_id"), F.struct("attempt", "reply_id")
         ).alias("_r")
-    ).select("kafka_partition", "kafka_offset", "_r.http_status", "_r.completion", "_r.reply_id")
+    ).select("kafka_partition", "kafka_offset", "_r.http_status", "_r.completion", "_r.attempt", "_r.reply_id")

@@ -171,3 +171,28 @@ def quarantine_bars(bars: DataFrame) -> DataFrame:
     return flagged.withColumn("_i", F.explode(F.sequence(F.lit(1), repeat))).select(
         "ticker", "bar_date", "bar_ts", "close", "reason"
     )
+
+
+def backtest(daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """Daily sentiment (``llm_ticker``, ``day``, ``mean_sentiment``) tested against the next price move.
+
+    The first usable close after the day is the entry and the one after it the exit, so no price from before
+    the signals is used. Days without both, with equal closes or with neutral sentiment are left out. Days and
+    bars of a ticker are read once, from the last date back, remembering the nearest later bar; a ticker has at
+    most one of each per date.
+    """
+    usable = latest_bar_per_day(bars).where((F.col("close") > 0) & (F.col("close") < float("inf")))
+    following = F.lead("close").over(Window.partitionBy("ticker").orderBy("bar_date"))
+    trades = usable.select("ticker", F.col("bar_date").alias("date"), F.struct("close", following.alias("exit")).alias("trade"))
+    days = daily.where("mean_sentiment != 0").select(F.col("llm_ticker").alias("ticker"), F.col("day").alias("date"), "mean_sentiment")
+    back = Window.partitionBy("ticker").orderBy(F.desc("date"), F.col("trade").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    entered = days.unionByName(trades, allowMissingColumns=True).withColumn("trade", F.last("trade", ignorenulls=True).over(back))
+    move = (F.col("trade.exit") - F.col("trade.close")) / F.col("trade.close") * 100
+    gains = entered.where("mean_sentiment IS NOT NULL AND trade.exit != trade.close").select(
+        F.col("ticker").alias("llm_ticker"), (F.signum("mean_sentiment") * move).alias("gain")
+    )
+    hits = F.count(F.when(F.col("gain") > 0, 1))
+    return gains.groupBy("llm_ticker").agg(
+        F.count(F.lit(1)).alias("n_days"), hits.alias("n_hits"), (hits / F.count(F.lit(1))).alias("hit_rate"),
+        F.round(F.avg("gain"), 6).alias("mean_gain_pct"),
+    )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.time import epoch_seconds_to_ts
 from signalforge.operators.completions import explode_signals, latest_reply, parse_completions
-from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, decode_posts, filter_cashtags
-from signalforge.session import materialize
+from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, decode_posts
 
 STORED_COLUMNS = [
     "kafka_partition", "kafka_offset", "signal_pos", "post_id", "source", "text", "extracted_ticker",
@@ -80,12 +79,17 @@ STATUS_METRICS = ["messages", "undecodable", "no_cashtag", "tagged", "ok", "inco
 
 
 def signal_status_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Counts of what the signal job read, dropped and stored, one row per metric (zeros included).
+    """Counts of what the signal job read, dropped and stored, one row per metric (zeros included)."""
+    return status_counts(messages, signal_backfill(messages, replies))
 
-    Message counts come from one aggregate over the decoded messages; stored-row counts from one
-    aggregate over the backfill. Both are global aggregates with partial aggregation.
+
+def status_counts(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`signal_status_report` where the stored signals of ``messages`` are at hand.
+
+    Two global aggregates with partial aggregation, one over the messages and one over the stored rows;
+    no texts are kept between them.
     """
-    decoded = materialize(decode_posts(messages))
+    decoded = decode_posts(messages)
     all_null = F.col("post_id").isNull() & F.col("timestamp").isNull() & F.col("source").isNull() & F.col(
         "text"
     ).isNull() & F.col("author").isNull()
@@ -96,7 +100,6 @@ def signal_status_report(messages: DataFrame, replies: DataFrame) -> DataFrame:
         F.count(F.when(~all_null & ~tagged, 1)).alias("no_cashtag"),
         F.count(F.when(~all_null & tagged, 1)).alias("tagged"),
     )
-    stored = score_tagged_posts(filter_cashtags(decoded), replies)
     row_counts = stored.agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUS_METRICS[4:]]
     )
@@ -116,30 +119,41 @@ def post_key() -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in POST_FIELDS]), {"ignoreNullFields": "false"}), 256)
 
 
-LOG_COLUMNS = ["post_key", "kafka_ts"] + STORED_COLUMNS
+LOG_COLUMNS = ["post_key", "kafka_ts", "attempt", "reply_id"] + STORED_COLUMNS
 
 
 def signal_log_rows(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Stored-signal rows of every tagged delivery, with its post key and broker time, for the log."""
+    """Stored-signal rows of every tagged delivery for the log, with its post key, its broker time and the
+    reply they come from (-1 where no reply is recorded yet)."""
     tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"]).withColumn("post_key", post_key())
-    keep = ["post_key", "kafka_ts"]
-    scored = score_tagged_posts(tagged, replies, carry=keep)
-    return scored.select(*LOG_COLUMNS)
+    scored = score_tagged_posts(tagged, replies, carry=["post_key", "kafka_ts", "attempt", "reply_id"])
+    return scored.fillna(-1, ["attempt", "reply_id"]).select(*LOG_COLUMNS)
 
 
 def upsert_view(log: DataFrame) -> DataFrame:
     """The stored signals an upsert by post key leaves: per post, only the rows of the delivery with
-    the latest (kafka_ts, kafka_partition, kafka_offset). Appending the same deliveries again, or in
-    other batches, does not change the view.
+    the latest (kafka_ts, kafka_partition, kafka_offset), and of these the rows of its latest reply.
+    Appending the same deliveries again, or in other batches, does not change the view.
 
     The winner per post is an aggregate (combined on the map side) joined back on the delivery key,
     which is unique per delivery, so replayed posts cannot skew the join.
     """
-    winners = log.groupBy("post_key").agg(
-        F.max(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_w")
-    ).select("post_key", "_w.kafka_partition", "_w.kafka_offset")
-    # The delivery key determines the post key, so deduplicating on all four columns is the same as
+    reply = ["kafka_partition", "kafka_offset", "attempt", "reply_id"]
+    winners = log.groupBy("post_key").agg(F.max(F.struct("kafka_ts", *reply)).alias("_w")).select(
+        "post_key", *[f"_w.{c}" for c in reply]
+    )
+    # The delivery key determines the post key, so deduplicating on all columns of the join is the same as
     # on the delivery and signal position, and reuses the join's partitioning instead of a new shuffle.
-    return log.join(winners, ["post_key", "kafka_partition", "kafka_offset"]).dropDuplicates(
-        ["post_key", "kafka_partition", "kafka_offset", "signal_pos"]
-    ).select(*STORED_COLUMNS)
+    return log.join(winners, ["post_key", *reply]).dropDuplicates(["post_key", *reply, "signal_pos"]).select(*STORED_COLUMNS)
+
+
+FAILED = ["backend_error", "format_error"]
+
+
+def failed_posts(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Posts whose latest delivery has no readable answer, with the reason and the post's own fields.
+
+    Sent to the topic again, such a post decodes to the same fields, so its new answer replaces the failure."""
+    tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"])
+    answered = parse_completions(latest_deliveries(tagged).join(latest_reply(replies), MESSAGE_KEY, "left"))
+    return answered.where(F.col("status").isin(FAILED)).select(*MESSAGE_KEY, F.col("status").alias("reason"), *POST_FIELDS)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalforge.operators import news, prices
+from signalforge.plans.sql_fragments import KEPT_BARS_CTE
 from signalforge.sources import topics
-from signalforge.sources.sinks import append_table, write_table
+from signalforge.sources.sinks import append_table, new_run, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.storage import table_exists
 from signalforge.sources.tables import read_table
@@ -123,22 +124,7 @@ def daily_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_KEPT_BARS = """
-kept AS (
-  SELECT ticker, bar_date, bar_ts, close FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
-                                 ORDER BY bar_ts DESC, close IS NOT NULL DESC, isnan(close) DESC, close DESC) AS rn
-    FROM price_bars) WHERE rn = 1
-),
-chg AS (
-  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev_close FROM kept
-),
-chg2 AS (
-  SELECT *, CASE WHEN close IS NULL OR prev_close IS NULL OR isnan(close) OR isnan(prev_close) OR prev_close = 0
-                 THEN NULL ELSE (close - prev_close) / prev_close * 100 END AS change_pct FROM chg
-)"""
-
-DAILY_PRICE_CHANGE_SQL = f"WITH {_KEPT_BARS} SELECT ticker, bar_date, bar_ts, close, prev_close, change_pct FROM chg2"
+DAILY_PRICE_CHANGE_SQL = f"WITH {KEPT_BARS_CTE} SELECT ticker, bar_date, bar_ts, close, prev_close, change_pct FROM chg2"
 
 
 def price_trend_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +137,7 @@ _TREND_SQL = """CASE WHEN {c} IS NULL THEN 'Trend unavailable'
      WHEN {c} >= 0 THEN 'Up ' || printf('%.2f', abs({c})) || '% today'
      ELSE 'Down ' || printf('%.2f', abs({c})) || '% today' END"""
 
-PRICE_TREND_LABELS_SQL = f"""WITH {_KEPT_BARS}
+PRICE_TREND_LABELS_SQL = f"""WITH {KEPT_BARS_CTE}
 SELECT ticker, bar_date, change_pct, {_TREND_SQL.format(c='change_pct')} AS trend FROM chg2"""
 
 
@@ -189,22 +175,21 @@ SELECT uuid, ticker, poll_ts, current_bar_date, {_TREND_SQL.format(c='chg')} AS
 
 def news_feed_to_posts(
     spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE, publish: dict | None = None,
-    report_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """One post message per story, with the ticker's trend at poll time, ready to publish.
+    """One post message per story, with the ticker's trend at poll time, published as unkeyed JSON.
 
-    With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`, for example
-    ``{"fmt": "kafka", "options": {...}}`` or ``{"fmt": "text", "path": ...}``) the posts are also
-    published, one unkeyed JSON message each. With ``report_dir`` the counts of rows read,
-    unidentified and duplicate (:func:`feed_to_posts_report`) are written there as a table.
+    ``publish`` holds keyword arguments of :func:`signalforge.sources.topics.publish_posts`, for example
+    ``{"fmt": "kafka", "options": {...}}``; by default the messages go as text lines to ``post_messages``. That
+    folder, the posts and the counts of :func:`feed_to_posts_report` replace those of the last run under
+    ``output_dir`` (default: a new folder under the checkpoint folder).
     """
     stories = materialize(news.dedup_news(_items(spark, tables_dir), _watchlist(spark, tables_dir)))
-    posts = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
-    if publish:
-        posts = materialize(posts)
-        topics.publish_posts(posts, **publish)
-    if report_dir:
-        write_table(feed_to_posts_report(spark, tables_dir), os.path.join(report_dir, "feed_to_posts_report"))
+    composed = news.compose_post(news.market_context(stories, read_table(spark, tables_dir, "price_bars")), source)
+    with new_run(spark, output_dir or work_dir(spark, "news_feed_to_posts")) as run:
+        posts = write_table(composed, f"{run}/posts")
+        topics.publish_posts(posts, **(publish or {"fmt": "text", "path": f"{run}/post_messages"}))
+        write_table(feed_to_posts_report(spark, tables_dir), f"{run}/feed_to_posts_report")
     return posts
 
 

@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalforge.operators import analytics, completions, posts, signals
-from signalforge.plans.sql_fragments import parsed_replies_cte, stored_signals_cte
-from signalforge.sources.sinks import append_table, write_table
+from signalforge.operators import analytics, completions, posts, prices, signals
+from signalforge.plans.sql_fragments import KEPT_BARS_CTE, parsed_replies_cte, stored_signals_cte
+from signalforge.sources.sinks import append_table, new_run, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.tables import read_table
+from signalforge.sources.topics import publish_posts
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,11 +43,14 @@ FROM exploded"""
 
 
 def signal_backfill(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stored signals rebuilt in batch from landed messages and recorded replies, written to the
-    stored-signal table under ``output_dir`` (default: a new folder under the checkpoint folder)."""
-    stored = signals.signal_backfill(*_tables(spark, tables_dir))
-    output_dir = output_dir or work_dir(spark, "signal_backfill")
-    return write_table(stored, os.path.join(output_dir, "stored_signals"))
+    """Stored signals rebuilt in batch from landed messages and recorded replies. The table and the counts
+    of :func:`signal_status_report` replace those of the last run under ``output_dir`` (default: a new
+    folder under the checkpoint folder)."""
+    messages, replies = _tables(spark, tables_dir)
+    with new_run(spark, output_dir or work_dir(spark, "signal_backfill")) as run:
+        stored = write_table(signals.signal_backfill(messages, replies), f"{run}/stored_signals")
+        write_table(signals.status_counts(messages, stored), f"{run}/signal_status_report")
+    return stored
 
 
 SIGNAL_BACKFILL_SQL = f"""WITH {stored_signals_cte(False)}
@@ -203,22 +207,20 @@ FROM stored WHERE signal_pos = 0 AND status = 'ok' GROUP BY extracted_ticker"""
 
 
 def sentiment_dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the dashboard in one run: the upserted signals are built once and, when ``output_dir`` is
-    given, written first; the daily summary, trailing means and spike alerts are all derived from that
-    one table, so the replies are parsed once and every measure sees the same rows. Returns the daily
-    summary. Without ``output_dir`` the tables go to a new folder under the checkpoint folder."""
-    good = _good(spark, tables_dir)
-    output_dir = output_dir or work_dir(spark, "sentiment_dashboard")
-    good = write_table(good, os.path.join(output_dir, "good_signals"))
-    write_table(analytics.moving_sentiment(good), os.path.join(output_dir, "moving_sentiment_24h"))
-    write_table(analytics.sentiment_spikes(good), os.path.join(output_dir, "sentiment_spike_alerts"))
-    return write_table(analytics.ticker_sentiment(good, by_day=True), os.path.join(output_dir, "ticker_daily_sentiment"))
+    """Refresh the dashboard in one run: the upserted signals are written first; the daily summary, trailing
+    means and spike alerts are all derived from that one table, so the replies are parsed once and every
+    measure sees the same rows. The tables replace those of the last run under ``output_dir`` (default: a new
+    folder under the checkpoint folder). Returns the daily summary."""
+    with new_run(spark, output_dir or work_dir(spark, "sentiment_dashboard")) as run:
+        good = write_table(_good(spark, tables_dir), f"{run}/good_signals")
+        write_table(analytics.moving_sentiment(good), f"{run}/moving_sentiment_24h")
+        write_table(analytics.sentiment_spikes(good), f"{run}/sentiment_spike_alerts")
+        return write_table(analytics.ticker_sentiment(good, by_day=True), f"{run}/ticker_daily_sentiment")
 
 
 SENTIMENT_DASHBOARD_REFRESH_SQL = TICKER_DAILY_SENTIMENT_SQL
 
 
-
 def ticker_sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, post source and UTC day: count and mean score of good signals."""
     return analytics.sentiment_by_source(_good(spark, tables_dir))
@@ -228,3 +230,61 @@ TICKER_SENTIMENT_BY_SOURCE_SQL = f"""WITH {stored_signals_cte(True)}
 SELECT llm_ticker, source, CAST(signal_ts AS DATE) AS day, count(*) AS n_signals,
        round(avg(sentiment_score), 6) AS mean_sentiment
 FROM good GROUP BY ALL"""
+
+
+def co_mentioned_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two tickers judged in the same post: how often, and how differently they are judged."""
+    return analytics.co_mentions(_good(spark, tables_dir))
+
+
+CO_MENTIONED_TICKERS_SQL = f"""WITH {stored_signals_cte(True)},
+judged AS (
+  SELECT kafka_partition, kafka_offset, llm_ticker, arg_min(sentiment_score, signal_pos) AS s FROM good GROUP BY ALL
+)
+SELECT a.llm_ticker AS ticker_a, b.llm_ticker AS ticker_b, count(*) AS n_posts, round(avg(a.s - b.s), 6) AS mean_gap,
+       count(*) FILTER (WHERE (a.s > 0 AND b.s < 0) OR (a.s < 0 AND b.s > 0)) AS n_opposed
+FROM judged a JOIN judged b USING (kafka_partition, kafka_offset)
+WHERE a.llm_ticker < b.llm_ticker GROUP BY ALL"""
+
+
+def sentiment_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a ticker's daily sentiment had the direction of its next price move, and what following it earned."""
+    daily = analytics.ticker_sentiment(_good(spark, tables_dir), by_day=True)
+    return prices.backtest(daily, read_table(spark, tables_dir, "price_bars"))
+
+
+SENTIMENT_BACKTEST_SQL = f"""WITH {stored_signals_cte(True)}, {KEPT_BARS_CTE},
+days AS (
+  SELECT llm_ticker, CAST(signal_ts AS DATE) AS day, round(avg(sentiment_score), 6) AS mean FROM good GROUP BY ALL
+),
+bars AS (
+  SELECT ticker, bar_date, close, lead(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS exit_close
+  FROM kept WHERE isfinite(close) AND close > 0
+),
+entries AS (
+  SELECT llm_ticker, mean, close, exit_close, row_number() OVER (PARTITION BY llm_ticker, day ORDER BY bar_date) AS rn
+  FROM days JOIN bars ON ticker = llm_ticker AND bar_date > day WHERE mean <> 0
+),
+moves AS (
+  SELECT llm_ticker, mean, (exit_close - close) / close * 100 AS move FROM entries WHERE rn = 1 AND exit_close <> close
+)
+SELECT llm_ticker, count(*) AS n_days, count(*) FILTER (WHERE mean * move > 0) AS n_hits,
+       count(*) FILTER (WHERE mean * move > 0) / count(*) AS hit_rate, round(avg(sign(mean) * move), 6) AS mean_gain_pct
+FROM moves GROUP BY llm_ticker"""
+
+
+def failed_post_requeue(spark: SparkSession, tables_dir: str, publish: dict | None = None) -> DataFrame:
+    """Send posts without a readable answer back to the post topic, so that a new answer replaces the failure.
+
+    ``publish`` holds keyword arguments of :func:`signalforge.sources.topics.publish_posts`; by default the
+    messages go as text lines to a new folder under the checkpoint folder."""
+    run = work_dir(spark, "failed_post_requeue")
+    failed = write_table(signals.failed_posts(*_tables(spark, tables_dir)), f"{run}/failed_posts")
+    publish_posts(failed, **(publish or {"fmt": "text", "path": f"{run}/post_messages"}))
+    return failed
+
+
+FAILED_POST_REQUEUE_SQL = f"""WITH {stored_signals_cte(True)}
+SELECT kafka_partition, kafka_offset, status AS reason, q.post_id, q."timestamp", q.source, q.text, q.author
+FROM parsed JOIN _posts q USING (kafka_partition, kafka_offset)
+WHERE status IN ('backend_error', 'format_error')"""

@@ -139,3 +139,20 @@ stored AS (
   FROM exploded
 ),
 good AS (SELECT * FROM stored WHERE status = 'ok' AND signal_ts IS NOT NULL)"""
+
+
+# One bar per ticker and date (its latest version), with the change from the close before it.
+KEPT_BARS_CTE = """
+kept AS (
+  SELECT ticker, bar_date, bar_ts, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
+                                 ORDER BY bar_ts DESC, close IS NOT NULL DESC, isnan(close) DESC, close DESC) AS rn
+    FROM price_bars) WHERE rn = 1
+),
+chg AS (
+  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev_close FROM kept
+),
+chg2 AS (
+  SELECT *, CASE WHEN close IS NULL OR prev_close IS NULL OR isnan(close) OR isnan(prev_close) OR prev_close = 0
+                 THEN NULL ELSE (close - prev_close) / prev_close * 100 END AS change_pct FROM chg
+)"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
 from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
-from signalforge.sources.sinks import append_table, write_json_lines, write_table
+from signalforge.sources.sinks import append_table, new_run, write_json_lines, write_table
 from signalforge.session import materialize, work_dir
 from signalforge.sources.storage import table_exists
 from signalforge.sources.tables import read_table
@@ -42,14 +42,14 @@ def training_blocks_build(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, shard_size: int = training.DEFAULT_SHARD_SIZE,
     max_tokens: int = training.MAX_BLOCK_TOKENS, tokenizer=None,
 ) -> DataFrame:
-    """Training examples packed in file order into blocks of at most ``max_tokens`` tokens, written
-    under ``output_dir`` (default: a new folder under the checkpoint folder) as a table and as JSON Lines
-    with a ``text`` field (overwriting), with the packing report beside them."""
+    """Training examples packed in file order into blocks of at most ``max_tokens`` tokens, written as a table
+    and as JSON Lines with a ``text`` field, with the packing report beside them. They replace those of the
+    last run under ``output_dir`` (default: a new folder under the checkpoint folder)."""
     blocks = training.pack_examples(_train_examples(spark, tables_dir), shard_size, max_tokens, tokenizer)
-    output_dir = output_dir or work_dir(spark, "training_blocks")
-    table = write_table(blocks, os.path.join(output_dir, "training_blocks"))
-    write_json_lines(table.select("text"), os.path.join(output_dir, "training_blocks_jsonl"))
-    write_table(training.packing_report(table, max_tokens), os.path.join(output_dir, "packing_report"))
+    with new_run(spark, output_dir or work_dir(spark, "training_blocks")) as run:
+        table = write_table(blocks, f"{run}/training_blocks")
+        write_json_lines(table.select("text"), f"{run}/training_blocks_jsonl")
+        write_table(training.packing_report(table, max_tokens), f"{run}/packing_report")
     return table
 
 
@@ -153,16 +153,15 @@ WHERE v.file = 'valid.jsonl' GROUP BY v.example_id"""
 def hard_negative_mining_run(
     spark: SparkSession, tables_dir: str, model_version: str = "v1", output_dir: str | None = None
 ) -> DataFrame:
-    """Validation examples the model version gets wrong (original, correctly labelled rows), written
-    as JSON Lines (overwriting) under ``output_dir`` (default: a new folder under the checkpoint
-    folder) with the run report, which counts unreadable truths separately, beside them."""
+    """Validation examples the model version gets wrong (original, correctly labelled rows), written as JSON
+    Lines with the run report, which counts unreadable truths separately, beside them. They replace those of
+    the last run under ``output_dir`` (default: a new folder under the checkpoint folder)."""
     graded = training.graded_validation(_examples(spark, tables_dir), _outputs(spark, tables_dir), model_version)
-    output_dir = output_dir or work_dir(spark, "hard_negative_mining")
-    graded = write_table(graded.drop("true_tickers", "true_sentiments"), os.path.join(output_dir, "graded_validation"))
-    mined = training.hard_negatives(graded)
-    mined = write_table(mined, os.path.join(output_dir, "hard_negatives_table"))
-    write_json_lines(mined, os.path.join(output_dir, "hard_negatives"))
-    write_table(training.mining_report(graded), os.path.join(output_dir, "mining_report"))
+    with new_run(spark, output_dir or work_dir(spark, "hard_negative_mining")) as run:
+        graded = write_table(graded.drop("true_tickers", "true_sentiments"), f"{run}/graded_validation")
+        mined = write_table(training.hard_negatives(graded), f"{run}/hard_negatives_table")
+        write_json_lines(mined, f"{run}/hard_negatives")
+        write_table(training.mining_report(graded), f"{run}/mining_report")
     return mined
 
 
@@ -225,14 +224,15 @@ WHERE c.file = 'valid.jsonl' AND g1.truth_readable"""
 
 def next_training_set(spark: SparkSession, tables_dir: str, model_version: str = "v1", output_dir: str | None = None) -> DataFrame:
     """Mined hard negatives moved into the next training set and out of validation; the train and
-    valid sets are written as JSON Lines under ``output_dir`` (default: under the checkpoint folder)."""
+    valid sets are written as JSON Lines and replace those of the last run under ``output_dir`` (default: a new
+    folder under the checkpoint folder)."""
     examples = _examples(spark, tables_dir)
     mined = training.hard_negatives(training.graded_validation(examples, _outputs(spark, tables_dir), model_version))
     result = training.next_training_set(examples, mined)
-    output_dir = output_dir or work_dir(spark, "next_training_set")
-    table = write_table(result, os.path.join(output_dir, "next_training_set"), partition_by=["split"]).select(*result.columns)
-    for split in ("train", "valid"):
-        write_json_lines(table.where(F.col("split") == split).select("example_id", "origin", "text"), os.path.join(output_dir, f"{split}_jsonl"))
+    with new_run(spark, output_dir or work_dir(spark, "next_training_set")) as run:
+        table = write_table(result, f"{run}/next_training_set", partition_by=["split"]).select(*result.columns)
+        for split in ("train", "valid"):
+            write_json_lines(table.where(F.col("split") == split).select("example_id", "origin", "text"), f"{run}/{split}_jsonl")
     return table
 
 

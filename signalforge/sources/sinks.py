@@ -1,13 +1,39 @@
 """Writing job outputs: Parquet tables and JSON Lines folders.
 
-Writers never replace existing data: a job writes each run's outputs into a new folder (by default a
-fresh folder under the checkpoint folder), and refuses to write over a folder that already holds a
-table. Replacing "the previous output" therefore means reading the newest run's folder.
+Writers never replace existing data. A job that overwrites its outputs writes each run into a new folder
+and marks it when all is written; readers ask :func:`current_run` for the newest marked one, so they never
+see half of a run, and a failed run leaves the outputs before it in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from signalforge.sources.storage import existing, touch
+
+_COMPLETE = "_COMPLETE"
+
+
+@contextmanager
+def new_run(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """A new folder under ``output_dir`` for one run's outputs, the current one once the block succeeds."""
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{output_dir}/run-{started}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    touch(spark, f"{folder}/{_COMPLETE}")
+
+
+def current_run(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest complete run under ``output_dir``."""
+    runs = existing(spark, f"{output_dir}/run-*/{_COMPLETE}")
+    if not runs:
+        raise FileNotFoundError(f"no complete run in {output_dir}")
+    return runs[-1].rpartition("/")[0]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -15,3 +15,9 @@ def existing(spark: SparkSession, pattern: str) -> list[str]:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a write to ``path`` has been committed; what a failed write leaves behind does not count."""
     return bool(existing(spark, f"{path}/_SUCCESS"))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a mark that something is done; nothing happens if it exists."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)

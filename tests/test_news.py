@@ -85,12 +85,14 @@ def test_listing_latency_against_brute_force(spark):
 
 def test_feed_to_posts_publishes_and_reports(spark, scratch):
     import json
-    import os
+
+    from signalforge.sources.sinks import current_run
 
     folder = data_dir("sf0.01")
-    posts = news_jobs.news_feed_to_posts(spark, folder, publish={"fmt": "text", "path": os.path.join(scratch, "topic")}, report_dir=scratch)
-    messages = [json.loads(r.value) for r in spark.read.text(os.path.join(scratch, "topic")).collect()]
+    posts = news_jobs.news_feed_to_posts(spark, folder, output_dir=scratch)
+    run = current_run(spark, scratch)
+    messages = [json.loads(r.value) for r in spark.read.text(f"{run}/post_messages").collect()]
     assert len(messages) == posts.count() and all(m["text"].startswith("$") for m in messages)
-    rep = dict(spark.read.parquet(os.path.join(scratch, "feed_to_posts_report")).collect())
+    rep = dict(spark.read.parquet(f"{run}/feed_to_posts_report").collect())
     assert rep["read"] == spark.read.parquet(f"{folder}/news_items.parquet").count()
     assert rep["duplicate"] >= 0 and rep["unidentified"] >= 0

@@ -1,8 +1,12 @@
 """The stored-signal upsert: merging twice or in broker-time batches leaves the same table."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from signalforge.operators import signals
+from signalforge.sources.sinks import append_table
+from signalforge.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -32,3 +36,18 @@ def test_upsert_laws(spark, scratch):
     for part in (ordered.where(F.col("_u") <= mid), ordered.where(F.col("_u") > mid)):
         signals.signal_log_rows(part.drop("_u"), replies).write.mode("append").parquet(split)
     assert _rows(signals.upsert_view(spark.read.parquet(split))) == expected
+
+
+def test_a_newer_reply_replaces_the_signals_of_the_older_one(spark, scratch):
+    # Messages and replies are made up for the test.
+    message = [(0, 1, dt.datetime(2025, 1, 6), "t", bytearray(b'{"post_id": "a", "timestamp": 1, "source": "s", "text": "$AB up", "author": "w"}'))]
+    messages = spark.createDataFrame(message, SCHEMAS["post_messages"])
+    one = '{"ticker": "%s", "sentiment": 0.5, "reasoning": "r"}'
+    answers = [(1, 1, f"[{one % 'OLD'}, {one % 'GONE'}]"), (2, 2, one % "NEW")]
+    for reply_id, attempt, text in answers:
+        replies = spark.createDataFrame([(reply_id, 0, 1, attempt, None, 200, 5, text)], SCHEMAS["model_replies"])
+        append_table(signals.signal_log_rows(messages, replies), f"{scratch}/log")
+    current = signals.upsert_view(spark.read.parquet(f"{scratch}/log")).collect()
+    assert [(r.signal_pos, r.llm_ticker) for r in current] == [(0, "NEW")]
+    failed = signals.failed_posts(messages, spark.createDataFrame([(3, 0, 1, 1, None, 500, 5, None)], SCHEMAS["model_replies"]))
+    assert [(r.reason, r.text, r.author) for r in failed.collect()] == [("backend_error", "$AB up", "w")]

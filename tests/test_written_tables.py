@@ -3,6 +3,7 @@
 import json
 
 from signalforge.plans import news, posts, signals, training
+from signalforge.sources.sinks import current_run
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -15,8 +16,9 @@ def test_dashboard_refresh_writes_the_three_measures(spark, scratch):
     folder = data_dir("sf0.01")
     daily = signals.sentiment_dashboard_refresh(spark, folder, output_dir=scratch)
     assert _same(daily, signals.ticker_daily_sentiment(spark, folder))
-    assert _same(spark.read.parquet(f"{scratch}/moving_sentiment_24h"), signals.moving_sentiment_24h(spark, folder))
-    assert _same(spark.read.parquet(f"{scratch}/sentiment_spike_alerts"), signals.sentiment_spike_alerts(spark, folder))
+    run = current_run(spark, scratch)
+    assert _same(spark.read.parquet(f"{run}/moving_sentiment_24h"), signals.moving_sentiment_24h(spark, folder))
+    assert _same(spark.read.parquet(f"{run}/sentiment_spike_alerts"), signals.sentiment_spike_alerts(spark, folder))
 
 
 def test_distillation_rerun_appends_nothing_and_report_laws_hold(spark, scratch):
@@ -35,10 +37,14 @@ def test_distillation_rerun_appends_nothing_and_report_laws_hold(spark, scratch)
 
 def test_blocks_written_as_json_lines(spark, scratch):
     folder = data_dir("sf0.01")
+    training.training_blocks_build(spark, folder, output_dir=scratch, max_tokens=500)
+    before = current_run(spark, scratch)
     blocks = training.training_blocks_build(spark, folder, output_dir=scratch)
-    lines = spark.read.text(f"{scratch}/training_blocks_jsonl").collect()
+    run = current_run(spark, scratch)
+    assert run > before  # a second run takes the place of the first
+    lines = spark.read.text(f"{run}/training_blocks_jsonl").collect()
     assert len(lines) == blocks.count() and all(set(json.loads(r.value)) == {"text"} for r in lines)
-    rep = spark.read.parquet(f"{scratch}/packing_report")
+    rep = spark.read.parquet(f"{run}/packing_report")
     train_rows = spark.read.parquet(f"{folder}/chat_examples.parquet").where("file = 'train.jsonl'").count()
     assert rep.groupBy().sum("n_examples").first()[0] == train_rows
 
@@ -46,10 +52,11 @@ def test_blocks_written_as_json_lines(spark, scratch):
 def test_mining_writes_hard_negatives_and_report(spark, scratch):
     folder = data_dir("sf0.01")
     mined = training.hard_negative_mining_run(spark, folder, output_dir=scratch)
-    rep = dict(spark.read.parquet(f"{scratch}/mining_report").collect())
+    run = current_run(spark, scratch)
+    rep = dict(spark.read.parquet(f"{run}/mining_report").collect())
     assert rep["examples"] == rep["no_output"] + rep["unreadable_truth"] + rep["graded"]
     assert rep["graded"] == rep["failed"] + rep["passed"]
-    assert mined.count() == rep["failed"] == spark.read.json(f"{scratch}/hard_negatives").count()
+    assert mined.count() == rep["failed"] == spark.read.json(f"{run}/hard_negatives").count()
     nxt = training.next_training_set(spark, folder, output_dir=f"{scratch}/next")
     assert nxt.count() == spark.read.parquet(f"{folder}/chat_examples.parquet").count()
     assert nxt.where("origin = 'hard_negative'").count() == rep["failed"]
