@@ -50,6 +50,11 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_rows(df: DataFrame, fmt: str, path: str | None = None, options: dict | None = None) -> None:
+    """Append ``df`` to any Spark sink, chosen by format and options, such as a search index or a database."""
+    df.write.format(fmt).options(**(options or {})).mode("append").save(path)
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write a new JSON Lines folder (an error if one exists). Null fields are written, not dropped."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

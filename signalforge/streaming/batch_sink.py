@@ -9,11 +9,12 @@ the latest batch wins (an upsert by key).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalforge.sources.storage import existing
+from signalforge.sources.storage import existing, touch
 
 
 def _committed(spark: SparkSession, sink_dir: str, batch: str = "*") -> list[str]:
@@ -27,6 +28,18 @@ def write_batch(df: DataFrame, batch_id: int, sink_dir: str) -> None:
     df.write.mode("errorifexists").parquet(f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
+def forward_batch(spark: SparkSession, batch_id: int, sink_dir: str, send: Callable[[DataFrame], None]) -> None:
+    """Hand the committed rows of a batch to ``send``, for a topic or an index beside the folder.
+
+    A batch that was sent is marked and never sent again. One that failed while sending is sent again with the
+    very same rows, so a target that writes by id, such as an index, holds each row once.
+    """
+    mark = f"{sink_dir}/batch_id={batch_id}/_SENT"
+    if not existing(spark, mark):
+        send(spark.read.parquet(*_committed(spark, sink_dir, str(batch_id))))
+        touch(spark, mark)
+
+
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     """All committed rows of the sink, with their ``batch_id``; attempts that never committed are left out."""
     folders = _committed(spark, sink_dir)

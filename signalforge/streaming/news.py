@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalforge.operators import news
-from signalforge.streaming.batch_sink import batch_ids_before, read_sink, write_batch
+from signalforge.sources.topics import publish_posts
+from signalforge.streaming.batch_sink import batch_ids_before, forward_batch, read_sink, write_batch
 
 POST_COLUMNS = ["uuid", "ticker", "post_id", "timestamp", "source", "text", "author"]
 
@@ -26,7 +27,7 @@ def feed_batch_to_posts(batch: DataFrame, watchlist: DataFrame, bars: DataFrame,
 
 def start_feed_to_posts(
     items: DataFrame, watchlist: DataFrame, bars: DataFrame, sink_dir: str, checkpoint_dir: str,
-    source: str = news.DEFAULT_POST_SOURCE, trigger: dict | None = None,
+    source: str = news.DEFAULT_POST_SOURCE, trigger: dict | None = None, publish: dict | None = None,
 ) -> StreamingQuery:
     """Stream arriving feed snapshots to post messages, one per story id for ever.
 
@@ -35,15 +36,20 @@ def start_feed_to_posts(
     rewrites the same messages and a restart from the checkpoint never publishes an id twice. The
     ledger is read by id only (a column scan), not held in streaming state, so it can grow without
     bounding the query's memory.
+
+    With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`) each batch's
+    messages also go to the topic once they are in the ledger.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = batch_ids_before(spark, sink_dir, batch_id)
         write_batch(feed_batch_to_posts(batch, watchlist, bars, seen, source), batch_id, sink_dir)
+        if publish:
+            forward_batch(spark, batch_id, sink_dir, lambda posts: publish_posts(posts, **publish))
 
     return (
-        items.writeStream.foreachBatch(publish)
+        items.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -16,7 +16,8 @@ from signalforge.operators.posts import MESSAGE_KEY, cashtag_posts, render_scori
 from signalforge.operators.signals import post_key
 from signalforge.operators.windows import preceding_rows_stats
 from signalforge.session import materialize
-from signalforge.streaming.batch_sink import batch_ids_before, read_latest, read_sink, write_batch
+from signalforge.sources.sinks import append_rows
+from signalforge.streaming.batch_sink import batch_ids_before, forward_batch, read_latest, read_sink, write_batch
 
 SIGNAL_SINK_COLUMNS = [
     "post_key", "signal_pos", "post_id", "source", "text", "extracted_ticker", "llm_ticker", "sentiment_score",
@@ -51,7 +52,7 @@ def score_stream(messages: DataFrame, factory, instruction: str = DEFAULT_SCORIN
 
 def start_signal_stream(
     messages: DataFrame, factory, sink_dir: str, checkpoint_dir: str, instruction: str = DEFAULT_SCORING_INSTRUCTION,
-    timeout: float = 10.0, trigger: dict | None = None,
+    timeout: float = 10.0, trigger: dict | None = None, index: dict | None = None,
 ) -> StreamingQuery:
     """The live job: score the topic stream and upsert signals by (post key, signal position).
 
@@ -59,15 +60,24 @@ def start_signal_stream(
     the reader resolves replays, so a replayed payload rewrites the same keys. The checkpoint holds the
     source offsets, so a restart resumes without losing or repeating batches. Each batch's row counts
     by status are published as the observed metric ``signal_status`` in the query's progress.
+
+    With ``index`` (keyword arguments of :func:`signalforge.sources.sinks.append_rows`) every batch's signals,
+    failures included, also go to a search index or another Spark sink, with ``signal_id`` as the id to write by:
+    ``{"fmt": "es", "options": {"es.resource": "signals", "es.mapping.id": "signal_id"}}``.
     """
     scored = score_stream(messages, factory, instruction, timeout).observe(
         "signal_status",
         F.count(F.lit(1)).alias("rows"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "incomplete", "format_error", "backend_error")],
     )
-    writer = scored.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, sink_dir)).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    signal_id = F.concat_ws(":", "post_key", "signal_pos").alias("signal_id")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, sink_dir)
+        if index:
+            forward_batch(batch.sparkSession, batch_id, sink_dir, lambda rows: append_rows(rows.select(signal_id, "*"), **index))
+
+    writer = scored.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -77,15 +87,20 @@ def read_signal_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest.select(*[c for c in SIGNAL_SINK_COLUMNS if c not in ("kafka_ts", "kafka_partition", "kafka_offset")])
 
 
+def not_ahead(good: DataFrame) -> DataFrame:
+    """Signals dated at most a day ahead of the clock; the rest come from posts whose time is in milliseconds."""
+    return good.where(F.col("signal_ts") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY"))
+
+
 def windowed_sentiment(good: DataFrame, size: str = "1 hour", slide: str | None = None, lateness: str = "7 days") -> DataFrame:
     """Per-ticker count and mean score (6 places) in epoch-aligned event-time windows, with a
     watermark on ``signal_ts``; state of a window is dropped once the watermark passes its end.
 
-    Signals dated more than a day ahead of the clock are left out: one post whose time is in milliseconds
-    would move the watermark far ahead and silence every other window."""
+    Future-dated signals are left out (:func:`not_ahead`): one would move the watermark far ahead and silence
+    every other window."""
     win = F.window("signal_ts", size, slide) if slide else F.window("signal_ts", size)
     return (
-        good.where(F.col("signal_ts") <= F.current_timestamp() + F.expr("INTERVAL 1 DAY"))
+        not_ahead(good)
         .withWatermark("signal_ts", lateness)
         .groupBy(win.alias("w"), "llm_ticker")
         .agg(F.count(F.lit(1)).alias("n_signals"), F.round(F.avg("sentiment_score"), 6).alias("mean_sentiment"))
@@ -134,13 +149,24 @@ def _last_rows(rows: DataFrame, n: int, bucket_seconds: int = 3600) -> DataFrame
     ).select(*_TAIL_COLUMNS)
 
 
-def spike_alerts_batch(batch: DataFrame, tails: DataFrame | None, n: int = 10, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
+def _rows_to_keep(rows: DataFrame, n: int, lateness: str) -> DataFrame:
+    """What later batches may need: all rows of the last ``lateness`` and, per ticker, the ``n`` before those."""
+    start = rows.agg((F.max("signal_ts") - F.expr(f"INTERVAL {lateness}")).alias("t")).select(F.unix_micros("t")).first()[0]
+    if start is None:
+        return rows.select(*_TAIL_COLUMNS)
+    recent = F.unix_micros("signal_ts") >= start
+    return rows.where(recent).select(*_TAIL_COLUMNS).unionByName(_last_rows(rows.where(~recent), n))
+
+
+def spike_alerts_batch(batch: DataFrame, tails: DataFrame | None, n: int = 10, threshold: float = 0.5,
+                       lateness: str = "7 days") -> tuple[DataFrame, DataFrame]:
     """(alerts, new tails) for one micro-batch of good signals, given the tails left by earlier batches.
 
-    The batch's rows and the earlier tails (the last ``n`` signals per ticker) are ordered together by
-    signal order, and each batch row is checked against the up-to-``n`` signals before it with the same
-    bucketed computation as :func:`signalforge.operators.analytics.sentiment_spikes`. All of it runs
-    on the JVM; the only state carried between batches is ``n`` rows per ticker.
+    The batch's rows and the earlier tails are ordered together by signal order, and each batch row is checked
+    against the up-to-``n`` signals before it with the same bucketed computation as
+    :func:`signalforge.operators.analytics.sentiment_spikes`. All of it runs on the JVM. The tails hold the
+    signals of the last ``lateness`` without their texts, so a signal that late is still compared with those
+    before it in event time, and ``n`` older ones per ticker.
     """
     rows = batch.select(*_TAIL_COLUMNS).withColumn("_new", F.lit(True))
     if tails is not None:
@@ -155,11 +181,11 @@ def spike_alerts_batch(batch: DataFrame, tails: DataFrame | None, n: int = 10, t
         .where(F.abs(F.col("diff")) > F.lit(threshold))
         .select(*ALERT_COLUMNS)
     )
-    return alerts, _last_rows(rows, n)
+    return alerts, _rows_to_keep(rows, n, lateness)
 
 
 def start_spike_alerts(good: DataFrame, sink_dir: str, checkpoint_dir: str, n: int = 10, threshold: float = 0.5,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, lateness: str = "7 days") -> StreamingQuery:
     """Raise spike alerts as signals arrive. Alerts go to ``sink_dir/alerts`` and the tails to
     ``sink_dir/tails``, both per batch id, so a replayed batch finds the tails of the batch before it
     and writes nothing twice; a restart resumes from the checkpointed offsets."""
@@ -172,12 +198,12 @@ def start_spike_alerts(good: DataFrame, sink_dir: str, checkpoint_dir: str, n: i
         if earlier is not None:
             last = earlier.agg(F.max("batch_id")).first()[0]
             tails = earlier.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
-        alerts, new_tails = spike_alerts_batch(batch, tails, n, threshold)
+        alerts, new_tails = spike_alerts_batch(batch, tails, n, threshold, lateness)
         write_batch(alerts, batch_id, alerts_dir)
         write_batch(new_tails, batch_id, tails_dir)
 
     return (
-        good.select(*_TAIL_COLUMNS).writeStream.foreachBatch(step)
+        not_ahead(good).select(*_TAIL_COLUMNS).writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -6,10 +6,11 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-
 from signalforge.sources.tables import SCHEMAS
+from signalforge.streaming import batch_sink
 from signalforge.streaming import news as news_stream
 from signalforge.streaming import signals as sig_stream
 from tests import fakes
@@ -63,11 +64,12 @@ def test_signal_stream_restart_and_replays(spark, scratch):
     for k, batch in enumerate([first, second]):
         _stage(spark, batch, SCHEMAS["post_messages"], src, k)
         stream = _stream(spark, SCHEMAS["post_messages"], src)
-        query = sig_stream.start_signal_stream(stream, factory, sink, chk)
+        query = sig_stream.start_signal_stream(stream, factory, sink, chk, index={"fmt": "parquet", "path": os.path.join(scratch, "index")})
         query.awaitTermination()
         observed += query.lastProgress["observedMetrics"]["signal_status"]["rows"]
     assert observed == 12  # every scored row was counted in the batch metrics
     out = sig_stream.read_signal_sink(spark, sink)
+    assert spark.read.parquet(os.path.join(scratch, "index")).select("signal_id").distinct().count() == 11
     assert out.count() == 11 == out.select("post_key", "signal_pos").distinct().count()
     assert len(fakes.calls_in(calls)) == 12  # 11 tagged deliveries plus the replay, none for the untagged post
     assert {r.status for r in out.collect()} == {"ok"}
@@ -88,11 +90,14 @@ def test_feed_stream_emits_each_story_once(spark, scratch):
     src, sink, chk = (os.path.join(scratch, d) for d in ("src", "sink", "chk"))
     for k, poll in enumerate(polls):
         _stage(spark, poll, SCHEMAS["news_items"], src, k)
-        news_stream.start_feed_to_posts(_stream(spark, SCHEMAS["news_items"], src), wl, bars, sink, chk).awaitTermination()
+        news_stream.start_feed_to_posts(
+            _stream(spark, SCHEMAS["news_items"], src), wl, bars, sink, chk, publish={"fmt": "text", "path": os.path.join(scratch, "topic")}
+        ).awaitTermination()
     out = {r.uuid: r for r in news_stream.read_published_posts(spark, sink).collect()}
     assert sorted(out) == ["u1", "u2", "u3"]
     assert out["u1"].text.endswith("Trend unavailable") and out["u3"].text.endswith("Up 10.00% today")
     values = spark.read.parquet(sink).select("value").collect()
+    assert sorted(values) == sorted(spark.read.text(os.path.join(scratch, "topic")).collect())
     assert len(values) == 3 and json.loads(values[0].value).keys() == {"post_id", "timestamp", "source", "text", "author"}
 
 
@@ -110,8 +115,6 @@ def test_first_arrivals_emit_each_story_once_within_horizon(spark, scratch):
 
 
 def test_replayed_batch_writes_nothing(spark, scratch):
-    from signalforge.streaming import batch_sink
-
     df = spark.createDataFrame([("k", 1)], "key string, v int")
     sink = os.path.join(scratch, "sink")
     batch_sink.write_batch(df, 0, sink)
@@ -140,6 +143,36 @@ def test_spike_stream_in_event_order_equals_batch(spark, scratch):
     assert got == want and len(want) > 5
 
 
+def test_late_signal_is_compared_with_those_before_it(spark, scratch):
+    schema = "kafka_partition int, kafka_offset long, signal_pos int, post_id string, llm_ticker string, signal_ts timestamp, sentiment_score double"
+    rows = [(0, i, 0, f"p{i:03d}", "A", T0 + dt.timedelta(hours=i), 0.1 if i < 20 else -0.9) for i in range(60)]
+    late = (0, 99, 0, "late", "A", T0 + dt.timedelta(hours=15, minutes=30), 0.9)  # after 16 signals of 0.1, though 44 later ones came first
+    src, sink = os.path.join(scratch, "src"), os.path.join(scratch, "sink")
+    for k, part in enumerate([rows[:30], rows[30:], [late]]):
+        _stage(spark, part, schema, src, k)
+    stream = _stream(spark, spark.createDataFrame(rows, schema).schema, src)
+    sig_stream.start_spike_alerts(stream, sink, os.path.join(scratch, "chk")).awaitTermination()
+    found = sig_stream.read_alerts(spark, sink).where("kafka_offset = 99").collect()
+    assert [(r.n_prior, r.prior_mean, r["diff"]) for r in found] == [(10, 0.1, 0.8)]
+
+
+def test_a_batch_is_forwarded_once_and_again_only_after_a_failure(spark, scratch):
+    from signalforge.sources.sinks import append_rows
+
+    rows, sent = spark.createDataFrame([("k", 1)], "key string, v int"), f"file:{scratch}/index"
+    batch_sink.write_batch(rows, 0, f"file:{scratch}/sink")
+
+    def fail(_):
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        batch_sink.forward_batch(spark, 0, f"file:{scratch}/sink", fail)
+    for _ in range(2):
+        batch_sink.forward_batch(spark, 0, f"file:{scratch}/sink", lambda df: append_rows(df, "json", sent))
+    assert [tuple(r) for r in spark.read.json(sent).collect()] == [("k", 1)]
+    assert batch_sink.read_sink(spark, f"file:{scratch}/sink").count() == 1
+
+
 def test_late_rows_within_allowance_still_count(spark, scratch):
     schema = "llm_ticker string, signal_ts timestamp, sentiment_score double"
     rows = [("A", T0 + dt.timedelta(minutes=11 * i), ((i * 7) % 9 - 4) / 4) for i in range(90)]
