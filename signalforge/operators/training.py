@@ -3,6 +3,8 @@ student answers, mining hard negatives and assembling the next training set."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,49 +32,48 @@ def count_tokens(examples: DataFrame, text: str = "text", tokenizer=None) -> Dat
     return examples.withColumn("n_tokens", token_count_udf(tokenizer)(F.col(text)))
 
 
-def assign_blocks(counted: DataFrame, shard_size: int = DEFAULT_SHARD_SIZE, max_tokens: int = MAX_BLOCK_TOKENS) -> DataFrame:
+def assign_blocks(counted: DataFrame, shard_size: int = DEFAULT_SHARD_SIZE, max_tokens: int = MAX_BLOCK_TOKENS,
+                  within: Sequence[str] = (), order: Sequence[str] = ("line_no",)) -> DataFrame:
     """Next-fit packing in file order within shards of ``shard_size`` consecutive lines.
 
     Adds ``shard`` and ``block_id``: an example joins the current block unless the block is non-empty
     and ``used + n > max_tokens``; then a new block starts with it. An exact fit stays, an oversized
-    example gets its own block and no block is empty. Packing is sequential, so each shard's
-    (line, count) pairs -- never more than ``shard_size`` -- are folded with the ``aggregate``
-    higher-order function on the JVM; shards are defined by line numbers, so results do not depend
-    on partitioning.
+    example gets its own block and no block is empty. Rows that differ in a column of ``within`` are packed
+    apart; ``order`` tells the rows of a shard apart. Packing is sequential, so each shard's counts are folded
+    with the ``aggregate`` higher-order function on the JVM; shards are defined by line numbers, so results
+    do not depend on partitioning.
     """
     shards = counted.withColumn("shard", F.floor(F.col("line_no") / F.lit(shard_size)).cast("bigint"))
-    grouped = shards.groupBy("shard").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("line_no").cast("bigint").alias("line_no"), F.col("n_tokens").cast("bigint").alias("n")))).alias("_items")
-    )
-    fold = F.expr(
-        f"""aggregate(_items,
-              named_struct('used', 0L, 'block', -1, 'out', cast(array() as array<struct<line_no:bigint,block:int>>)),
-              (acc, x) -> CASE WHEN acc.block >= 0 AND acc.used + x.n > {max_tokens}
-                THEN named_struct('used', x.n, 'block', acc.block + 1,
-                                  'out', concat(acc.out, array(named_struct('line_no', x.line_no, 'block', acc.block + 1))))
-                ELSE named_struct('used', acc.used + x.n, 'block', greatest(acc.block, 0),
-                                  'out', concat(acc.out, array(named_struct('line_no', x.line_no, 'block', greatest(acc.block, 0)))))
+    tokens = F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n")
+    grouped = shards.groupBy(*within, "shard").agg(F.array_sort(F.collect_list(F.struct(*order, tokens))).alias("_items"))
+    blocks = F.expr(
+        f"""aggregate(_items, named_struct('used', 0L, 'block', -1, 'out', cast(array() as array<int>)),
+              (acc, x) -> CASE WHEN acc.block >= 0 AND acc.used + x.n <= {max_tokens}
+                THEN named_struct('used', acc.used + x.n, 'block', acc.block, 'out', concat(acc.out, array(acc.block)))
+                ELSE named_struct('used', x.n, 'block', acc.block + 1, 'out', concat(acc.out, array(acc.block + 1)))
               END,
               acc -> acc.out)"""
     )
-    assigned = grouped.select("shard", F.inline(fold)).withColumnRenamed("block", "block_id")
-    return shards.join(assigned, ["shard", "line_no"])
+    placed = grouped.withColumn("_blocks", blocks).select(*within, "shard", F.explode(F.arrays_zip("_items", "_blocks")).alias("_p"))
+    assigned = placed.select(*within, "shard", *[f"_p._items.{c}" for c in order], F.col("_p._blocks").alias("block_id"))
+    return shards.join(assigned, [*within, "shard", *order])
 
 
-def build_blocks(packed: DataFrame, max_tokens: int = MAX_BLOCK_TOKENS) -> DataFrame:
+def build_blocks(packed: DataFrame, max_tokens: int = MAX_BLOCK_TOKENS, within: Sequence[str] = (),
+                 order: Sequence[str] = ("line_no",)) -> DataFrame:
     """One row per (shard, block): texts in line order, each followed by a newline; token totals
     exclude those newlines. A block holds at most ``max_tokens`` tokens or one oversized example, so
     each group is bounded."""
-    texts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    texts = F.array_sort(F.collect_list(F.struct(*order, "text")))
     return (
-        packed.groupBy("shard", "block_id")
+        packed.groupBy(*within, "shard", "block_id")
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_examples"),
             F.sum("n_tokens").cast("bigint").alias("n_tokens"),
             F.array_join(F.transform(texts, lambda x: F.concat(x["text"], F.lit("\n"))), "").alias("text"),
         )
         .withColumn("oversized", F.col("n_tokens") > F.lit(max_tokens))
-        .select("shard", F.col("block_id").cast("int").alias("block_id"), "n_examples", "n_tokens", "oversized", "text")
+        .select(*within, "shard", F.col("block_id").cast("int").alias("block_id"), "n_examples", "n_tokens", "oversized", "text")
     )
 
 
@@ -247,6 +248,15 @@ def next_training_set(examples: DataFrame, mined: DataFrame) -> DataFrame:
     )
 
 
+def second_round_set(examples: DataFrame, mined: DataFrame) -> DataFrame:
+    """:func:`next_training_set` with validation kept unseen: examples whose text is now trained on are 'dropped'."""
+    lines = examples.select("example_id", "line_no")
+    split = next_training_set(examples, mined).join(lines, "example_id")
+    trained = split.where("split = 'train'").select("text", F.lit(True).alias("_trained")).distinct()
+    seen = (F.col("split") == "valid") & F.col("_trained").isNotNull()
+    return split.join(trained, "text", "left").withColumn("split", F.when(seen, "dropped").otherwise(F.col("split"))).drop("_trained")
+
+
 def contaminated_validation(examples: DataFrame) -> DataFrame:
     """Validation examples whose exact text occurs in the training file, with the number of copies.
     Training texts are counted first (a map-side combined aggregate), then joined on the text."""

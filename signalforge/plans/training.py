@@ -421,3 +421,48 @@ PACKING_REPORT_SQL = f"""WITH RECURSIVE {_BLOCKS_CTE}
 SELECT shard, sum(n_examples)::BIGINT AS n_examples, count(*) AS n_blocks, count(*) FILTER (WHERE oversized) AS n_oversized,
        sum(n_tokens)::BIGINT AS n_tokens, sum(n_tokens) / (count(*) * 2048.0) AS fill_ratio
 FROM blocks GROUP BY shard"""
+
+
+def second_round_training_build(
+    spark: SparkSession, tables_dir: str, model_version: str = "v1", output_dir: str | None = None, tokenizer=None
+) -> DataFrame:
+    """The next model version's training data in one run: failures are mined and trained on, validation texts
+    that are now in training are dropped, and training examples are packed into blocks by origin and shard.
+
+    Blocks and validation examples are written as JSON Lines, with a report of hard negatives and blocks; they
+    replace those of the last run under ``output_dir`` (default: a new folder under the checkpoint folder).
+    Returns where each example went."""
+    examples = _examples(spark, tables_dir)
+    mined = training.hard_negatives(training.graded_validation(examples, _outputs(spark, tables_dir), model_version))
+    within, order = ["origin"], ["line_no", "example_id"]
+    with new_run(spark, output_dir or work_dir(spark, "second_round_training")) as run:
+        counted = write_table(training.count_tokens(training.second_round_set(examples, mined), tokenizer=tokenizer), f"{run}/examples")
+        packed = training.assign_blocks(counted.where("split = 'train'"), within=within, order=order)
+        blocks = write_table(training.build_blocks(packed, within=within, order=order), f"{run}/blocks")
+        write_json_lines(blocks.select("text"), f"{run}/train_jsonl")
+        write_json_lines(counted.where("split = 'valid'").select("text"), f"{run}/valid_jsonl")
+        mined_count = counted.where("origin = 'hard_negative'").agg(F.lit("hard_negatives").alias("metric"), F.count("*").alias("n"))
+        write_table(mined_count.unionByName(blocks.agg(F.lit("blocks").alias("metric"), F.count("*").alias("n"))), f"{run}/report")
+        placed = packed.unionByName(counted.where("split != 'train'"), allowMissingColumns=True)
+        return write_table(placed.select("example_id", "split", "origin", "shard", "block_id", "n_tokens"), f"{run}/placed_examples")
+
+
+SECOND_ROUND_TRAINING_BUILD_SQL = f"""WITH RECURSIVE nxt AS ({NEXT_TRAINING_SET_SQL}),
+every AS (
+  SELECT n.example_id, n.origin, c.line_no, len(regexp_extract_all(n.text, '[^ \\t\\n\\r]+'))::BIGINT AS n,
+         CASE WHEN n.split = 'valid' AND n.text IN (SELECT text FROM nxt WHERE split = 'train') THEN 'dropped' ELSE n.split END AS split
+  FROM nxt n JOIN chat_examples c USING (example_id)
+),
+ex AS (
+  SELECT *, line_no // 250 AS shard, row_number() OVER (PARTITION BY origin, line_no // 250 ORDER BY line_no, example_id) AS i
+  FROM every WHERE split = 'train'
+),
+walk AS (
+  SELECT origin, shard, i, example_id, 0 AS block_id, n AS used FROM ex WHERE i = 1
+  UNION ALL
+  SELECT e.origin, e.shard, e.i, e.example_id, CASE WHEN w.used + e.n > 2048 THEN w.block_id + 1 ELSE w.block_id END,
+         CASE WHEN w.used + e.n > 2048 THEN e.n ELSE w.used + e.n END
+  FROM walk w JOIN ex e ON e.origin = w.origin AND e.shard = w.shard AND e.i = w.i + 1
+)
+SELECT e.example_id, e.split, e.origin, w.shard, w.block_id::INTEGER AS block_id, e.n AS n_tokens
+FROM every e LEFT JOIN walk w USING (example_id)"""
