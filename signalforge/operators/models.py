@@ -93,6 +93,41 @@ def completion_udf(factory: Callable[[], Callable[[str], str]], timeout: float |
     return run.asNondeterministic()
 
 
+def batch_completion_udf(factory: Callable[[], Callable[[list[str]], list]], timeout: float | None = 60.0, batch_size: int = 32,
+                         **kwargs) -> Callable[[Column], Column]:
+    """Like :func:`completion_udf` for a model that takes many prompts at once.
+
+    ``factory()`` returns ``fn(prompts, **kwargs)``, which gives one text or one exception for each prompt. Where a
+    whole call fails or outlasts ``timeout``, its prompts are sent again in halves until the one to blame stands
+    alone, so it costs no other prompt its answer. All other prompts are sent once.
+    """
+
+    key = _factory_key(factory)
+
+    @pandas_udf(SCORE_SCHEMA)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = _load(key, factory)
+
+        def answers(prompts: list[str]) -> list[tuple]:
+            out, err, secs = _call(lambda p: list(model(p, **kwargs)), prompts, timeout)
+            took = int(secs * 1000)
+            if err is None and len(out) != len(prompts):
+                err = f"{len(out)} answers to {len(prompts)} prompts"
+            if err is None:
+                return [(a, 200, took, None) if isinstance(a, str) else (None, None, took, f"{type(a).__name__}: {a}") for a in out]
+            if len(prompts) == 1:
+                return [(None, None, took, err)]
+            half = len(prompts) // 2
+            return answers(prompts[:half]) + answers(prompts[half:])
+
+        for prompts in batches:
+            sent = list(prompts)
+            rows = [row for i in range(0, len(sent), batch_size) for row in answers(sent[i:i + batch_size])]
+            yield pd.DataFrame(rows, columns=["completion", "http_status", "latency_ms", "error"]).astype({"http_status": "Int32"})
+
+    return run.asNondeterministic()
+
+
 def generate_completions(df: DataFrame, factory, prompt: str = "prompt", timeout: float | None = None, **kwargs) -> DataFrame:
     """Add ``completion`` and ``error`` from the model over ``prompt`` (one call per row)."""
     res = completion_udf(factory, timeout, **kwargs)(F.col(prompt))
@@ -143,6 +178,14 @@ def token_count_udf(factory: Callable[[], Callable[[str], int]]) -> Callable[[Co
     return run
 
 
+def endpoint_answer(completion: Column) -> Column:
+    """The part to read of an endpoint's JSON body: its ``signals``, or its ``error`` as a text that parses as a
+    format error. Null for a text that is no such body."""
+    body = F.try_parse_json(completion)
+    error = F.concat(F.lit("error: "), F.try_variant_get(body, "$.error", "string"))
+    return F.coalesce(error, F.to_json(F.try_variant_get(body, "$.signals", "variant")))
+
+
 def score_remote(posts: DataFrame, client_factory, text: str = "text", timeout: float | None = 10.0) -> DataFrame:
     """Send each post's text to an existing scoring endpoint, once and without retries.
 
@@ -153,12 +196,10 @@ def score_remote(posts: DataFrame, client_factory, text: str = "text", timeout:
     timeout is a backend failure.
     """
     res = completion_udf(client_factory, timeout)(F.col(text))
-    body = F.try_parse_json(F.col("_call.completion"))
-    signals = F.coalesce(F.try_variant_get(body, "$.signals", "variant"), body)
-    error = F.try_variant_get(body, "$.error", "string")
+    answer = F.coalesce(endpoint_answer(F.col("_call.completion")), F.to_json(F.try_parse_json(F.col("_call.completion"))))
     return posts.withColumn("_call", res).select(
         "*",
-        F.when(F.col("_call.http_status") == 200, F.coalesce(F.concat(F.lit("error: "), error), F.to_json(signals))).alias("completion"),
+        F.when(F.col("_call.http_status") == 200, answer).alias("completion"),
         F.col("_call.http_status").alias("http_status"),
         F.col("_call.error").alias("call_error"),
     ).drop("_call")

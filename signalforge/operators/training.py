@@ -77,10 +77,11 @@ def build_blocks(packed: DataFrame, max_tokens: int = MAX_BLOCK_TOKENS, within:
     )
 
 
-def pack_examples(examples: DataFrame, shard_size: int = DEFAULT_SHARD_SIZE, max_tokens: int = MAX_BLOCK_TOKENS, tokenizer=None) -> DataFrame:
-    """Training examples (``line_no``, ``text``) packed into token-limited blocks."""
-    counted = count_tokens(examples.select("line_no", "text"), tokenizer=tokenizer)
-    return build_blocks(assign_blocks(counted, shard_size, max_tokens), max_tokens)
+def pack_examples(examples: DataFrame, shard_size: int = DEFAULT_SHARD_SIZE, max_tokens: int = MAX_BLOCK_TOKENS, tokenizer=None,
+                  order: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Training examples (``line_no``, ``text``) packed into token-limited blocks, in ``order`` within a shard."""
+    counted = count_tokens(examples.select(*order, "text"), tokenizer=tokenizer)
+    return build_blocks(assign_blocks(counted, shard_size, max_tokens, order=order), max_tokens, order=order)
 
 
 def packing_report(blocks: DataFrame, max_tokens: int = MAX_BLOCK_TOKENS) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalforge.functions.merges import merge_tokenizer
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
 from signalforge.operators import distill, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
@@ -40,12 +42,12 @@ def _train_examples(spark, tables_dir):
 
 def training_blocks_build(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, shard_size: int = training.DEFAULT_SHARD_SIZE,
-    max_tokens: int = training.MAX_BLOCK_TOKENS, tokenizer=None,
+    max_tokens: int = training.MAX_BLOCK_TOKENS, tokenizer=None, order: Sequence[str] = ("line_no",),
 ) -> DataFrame:
     """Training examples packed in file order into blocks of at most ``max_tokens`` tokens, written as a table
     and as JSON Lines with a ``text`` field, with the packing report beside them. They replace those of the
     last run under ``output_dir`` (default: a new folder under the checkpoint folder)."""
-    blocks = training.pack_examples(_train_examples(spark, tables_dir), shard_size, max_tokens, tokenizer)
+    blocks = training.pack_examples(_train_examples(spark, tables_dir), shard_size, max_tokens, tokenizer, order)
     with new_run(spark, output_dir or work_dir(spark, "training_blocks")) as run:
         table = write_table(blocks, f"{run}/training_blocks")
         write_json_lines(table.select("text"), f"{run}/training_blocks_jsonl")
@@ -53,6 +55,16 @@ def training_blocks_build(
     return table
 
 
+def packing_with_tokenizer(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, tokenizer=None, max_tokens: int = training.MAX_BLOCK_TOKENS,
+) -> DataFrame:
+    """:func:`training_blocks_build` with blocks as long as a subword tokenizer counts them, and each block's
+    fill. ``tokenizer`` is a factory of ``text -> number of tokens`` (default: the one in ``token_merges``)."""
+    tokenizer = tokenizer or merge_tokenizer(read_table(spark, tables_dir, "token_merges"))
+    blocks = training_blocks_build(spark, tables_dir, output_dir, max_tokens=max_tokens, tokenizer=tokenizer, order=("line_no", "example_id"))
+    return blocks.select(*blocks.columns[:-1], (F.col("n_tokens") / max_tokens).alias("fill_ratio"), "text")
+
+
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shard: examples, blocks, oversized blocks, tokens and fill ratio of the packed training set."""
     blocks = training.pack_examples(_train_examples(spark, tables_dir))

@@ -45,6 +45,33 @@ def counting_scorer(folder: str, stall_on: str | None = None, fail_on: str | Non
     return factory
 
 
+def batch_scorer(folder: str):
+    """A factory of a model for many prompts at once, which hangs on p3, crashes on p12 and refuses p21."""
+
+    def factory():
+        log = os.path.join(folder, f"{os.getpid()}-{uuid.uuid4().hex}")
+
+        def answer(prompt: str):
+            if prompt == "p21":
+                return ValueError("made-up refusal")
+            if "marked" in prompt:
+                return json.dumps({"signals": [], "error": "made-up unreadable answer"})
+            return json.dumps([{"ticker": t, "sentiment": 0.5} for t in _TAG.findall(prompt.split("Input: ")[-1])])
+
+        def model(prompts: list[str]) -> list:
+            with open(log, "a") as fh:
+                fh.write(" ".join(p.replace("\n", " ") for p in prompts) + "\n")
+            if "p3" in prompts:
+                time.sleep(5)
+            if "p12" in prompts:
+                raise RuntimeError("made-up crash")
+            return [answer(p) for p in prompts]
+
+        return model
+
+    return factory
+
+
 def spaced_teacher(folder: str):
     """A factory of a teacher that logs the time of each call."""
 

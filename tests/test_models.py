@@ -1,5 +1,6 @@
 """Model jobs call each row once, turn failures and timeouts into rows, and respect the call spacing."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -45,3 +46,32 @@ def test_remote_scores_parse_like_completions(spark):
     assert [(r.id, r.ticker, r.sentiment, r.status) for r in rows] == [
         (1, "AB", -0.25, "ok"), (1, "CD", -0.25, "ok"), (2, "ERROR", 0.0, "backend_error"),
     ]
+
+
+def test_a_hung_or_failing_prompt_costs_only_its_own_text(spark, scratch):
+    log = os.path.join(scratch, "calls")
+    os.makedirs(log)
+    df = spark.createDataFrame([(i, f"p{i}") for i in range(40)], "id long, prompt string").coalesce(1)
+    call = models.batch_completion_udf(fakes.batch_scorer(log), timeout=0.5, batch_size=8)
+    df.select("id", call(F.col("prompt")).alias("r")).select("id", "r.*").write.parquet(os.path.join(scratch, "out"))
+    rows = {r.id: r for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    assert {i for i, r in rows.items() if r.completion is None} == {3, 12, 21}
+    assert rows[3].error.startswith("timeout") and "made-up crash" in rows[12].error and rows[21].error == "ValueError: made-up refusal"
+    sent = [p for line in fakes.calls_in(log) for p in line.split()]
+    assert all(sent.count(f"p{i}") == 1 for i in range(16, 40))
+
+
+def test_distinct_texts_are_sent_once_and_marked_answers_are_format_errors(spark, scratch):
+    from signalforge.plans import models as jobs
+
+    log = os.path.join(scratch, "calls")
+    os.makedirs(log)
+    # Made-up posts: one text three times, one that the endpoint marks with an error, one untagged.
+    texts = ["$AB up", "$AB up", "$AB up", "$AB  up", "$CD marked", "no tag"]
+    rows = [(0, i, "posts", json.dumps({"post_id": str(i), "timestamp": 1, "text": t}).encode()) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, topic string, value binary")
+    messages.withColumn("kafka_ts", F.timestamp_seconds(F.lit(5))).write.parquet(f"{scratch}/tables/post_messages.parquet")
+    out = jobs.distinct_text_scoring(spark, f"{scratch}/tables", fakes.batch_scorer(log), output_dir=f"{scratch}/out")
+    got = {(r.text, r.signal_pos, r.n_posts, r.ticker, r.sentiment, r.status) for r in out.collect()}
+    assert got == {("$AB up", 0, 3, "AB", 0.5, "ok"), ("$AB  up", 0, 1, "AB", 0.5, "ok"), ("$CD marked", 0, 1, "UNKNOWN", 0.0, "format_error")}
+    assert sum(line.count("Input: ") for line in fakes.calls_in(log)) == 3
