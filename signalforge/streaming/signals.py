@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION
 from signalforge.functions.time import epoch_seconds_to_ts
-from signalforge.operators.completions import explode_signals, parse_completions
+from signalforge.operators.completions import explode_signals, latest_reply, parse_completions
 from signalforge.operators.models import completion_udf
 from signalforge.operators.posts import MESSAGE_KEY, cashtag_posts, render_scoring_prompts
-from signalforge.operators.signals import post_key
+from signalforge.operators.signals import good_signals, post_key
 from signalforge.operators.windows import preceding_rows_stats
 from signalforge.session import materialize
 from signalforge.sources.sinks import append_rows
@@ -29,18 +30,22 @@ SERVING_MAX_TOKENS = 300
 
 
 def score_stream(messages: DataFrame, factory, instruction: str = DEFAULT_SCORING_INSTRUCTION, timeout: float = 10.0,
-                 max_tokens: int = SERVING_MAX_TOKENS) -> DataFrame:
+                 max_tokens: int = SERVING_MAX_TOKENS, recorded: DataFrame | None = None) -> DataFrame:
     """Decode and filter posts, call the model once per tagged delivery (``fn(prompt, max_tokens=...)``),
     and explode typed signals.
 
     Works on a streaming or a batch frame of topic records. Untagged posts never reach the model;
-    a failed, slow or non-text call becomes a backend failure row.
+    a failed, slow or non-text call becomes a backend failure row. With ``recorded``, a table of model replies, each
+    message gets its last recorded reply instead of a call, to run a past stream again as it was.
     """
     tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"]).withColumn("post_key", post_key())
-    prompted = render_scoring_prompts(tagged, instruction)
-    scored = prompted.withColumn("_call", completion_udf(factory, timeout, max_tokens=max_tokens)(F.col("prompt"))).select(
-        *tagged.columns, "_call.completion", "_call.http_status"
-    )
+    if recorded is None:
+        call = completion_udf(factory, timeout, max_tokens=max_tokens)(F.col("prompt"))
+        scored = render_scoring_prompts(tagged, instruction).withColumn("_call", call).select(
+            *tagged.columns, "_call.completion", "_call.http_status"
+        )
+    else:
+        scored = tagged.join(latest_reply(recorded).drop("attempt", "reply_id"), MESSAGE_KEY, "left")
     rows = explode_signals(parse_completions(scored), tagged.columns)
     return rows.select(
         "post_key", "signal_pos", "post_id", "source", "text", "extracted_ticker",
@@ -52,7 +57,8 @@ def score_stream(messages: DataFrame, factory, instruction: str = DEFAULT_SCORIN
 
 def start_signal_stream(
     messages: DataFrame, factory, sink_dir: str, checkpoint_dir: str, instruction: str = DEFAULT_SCORING_INSTRUCTION,
-    timeout: float = 10.0, trigger: dict | None = None, index: dict | None = None,
+    timeout: float = 10.0, trigger: dict | None = None, index: dict | None = None, recorded: DataFrame | None = None,
+    then: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """The live job: score the topic stream and upsert signals by (post key, signal position).
 
@@ -64,8 +70,9 @@ def start_signal_stream(
     With ``index`` (keyword arguments of :func:`signalforge.sources.sinks.append_rows`) every batch's signals,
     failures included, also go to a search index or another Spark sink, with ``signal_id`` as the id to write by:
     ``{"fmt": "es", "options": {"es.resource": "signals", "es.mapping.id": "signal_id"}}``.
+    ``then(spark, batch_id)`` runs after each batch is stored.
     """
-    scored = score_stream(messages, factory, instruction, timeout).observe(
+    scored = score_stream(messages, factory, instruction, timeout, recorded=recorded).observe(
         "signal_status",
         F.count(F.lit(1)).alias("rows"),
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "incomplete", "format_error", "backend_error")],
@@ -76,6 +83,8 @@ def start_signal_stream(
         write_batch(batch, batch_id, sink_dir)
         if index:
             forward_batch(batch.sparkSession, batch_id, sink_dir, lambda rows: append_rows(rows.select(signal_id, "*"), **index))
+        if then:
+            then(batch.sparkSession, batch_id)
 
     writer = scored.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -212,3 +221,59 @@ def start_spike_alerts(good: DataFrame, sink_dir: str, checkpoint_dir: str, n: i
 
 def read_alerts(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_sink(spark, os.path.join(sink_dir, "alerts")).select(*ALERT_COLUMNS)
+
+
+def _stored_now(rows: DataFrame) -> DataFrame:
+    """Of all scored deliveries, the signals of each post's latest one, in whatever batches they came."""
+    delivery = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    latest = rows.groupBy("post_key").agg(F.max(F.struct(*delivery)).alias("_d")).select("post_key", "_d.*")
+    return rows.join(latest, ["post_key", *delivery]).dropDuplicates(["post_key", *delivery, "signal_pos"])
+
+
+def ticker_states(good: DataFrame, n: int = 10, threshold: float = 0.5, seconds: int = 86_400) -> DataFrame:
+    """Per ticker: its latest signal, count and mean score of the ``seconds`` up to it, and whether it departs by more
+    than ``threshold`` from the mean of the up to ``n`` signals before it (at least three)."""
+    tails = _last_rows(good, n + 1).groupBy("llm_ticker").agg(
+        F.array_sort(F.collect_list(F.struct(*_ORDER, "sentiment_score"))).alias("tail")
+    )
+    last, n_prior = F.element_at("tail", -1), F.size("tail") - 1
+    total = F.aggregate(F.slice("tail", 1, n_prior), F.lit(0.0), lambda acc, x: acc + x["sentiment_score"])
+    gap = F.round(last["sentiment_score"] - F.round(F.try_divide(total, n_prior), 6), 6)
+    latest = tails.select(
+        "llm_ticker", last["signal_ts"].alias("latest_ts"), last["sentiment_score"].alias("latest_sentiment"),
+        ((n_prior >= 3) & (F.abs(gap) > threshold)).alias("alert"),
+    )
+    age = F.unix_micros("latest_ts") - F.unix_micros("signal_ts")
+    recent = good.select("llm_ticker", "signal_ts", "sentiment_score").join(latest, "llm_ticker").where(age <= seconds * 1_000_000)
+    return recent.groupBy("llm_ticker", "latest_ts", "latest_sentiment", "alert").agg(
+        F.count(F.lit(1)).alias("n_24h"), F.round(F.avg("sentiment_score"), 6).alias("mean_24h")
+    ).select(*DASHBOARD_COLUMNS)
+
+
+DASHBOARD_COLUMNS = ["llm_ticker", "latest_ts", "latest_sentiment", "n_24h", "mean_24h", "alert"]
+
+
+def start_live_dashboard(messages: DataFrame, factory, sink_dir: str, checkpoint_dir: str, **scoring) -> StreamingQuery:
+    """Score the topic and keep every ticker's latest sentiment, 24-hour mean and alert state current.
+
+    ``scoring`` goes to :func:`start_signal_stream`, which stores the signals under ``sink_dir/signals``. Each batch
+    then refreshes the tickers it touched, also those of earlier deliveries that it replaces. A late post counts at its
+    own time, however late, so a refresh reads times and scores of all stored signals, without texts: let a
+    trigger gather minutes of posts. Posts dated after their arrival are left out.
+    """
+    signals_dir, states_dir = f"{sink_dir}/signals", f"{sink_dir}/tickers"
+
+    def refresh(spark: SparkSession, batch_id: int) -> None:
+        rows = read_sink(spark, signals_dir)
+        arrived = rows.where(F.col("batch_id") == batch_id).select("post_key").distinct()
+        touched = rows.join(arrived, "post_key", "left_semi").select("llm_ticker").distinct()
+        good = good_signals(_stored_now(rows)).where(F.col("signal_ts") <= F.col("kafka_ts")).join(touched, "llm_ticker", "left_semi")
+        # A ticker whose last good signal was replaced gets a row of nulls, which the reader leaves out.
+        write_batch(touched.join(ticker_states(good), "llm_ticker", "left"), batch_id, states_dir)
+
+    return start_signal_stream(messages, factory, signals_dir, checkpoint_dir, then=refresh, **scoring)
+
+
+def read_live_dashboard(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """One row per ticker with a good signal, as of the last batch."""
+    return read_latest(spark, f"{sink_dir}/tickers", ["llm_ticker"]).where(F.col("latest_ts").isNotNull()).select(*DASHBOARD_COLUMNS)
