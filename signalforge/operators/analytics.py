@@ -202,22 +202,20 @@ def author_concentration(tagged: DataFrame) -> DataFrame:
     """Per UTC day: distinct tagged posts, distinct authors, and the author with most posts (ties by
     author, code point order) with that author's share, to spot a few accounts flooding a day.
 
-    Two aggregates: per (day, author), then per day with ``max_by`` (combined on the map side), so a
-    prolific author never gathers in one task.
+    Two aggregates over one read of the posts: per (day, author), then per day with ``min_by`` (combined on the
+    map side), so a prolific author never gathers in one task. The author is part of a post, so the authors' posts
+    add up to the day's.
     """
     dated = tagged.where(F.col("timestamp").isNotNull()).withColumn("day", utc_date(epoch_seconds_to_ts("timestamp")))
-    per_author = dated.where(F.col("author").isNotNull()).groupBy("day", "author").agg(
-        F.count_distinct(distinct_post_key()).alias("n_author_posts")
-    )
-    ranked = per_author.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_authors"),
-        F.min_by(F.struct("author", "n_author_posts"), F.struct((-F.col("n_author_posts")).alias("k"), F.col("author"))).alias("_t"),
-    )
-    posts_per_day = dated.groupBy("day").agg(F.count_distinct(distinct_post_key()).alias("n_posts"))
-    return posts_per_day.join(ranked, "day", "left").select(
-        "day", "n_posts", F.coalesce("n_authors", F.lit(0)).alias("n_authors"),
-        F.col("_t.author").alias("top_author"), F.col("_t.n_author_posts").alias("top_author_posts"),
-        (F.col("_t.n_author_posts") / F.col("n_posts")).alias("top_author_share"),
+    per_author = dated.groupBy("day", "author").agg(F.count_distinct(distinct_post_key()).alias("n"))
+    # min_by skips rows whose order is null, so posts without an author never win.
+    order = F.when(F.col("author").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("author")))
+    per_day = per_author.groupBy("day").agg(
+        F.sum("n").alias("n_posts"), F.count("author").alias("n_authors"), F.min_by(F.struct("author", "n"), order).alias("_t")
+    )
+    return per_day.select(
+        "day", "n_posts", "n_authors", F.col("_t.author").alias("top_author"), F.col("_t.n").alias("top_author_posts"),
+        (F.col("_t.n") / F.col("n_posts")).alias("top_author_share"),
     )
 
 

@@ -53,11 +53,8 @@ def dedup_news(items: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def unseen_stories(items: DataFrame, watchlist: DataFrame, cutoff: Column) -> DataFrame:
-    """Stories first listed at or after ``cutoff``: the batch's first listings minus every id seen before."""
-    watched = filter_identified(filter_watchlist(items, watchlist))
-    seen = watched.where(F.col("poll_ts") < cutoff).select("uuid").distinct()
-    batch = first_listings(watched.where(F.col("poll_ts") >= cutoff))
-    return batch.join(seen, "uuid", "left_anti")
+    """Stories first listed at or after ``cutoff``, so no earlier poll held them; the feed is read once."""
+    return dedup_news(items, watchlist).where(F.col("poll_ts") >= cutoff)
 
 
 def cross_listed(items: DataFrame) -> DataFrame:

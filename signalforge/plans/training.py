@@ -348,12 +348,16 @@ def corpus_distillation(
 ) -> DataFrame:
     """Teacher-labelled training texts rendered as chat examples, one per text, appended to the
     examples table under ``output_dir`` (default: a new folder under the checkpoint folder) while
-    skipping text ids already written, so a rerun adds nothing; each run's rejected replies and report
+    skipping text ids already written, so a rerun adds nothing; each run's vetted and rejected replies and report
     go to ``output_dir/runs/<run id>``. Returns the examples table."""
     corpus = read_table(spark, tables_dir, "corpus_texts")
-    vetted = distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies"))
-    examples = distill.distill_examples(corpus, vetted, instruction)
     output_dir = output_dir or work_dir(spark, "corpus_distillation")
+    run_dir = os.path.join(output_dir, "runs", uuid.uuid4().hex)
+    # Examples, quarantine and report all need the vetted replies, so they are written first.
+    vetted = write_table(
+        distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies")).drop("reply"), os.path.join(run_dir, "vetted_replies")
+    )
+    examples = distill.distill_examples(corpus, vetted, instruction)
     path = os.path.join(output_dir, "distilled_examples")
     if table_exists(spark, path):
         done = spark.read.parquet(path).select("text_id")
@@ -361,7 +365,6 @@ def corpus_distillation(
         append_table(fresh, path)
     else:
         write_table(examples, path)
-    run_dir = os.path.join(output_dir, "runs", uuid.uuid4().hex)
     write_table(vetted.where(F.col("reason").isNotNull()).select("reply_id", "text_id", "reason"), os.path.join(run_dir, "teacher_reply_quarantine"))
     written = spark.read.parquet(path)
     write_table(distill.distillation_report(corpus, vetted, written), os.path.join(run_dir, "distillation_report"))
@@ -387,7 +390,7 @@ CORPUS_DISTILLATION_SQL = corpus_distillation_sql()
 def distillation_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts and teacher replies read, rejected, written and left unlabelled by the distillation job."""
     corpus = read_table(spark, tables_dir, "corpus_texts")
-    vetted = distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies"))
+    vetted = materialize(distill.vet_teacher_replies(read_table(spark, tables_dir, "teacher_replies")).drop("reply"))
     return distill.distillation_report(corpus, vetted, distill.distill_examples(corpus, vetted))
 
 

@@ -43,3 +43,9 @@ def test_signal_windows_are_bucketed(spark, job):
 def test_payload_parsed_once_per_row(spark):
     plan = _plan(posts.cashtag_posts(spark, data_dir("sf0.001")))
     assert plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job,scans", [(posts.author_concentration_daily, 1), (news.unseen_stories, 2)])
+def test_tables_are_read_once(spark, job, scans):
+    """One scan of the posts; one each of the feed and the watchlist."""
+    assert len(re.findall("FileScan parquet", _plan(job(spark, data_dir("sf0.001"))))) == scans

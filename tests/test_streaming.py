@@ -184,3 +184,29 @@ def test_late_rows_within_allowance_still_count(spark, scratch):
     sig_stream.start_windowed_sentiment(_stream(spark, df.schema, src), sink, chk).awaitTermination()
     got = sorted(tuple(r) for r in sig_stream.read_window_sink(spark, sink).collect())
     assert got == sorted(tuple(r) for r in sig_stream.windowed_sentiment(df).collect())
+
+
+def test_live_dashboard_follows_late_and_replaced_posts(spark, scratch):
+    """Made-up posts: (message, post, ticker, hours after T0, score; None for a post delivered again without an answer)."""
+    first = [(0, "a", "AB", 0, 0.9), (1, "c", "AB", 2, 0.1), (2, "d", "CD", 2, 0.3)]
+    second = [(3, "b", "AB", 1, -0.5), (4, "c", "AB", 2, None), (5, "d", "CD", 2, None), (6, "e", "AB", -30, 0.8), (7, "f", "AB", -29, 0.7)]
+
+    def message(offset, post, ticker, hours, _):
+        time_of_post = int(T0.timestamp()) + hours * 3600
+        return _message(0, offset, {"post_id": post, "timestamp": time_of_post, "source": "chirp", "text": f"${ticker} {post}", "author": "x"}, 600 + offset)
+
+    replies = spark.createDataFrame(
+        [(o, 0, o, 1, T0, 200, 5, json.dumps([{"ticker": t, "sentiment": s}])) for o, _, t, _, s in first + second if s is not None],
+        SCHEMAS["model_replies"],
+    )
+    source, sink, seen = os.path.join(scratch, "topic"), os.path.join(scratch, "sink"), []
+    for i, rows in enumerate([first, second]):
+        _stage(spark, [message(*r) for r in rows], SCHEMAS["post_messages"], source, i)
+        stream = _stream(spark, SCHEMAS["post_messages"], source)
+        index = {"fmt": "json", "path": os.path.join(scratch, "index")}
+        sig_stream.start_live_dashboard(stream, None, sink, os.path.join(scratch, "chk"), recorded=replies, index=index).awaitTermination()
+        rows = sig_stream.read_live_dashboard(spark, sink).withColumn("latest_ts", F.unix_seconds("latest_ts") - int(T0.timestamp()))
+        seen.append(sorted(tuple(r) for r in rows.collect()))
+    assert seen[0] == [("AB", 7200, 0.1, 2, 0.5, False), ("CD", 7200, 0.3, 1, 0.3, False)]
+    assert seen[1] == [("AB", 3600, -0.5, 2, 0.2, True)]
+    assert spark.read.json(os.path.join(scratch, "index")).count() == len(first + second)
