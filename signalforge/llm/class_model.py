@@ -15,34 +15,34 @@ from signalforge.llm.common import held_out, text_bytes
 from signalforge.session import materialize
 from signalforge.sources.tables import read_table
 
-#: Words that are clustered one by one; endings that stand for all other words in the clustering; classes.
+#: Words that the exchange moves one by one; endings that stand for all other words meanwhile; classes.
 WORDS, ENDINGS, CLASSES = 800, 200, 32
 ENDING_BYTES = 3
-#: Commonest words, whose counts every task holds; the counts of all others are joined.
+#: Commonest words, whose counts and classes every task holds; those of all others are joined.
 SHARED_WORDS = 100_000
 TOKENS_AT_ONCE = 1 << 20
 SMOOTHING = 0.5
+#: Added to the class of a token whose word is still to be joined.
+RARE = 128
 #: End of a text, counted as a token of its own. No word is empty.
 END = b""
 
 
 @dataclass(frozen=True)
-class ClassModel:
-    """A word's item is the word itself or, for most words, its ending. Each item belongs to one class.
+class FirstClasses:
+    """Classes found by exchange: of the commonest words, of the commonest endings, and of all other words.
 
-    P(word | word before) = P(class | class before) P(item | class) P(word | item)
+    ``log_near[c, k]`` is how likely a word of class k stands before one of class c, and ``log_near[CLASSES + c, k]``
+    how likely after one.
     """
 
-    shared: dict[bytes, int]
-    items: dict[bytes, int]
+    words: dict[bytes, int]
     endings: dict[bytes, int]
-    counts: np.ndarray
-    item_of: np.ndarray
-    log_word: np.ndarray
-    log_tail: np.ndarray
-    log_step: np.ndarray
-    log_item: np.ndarray
-    class_of: np.ndarray
+    rest: int
+    log_near: np.ndarray
+
+    def of(self, word: bytes) -> int:
+        return self.words[word] if word in self.words else self.endings.get(word[-ENDING_BYTES:], self.rest)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -137,97 +137,172 @@ def count_pairs(docs: DataFrame, items: dict[bytes, int], endings: dict[bytes, i
     return pairs.reshape(size, size)
 
 
-def fit_class_model(training: DataFrame, counted: DataFrame) -> ClassModel:
-    """Cluster the commonest words and endings into classes, and put the model's tables together.
-
-    Only tables of fixed size reach the driver: the commonest words, ending totals and the item pairs.
-    """
-    commonest = counted.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
-    common = dict(zip(commonest["word"].to_pylist(), commonest["n"].to_pylist()))
-    items = {END: 0}
-    for word in common:
-        if len(items) < WORDS:
-            items.setdefault(word, len(items))
+def first_classes(training: DataFrame, counted: DataFrame) -> FirstClasses:
+    """Cluster the commonest words and endings by exchange. Only tables of fixed size reach the driver."""
+    commonest = [bytes(r.word) for r in counted.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()]
+    items = {w: k for k, w in enumerate([END, *commonest])}
     named = counted.sparkSession.createDataFrame([(bytearray(w),) for w in items], "word binary")
     ending = F.expr(f"substring(word, greatest(length(word) - {ENDING_BYTES} + 1, 1), {ENDING_BYTES})")
-    groups = counted.join(F.broadcast(named), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    total = groups.agg(F.sum("n"), F.sum("words")).first()
-    chosen = groups.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
-    endings = {bytes(r.ending): WORDS + k for k, r in enumerate(chosen)}
-    size = WORDS + ENDINGS + 1
-    tail_n, tail_words = np.zeros(size), np.zeros(size)
-    for k, r in enumerate(chosen):
-        tail_n[WORDS + k], tail_words[WORDS + k] = r.n, r.words
-    tail_n[-1], tail_words[-1] = (total[0] or 0) - tail_n.sum(), (total[1] or 0) - tail_words.sum()
-
-    pairs = count_pairs(training, items, endings, size)
-    class_of = exchange(pairs, CLASSES)
-    member = np.eye(CLASSES)[class_of]
+    groups = counted.join(F.broadcast(named), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
+    endings = {bytes(r.ending): WORDS + k for k, r in enumerate(groups.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect())}
+    pairs = count_pairs(training, items, endings, WORDS + ENDINGS + 1)
+    own = exchange(pairs, CLASSES)
+    member = np.eye(CLASSES)[own]
     steps = member.T @ pairs @ member
-    seen = pairs.sum(axis=0) + SMOOTHING
-    of_class = member.T @ seen
-    share = of_class / of_class.sum()
-    follows = (steps + CLASSES * share) / (steps.sum(axis=1, keepdims=True) + CLASSES)
-    with np.errstate(divide="ignore"):
-        log_tail = -np.log10(tail_n + SMOOTHING * (tail_words + 1))
-        item_of = np.array([items[w] if w in items else endings.get(w[-ENDING_BYTES:], size - 1) for w in common], np.int64)
-        counts = np.array(list(common.values()), float)
-        log_word = np.where([w in items for w in common], 0.0, np.log10(counts + SMOOTHING) + log_tail[item_of])
-        return ClassModel(
-            {w: k for k, w in enumerate(common)}, items, endings, counts, item_of, log_word, log_tail,
-            np.log10(follows), np.log10(seen / of_class[class_of]), class_of,
-        )
-
-
-def score_text(text: bytes, model: dict) -> tuple[int, int, float, float, list[bytes]]:
-    """Tokens, known tokens, both sums as far as shared tables go, and the words whose counts are still to be joined."""
-    words = [*text.lower().split(), END]
-    numbers = np.fromiter((model["shared"].get(w, -1) for w in words), np.int64, len(words))
-    known = numbers >= 0
-    rare = [w for w, k in zip(words, known) if not k and w]
-    items = np.empty(len(words), np.int64)
-    items[known] = model["item_of"][numbers[known]]
-    rest = len(model["log_item"]) - 1
-    if not known[-1]:
-        items[-1] = 0
-    items[: len(words) - 1][~known[:-1]] = [model["endings"].get(w[-ENDING_BYTES:], rest) for w in rare]
-    classes = np.concatenate([[model["class_of"][0]], model["class_of"][items]])
-    score = model["log_step"][classes[:-1], classes[1:]].sum() + model["log_item"][items].sum()
-    score += model["log_word"][numbers[known]].sum() + model["log_tail"][items[:-1][~known[:-1]]].sum()
-    base = np.log10(model["counts"][numbers[known]] + SMOOTHING).sum() + (0.0 if known[-1] else np.log10(SMOOTHING))
-    return len(words), int(known.sum()), float(base), float(score), rare
+    near = []
+    for table in (steps, steps.T):
+        share = (table.sum(axis=0) + SMOOTHING) / (table.sum() + SMOOTHING * CLASSES)
+        near.append(np.log((table + share) / (table.sum(axis=1, keepdims=True) + 1)).T)
+    return FirstClasses({w: int(own[k]) for w, k in items.items()}, {e: int(own[k]) for e, k in endings.items()}, int(own[-1]), np.concatenate(near))
+
+
+def count_neighbours(docs: DataFrame, first: FirstClasses) -> DataFrame:
+    """(``word``, ``near``): neighbours of every word that the exchange did not move itself, as packed longs.
+
+    A long is ``n * 2 * CLASSES + c`` for n times before a word of class c, or after one of class ``c - CLASSES``.
+    Each task sums up first, and a word's counts travel together, which keeps the shuffle small.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, tokens = {END: 0}, [0]
+
+        def counts() -> pd.DataFrame:
+            own, moved = np.array(tokens, np.int64), np.array([w not in first.words for w in numbers])
+            classes = np.array([first.of(w) for w in numbers], np.int64)[own]
+            before, after = own[:-1] * 2 * CLASSES + classes[1:], own[1:] * 2 * CLASSES + CLASSES + classes[:-1]
+            codes, n = np.unique(np.concatenate([before[moved[own[:-1]]], after[moved[own[1:]]]]), return_counts=True)
+            packed = (n * 2 * CLASSES + codes % (2 * CLASSES)).astype(np.int64).tobytes()
+            ends = 8 * np.searchsorted(codes // (2 * CLASSES), np.arange(len(numbers)), side="right")
+            parts = [(w, packed[a:b]) for w, a, b in zip(numbers, [0, *ends.tolist()], ends.tolist()) if b > a]
+            return pd.DataFrame(parts, columns=["word", "near"])
+
+        for rows in batches:
+            for text in rows["text"]:
+                tokens += [numbers.setdefault(w, len(numbers)) for w in text.lower().split()]
+                tokens.append(0)
+                if len(tokens) > TOKENS_AT_ONCE:
+                    yield counts()
+                    numbers, tokens = {END: 0}, [0]
+        yield counts()
+
+    return docs.select("text").mapInPandas(count, "word binary, near binary")
+
+
+def classify_words(counted: DataFrame, neighbours: DataFrame, first: FirstClasses) -> DataFrame:
+    """(``word``, ``n``, ``class``) for every word: the class under which its neighbours are likeliest.
+
+    The commonest words and the end of a text keep the class that the exchange gave them.
+    """
+
+    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            each = [b"".join(parts) for parts in rows["near"]]
+            packed = np.frombuffer(b"".join(each), np.int64)
+            row = np.repeat(np.arange(len(each)), [len(e) // 8 for e in each])
+            counts = np.bincount(row * 2 * CLASSES + packed % (2 * CLASSES), packed // (2 * CLASSES), len(each) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            yield pd.DataFrame({"word": rows["word"], "n": counts[:, CLASSES:].sum(axis=1).astype(np.int64), "class": (counts @ first.log_near).argmax(axis=1)})
+
+    kept = counted.sparkSession.createDataFrame([(bytearray(w), k) for w, k in first.words.items()], "word binary, class int")
+    found = neighbours.groupBy("word").agg(F.collect_list("near").alias("near")).mapInPandas(classify, "word binary, n long, class int")
+    return counted.join(F.broadcast(kept), "word").select("word", "n", "class").unionByName(found)
+
+
+def classed_texts(texts: DataFrame, words: DataFrame, first: FirstClasses) -> DataFrame:
+    """``texts`` with ``classes`` (a byte for each token) instead of ``text``, ``n_known`` and ``own``, the sum of the
+    tokens' smoothed log10 counts. Words that training never saw take the class of their ending."""
+    common = words.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
+    numbers = {w: k for k, w in enumerate(common["word"].to_pylist())}
+    counts, class_of = common["n"].to_numpy(), common["class"].to_numpy().astype(np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast((numbers, np.log10(counts + SMOOTHING), class_of))
+
+    def encode(text: bytes) -> tuple[int, float, bytes, list[bytes]]:
+        numbers, log_count, class_of = shared.value
+        tokens = [*text.lower().split(), END]
+        own = np.fromiter((numbers.get(w, -1) for w in tokens), np.int64, len(tokens))
+        known = own >= 0
+        classes = np.empty(len(tokens), np.uint8)
+        classes[known] = class_of[own[known]]
+        rare = [tokens[k] for k in np.flatnonzero(~known)]
+        classes[~known] = [first.of(w) + RARE for w in rare]
+        return int(known.sum()), float(log_count[own[known]].sum()), classes.tobytes(), rare
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = pd.DataFrame([encode(t) for t in rows["text"]], columns=["n_known", "own", "classes", "rare"])
+            yield pd.concat([rows[["key", "trains"]], found], axis=1)
+
+    def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            whole = []
+            for classes, found in zip(rows["classes"], rows["found"]):
+                own = np.frombuffer(classes, np.uint8)
+                places, own = np.flatnonzero(own >= RARE), own % RARE
+                if found is not None:
+                    codes = np.asarray(found, np.int64)
+                    own[places[codes // CLASSES]] = codes % CLASSES
+                whole.append(own.tobytes())
+            yield rows.drop(columns="found").assign(classes=whole)
+
+    kind = f"key {dict(texts.dtypes)['key']}, trains boolean, n_known long, own double, classes binary"
+    rows = materialize(texts.select("key", "trains", "text").mapInPandas(encoded, f"{kind}, rare array<binary>").withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word", "left")
+    joined = rare.groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_own"), F.count("n").alias("rare_known"),
+        F.collect_list(F.col("place").cast("long") * CLASSES + F.col("class")).alias("found"),
+    )
+    n_known, own = F.col("n_known") + F.coalesce("rare_known", F.lit(0)), F.col("own") + F.coalesce("rare_own", F.lit(0.0))
+    return rows.join(joined, "row", "left").select("key", "trains", n_known.alias("n_known"), own.alias("own"), "classes", "found").mapInPandas(put, kind)
+
+
+def count_steps(classed: DataFrame) -> np.ndarray:
+    """How often each class follows each other one; a text follows the end of another."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for rows in batches:
+            for classes in rows["classes"]:
+                own = np.frombuffer(classes, np.uint8).astype(np.int64)
+                total += np.bincount(np.roll(own, 1) * CLASSES + own, minlength=len(total))
+        yield pd.DataFrame({"step": np.arange(len(total)), "n": total})
+
+    steps = np.zeros(CLASSES * CLASSES)
+    for r in classed.select("classes").mapInPandas(count, "step int, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
+        steps[r.step] = r.n
+    return steps.reshape(CLASSES, CLASSES)
 
 
 def log_likelihood(docs: DataFrame, trains: F.Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs`` with its ``key`` and log10 probabilities of its text.
 
     ``score`` is the class model's, ``base_score`` that of a smoothed unigram model; both learn from all rows
-    where ``trains`` holds. ``n_tokens`` counts the text's words and its end, ``n_known`` those that occur in
-    training, ``train_tokens`` all training tokens. Perplexity is 10 to the power of -score / n_tokens. Null
-    texts are empty: only their end is a token. Words beyond the commonest are joined to their counts.
+    where ``trains`` holds. In the class model P(word | word before) = P(class | class before) P(word | class), and
+    every training word has the class that suits its own neighbours. ``n_tokens`` counts the text's words and its
+    end, ``n_known`` those that occur in training, ``train_tokens`` all training tokens. Perplexity is 10 to the
+    power of -score / n_tokens. Null texts are empty: only their end is a token.
     """
     texts = docs.select(F.col(key).alias("key"), text_bytes(F.col(text)).alias("text"), trains.alias("trains"))
     training = texts.where("trains")
     counted = materialize(count_words(training))
-    size = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = fit_class_model(training, counted)
-    tables = docs.sparkSession.sparkContext.broadcast({n: getattr(model, n) for n in ClassModel.__dataclass_fields__})
+    first = first_classes(training, counted)
+    words = materialize(classify_words(counted, count_neighbours(training, first), first).where("n > 0"))
+    class_n, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        class_n[r["class"]], class_words[r["class"]] = r.n, r.words
+    classed = materialize(classed_texts(texts, words, first))
+    steps = count_steps(classed.where("trains"))
+    share = (class_n + SMOOTHING) / (class_n + SMOOTHING).sum()
+    log_step = np.log10((steps + CLASSES * share) / (steps.sum(axis=1, keepdims=True) + CLASSES)) - np.log10(class_n + SMOOTHING * (class_words + 1))
+    whole = float(np.log10(class_n.sum() + SMOOTHING * (class_words.sum() + 1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [score_text(t, tables.value) for t in rows["text"]]
-            yield pd.concat([rows[["key"]], pd.DataFrame(found, columns=["n_tokens", "n_known", "base", "score", "rare"])], axis=1)
-
-    kind = f"key {dict(docs.dtypes)[key]}, n_tokens long, n_known long, base double, score double, rare array<binary>"
-    scored = materialize(texts.select("key", "text").mapInPandas(score, kind).withColumn("row", F.monotonically_increasing_id()))
-    tail = scored.select("row", F.explode("rare").alias("word")).join(counted, "word", "left")
-    tail = tail.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("tail"), F.count("n").alias("tail_known"))
-    whole = float(np.log10(size[0] + SMOOTHING * (size[1] + 1)))
-    tail_sum = F.coalesce("tail", F.lit(0.0))
-    return scored.join(tail, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"), F.lit(size[0]).cast("long").alias("train_tokens"),
-        (F.col("base") + tail_sum - F.col("n_tokens") * whole).alias("base_score"), (F.col("score") + tail_sum).alias("score"),
-    )
+            each = [np.frombuffer(c, np.uint8) for c in rows["classes"]]
+            sums = np.array([log_step[np.roll(c, 1), c].sum() for c in each], float)
+            n_tokens = np.array([len(c) for c in each], np.int64)
+            yield pd.DataFrame({"key": rows["key"], "n_tokens": n_tokens, "n_known": rows["n_known"], "base": rows["own"] - n_tokens * whole, "score": rows["own"] + sums})
+
+    scored = classed.mapInPandas(score, f"key {dict(docs.dtypes)[key]}, n_tokens long, n_known long, base double, score double")
+    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(class_n.sum())).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,14 @@ def test_class_model_counts_and_base_score(docs):
         assert got.score < 0
 
 
+def test_rare_words_get_the_class_of_their_own_neighbours(spark):
+    rows = [(k, f"{('the', 'will')[k % 2]} w{k}ing {('is', 'them')[k % 2]}") for k in range(1000, 3000)]
+    asked = [(1, "the w2990ing is"), (2, "the w2991ing is"), (3, "will w2991ing them"), (4, "will w2990ing them")]
+    found = class_model.log_likelihood(spark.createDataFrame(rows + asked, "doc_id long, text string"), F.col("doc_id") >= 1000)
+    score = {r.doc_id: r.score for r in found.where("doc_id < 1000").collect()}
+    assert score[1] > score[2] + 0.5 and score[3] > score[4] + 0.5
+
+
 def test_packing_round_trip_and_conflicts(docs):
     kept = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     packed = packing.pack(kept.withColumn("source", F.when(F.col("doc_id") % 2 == 0, "even")), capacity=50).collect()
