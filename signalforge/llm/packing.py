@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from signalforge.llm.copies import copy_groups, text_code
 from signalforge.sources.tables import read_table
 
 CAPACITY = 2048
@@ -74,19 +75,22 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     (``shard``, ``bin``) names the sequence that the piece went into. A sequence holds at most ``capacity``
     tokens, never two pieces of one duplicate cluster and never two of one source. ``cluster`` tells which rows
-    are copies of each other; by default rows with the same text, but for case and outer white space. Null
+    are copies of each other; by default rows that share most of their wording. Null
     sources and clusters conflict with nothing; null, empty and blank texts give no piece. Rows are dealt to
     shards of bounded size by hash, so a source or cluster with a third of all rows spreads over all shards.
     """
     size = docs.agg(F.count("*").alias("rows"), F.sum(F.length(text)).alias("characters")).first()
     shards = 1 + max(size.rows // ROWS_PER_SHARD, (size.characters or 0) // CHARACTERS_PER_SHARD)
-    copies = F.xxhash64(F.lower(F.trim(text))) if cluster is None else cluster
+    copies = text_code(F.col(text)) if cluster is None else cluster
     parts = docs.select(
         F.col(key).alias("key"), F.col(source).alias("source"), copies.alias("cluster"), F.col(text).alias("whole"), F.posexplode(pieces(F.col(text), capacity)).alias("piece", "part")
     ).select(
         "key", "source", "cluster", "piece", "part.start", "part.tokens",
         F.expr("if(piece = 0 and part.end = length(whole), whole, substring(whole, cast(part.start + 1 as int), cast(part.end - part.start as int)))" if with_text else "cast(null as string)").alias("text"),
     ).where("tokens > 0")
+    if cluster is None:
+        groups = copy_groups(docs, text).withColumnRenamed("code", "cluster")
+        parts = parts.join(groups, "cluster", "left").withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
     dealt = parts.withColumn("shard", F.pmod(F.xxhash64("key", "piece", "cluster"), F.lit(shards)))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:

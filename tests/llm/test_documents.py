@@ -155,6 +155,16 @@ def test_packing_round_trip_and_conflicts(docs):
         assert sum(p.doc_id % 2 == 0 for p in own) <= 1 and len({p.doc_id for p in own} & {3, 4}) < 2
 
 
+def test_copies_with_changed_words_are_packed_apart(spark):
+    words = [f"word{k}" for k in range(200)]
+    rows = [(k, " ".join([*words[: 20 * k + 10], f"changed{k}", *words[20 * k + 11 :]]), f"site{k}") for k in range(8)]
+    others = [(k, " ".join(f"other{k}x{n}" for n in range(200)), f"site{k}") for k in range(8, 16)]
+    packed = packing.pack(spark.createDataFrame(rows + others, "doc_id long, text string, source string")).collect()
+    bins = Counter((p.shard, p.bin) for p in packed if p.doc_id < 8)
+    assert len(packed) == 16 and max(bins.values()) == 1
+    assert len({(p.shard, p.bin) for p in packed}) == 8
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([7, 6, 3, 3], [1, 2, 1, 0], [0, 0, 0, 0], 10) == [0, 1, 1, 0]
 
