@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ KINDS = list(PATTERNS)
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Other runs that may be identifiers: at least five characters, with a digit or an at sign early on.
 CANDIDATE = r"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z._%+-]{0,32}[0-9@])[A-Za-z0-9._%+@-]{4,}[A-Za-z0-9]"
+#: Groups of digits, at least seven in all, joined by spaces, brackets, dots or hyphens, such as a phone number without
+#: a plus sign. At most eight groups, so that matching stays linear on long tables of numbers.
+DIGIT_GROUPS = r"(?:(?=\()|(?<![A-Za-z0-9._%+@-]))(?=(?:[ ().-]{0,3}[0-9]){7})\(?[0-9]++(?:[ ().-]{1,3}[0-9]++){1,7}+(?![A-Za-z_%+@]|[.-][A-Za-z])"
 CONTEXT_CHARACTERS = 48
-ROUNDS = 3
 #: Different known values that a pattern needs, and how sure patterns and discoveries must be.
 SUPPORT, PATTERN_CONFIDENCE, VALUE_CONFIDENCE = 5, 0.8, 0.9
 SPAN = "struct<kind:int,start:int,end:int,value:string,before:string>"
@@ -72,24 +77,28 @@ def discover(places: DataFrame) -> DataFrame:
 
     ``places`` has ``value``, ``kind`` (null where unknown) and the text ``before``. Patterns and values form a
     graph. In each round a pattern's confidence is the share of its different values that are known to be of
-    one kind, and a value's confidence that not all of its patterns err. Sure values count as known in the
-    next round.
+    one kind, and a value's confidence that not all of its patterns err. Sure values count as known from then
+    on, and rounds go on until one finds no new value.
     """
     graph = materialize(places.select(F.explode(F.array_distinct(patterns_before(F.col("before")))).alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
-    found = None
-    for _ in range(ROUNDS):
+    found, before = None, 0
+    while True:
         known = graph if found is None else graph.join(found.withColumnRenamed("kind", "new"), "value", "left").select("pattern", "value", F.coalesce("kind", "new").alias("kind"))
         counts = [F.count(F.when(F.col("kind") == k, 1)) for k in range(len(KINDS))]
         best = known.groupBy("pattern").agg(F.array(*counts).alias("counts"), F.count("*").alias("all"))
         sure = best.select("pattern", (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("likely"), F.array_max("counts").alias("n"), "all")
         sure = sure.where((F.col("n") >= SUPPORT) & (F.col("n") >= PATTERN_CONFIDENCE * F.col("all")))
         doubt = F.exp(F.sum(F.log(1 - F.col("n") / (F.col("all") + 1))))
-        found = materialize(
+        new = (
             graph.where("kind is null").join(sure, "pattern").groupBy("value", "likely").agg((1 - doubt).alias("confidence"))
             .groupBy("value").agg(F.max_by("likely", "confidence").alias("kind"), F.max("confidence").alias("confidence"))
             .where(F.col("confidence") >= VALUE_CONFIDENCE).select("value", "kind")
         )
-    return found
+        found = materialize(new if found is None else found.unionByName(new.join(found, "value", "left_anti")))
+        count = found.count()
+        if count == before:
+            return found
+        before = count
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,9 +109,15 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     columns are ignored, and repeated rows stay.
     """
     content = F.coalesce(text, F.lit(""))
-    read = docs.select(F.col(key).alias("key"), content.alias("text")).select("key", F.array_sort(strict_spans(F.col("text"))).alias("strict"), spans(F.col("text"), CANDIDATE, -1).alias("other"))
-    apart = F.filter("other", lambda o: ~F.exists("strict", lambda s: (s.start < o.end) & (o.start < s.end)))
-    rows = materialize(read.select(F.monotonically_increasing_id().alias("row"), "key", "strict", apart.alias("other")))
+    read = docs.select(F.col(key).alias("key"), content.alias("text")).select(
+        "key", F.array_sort(strict_spans(F.col("text"))).alias("strict"), spans(F.col("text"), DIGIT_GROUPS, -1).alias("groups"), spans(F.col("text"), CANDIDATE, -1).alias("runs")
+    )
+
+    def apart(some: str, *others: str) -> Column:
+        return F.filter(some, lambda o: ~functools.reduce(operator.or_, [F.exists(t, lambda s: (s.start < o.end) & (o.start < s.end)) for t in others]))
+
+    read = read.withColumn("groups", apart("groups", "strict"))
+    rows = materialize(read.select(F.monotonically_increasing_id().alias("row"), "key", "strict", F.concat("groups", apart("runs", "strict", "groups")).alias("other")))
     other = rows.select("row", F.explode("other").alias("o"))
     known = rows.select(F.explode("strict").alias("s")).select("s.value", "s.kind", "s.before")
     values = discover(known.unionByName(other.select("o.value", F.lit(None).cast("int").alias("kind"), "o.before")))

@@ -55,6 +55,24 @@ def test_typical_places_reveal_unseen_identifiers(spark):
     assert found[9] == ["4111-XXXX-1112"] and found[10] == []
 
 
+def test_typical_places_reveal_numbers_written_in_groups(spark):
+    # Made up for the test: no real phones or cards. The last four have no plus sign or a wrong check digit.
+    phones = [f"please call +1 201 555 01{k}" for k in range(10, 40)]
+    cards = [f"charge card {n}" for n in ["4111 1111 1111 1111", "5500 0055 5555 5559", "3400 0000 0000 009", "3000 0000 0000 04", "6011 0000 0000 0004", "3530 1113 3330 0000"]]
+    asked = ["please call 201 555 0100 today", "please call (201) 555-0101.", "charge card 4111 1111 1111 1112", "please call 201.555.0102"]
+    docs = spark.createDataFrame(list(enumerate(asked + phones + cards)), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [texts[k] for k in range(4)] == ["please call <PHONE> today", "please call <PHONE>.", "charge card <CARD>", "please call <PHONE>"]
+
+
+def test_discovery_goes_on_until_nothing_new_is_found(spark):
+    # Made up for the test. Each place becomes typical only once the value of the place before it is known.
+    values = [(f"user{j}x{k}@site.org", j) for j in range(7) for k in range(6 + (j == 0))] + [(f"AB-{j}-77", j) for j in range(7)] + [(f"AB-{j}-77", j + 1) for j in range(6)]
+    docs = spark.createDataFrame([(k, f"note {'abcdefg'[j]}: {v}") for k, (v, j) in enumerate(values)], "doc_id long, text string")
+    found = {s.value for r in personal_data.personal_data(docs).collect() for s in r.found}
+    assert found == {f"AB-{j}-77" for j in range(7)}
+
+
 def test_masking_keeps_rows_and_other_columns(docs):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns and masked.count() == docs.count()
