@@ -10,13 +10,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.window import Window
 
-from signalforge.llm.common import bounded_sample, held_out
+from signalforge.llm.common import held_out
 from signalforge.sources.tables import read_table
 
 BUCKETS = 4096
 UNKNOWN = "und"
-TRAINING_ROWS = 4000
+#: Labelled rows of each language that the model learns from, so that a rare language counts like a common one.
+ROWS_PER_LANGUAGE = 1000
 LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 BYTES_AT_ONCE = 1 << 20
@@ -98,10 +100,24 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: in
     return LanguageModel(languages, weights / temperature, bias / temperature, limit)
 
 
-def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", most: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from at most ``most`` labelled rows, picked by the hash of their key; whole texts are read.
+def sample_of_each(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """Rows of at most ``most`` keys of each group, picked by the hash of the key, so every run picks the same ones.
 
-    Only fixed-size subword shares reach the driver, so its memory is bounded by ``most``. Rows without a
+    Keys of large groups are thinned out by their hash first, to about twice ``most``; only what is left is ranked.
+    """
+    keys = rows.where(F.col(key).isNotNull() & F.col(group).isNotNull()).select(key, group)
+    hashed = F.xxhash64(F.col(key))
+    sizes = keys.groupBy(group).agg(F.count_distinct(key).alias("size"))
+    few = keys.join(F.broadcast(sizes), group).where(F.pmod(hashed, F.lit(1 << 30)) * F.col("size") <= F.lit(float(1 << 30)) * (2 * most + 20)).select(key, group).distinct()
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(hashed, key))
+    picked = few.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return rows.join(F.broadcast(picked), [key, group], "left_semi")
+
+
+def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", most: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from at most ``most`` labelled rows of each language, picked by the hash of their key; whole texts are read.
+
+    Only fixed-size subword shares reach the driver, so its memory is bounded by ``most`` for each language. Rows without a
     label or a letter teach nothing; without any such row every text is rejected.
     """
 
@@ -110,7 +126,7 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pd.Series([None if (s := subword_shares(t)) is None else s.tobytes() for t in texts], dtype=object)
 
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
-    sample = bounded_sample(labelled.where("language is not null"), "key", most)
+    sample = sample_of_each(labelled, "key", "language", most)
     rows = sorted(sample.select("key", "language", shares_of("text").alias("shares")).where("shares is not null").collect())
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)

@@ -196,6 +196,15 @@ def test_language_and_rejection(spark, docs):
     assert not language.fit_language_model(train.where("false")).classify("the dog")[2]
 
 
+def test_a_rare_language_is_learned_from_its_own_rows(spark):
+    common = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the dog and the house "), F.col("id")).alias("text"), F.lit("en").alias("lang"))
+    rare = spark.range(30_000, 30_012).select(F.col("id").alias("doc_id"), F.concat(F.lit("der Hund und das Haus "), F.col("id")).alias("text"), F.lit("de").alias("lang"))
+    sample = language.sample_of_each(common.union(rare), "doc_id", "lang", 100)
+    assert {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()} == {"en": 100, "de": 12}
+    model = language.fit_language_model(common.union(rare), most=100)
+    assert model.classify("der Hund und das Haus")[0] == "de" and model.classify("the dog and the house")[0] == "en"
+
+
 def test_toxicity_finds_disguised_words_and_spares_exceptions(spark):
     toxic = [(k, f"you are such a clown and number {'abcdefgh'[k % 8] * (k // 8 + 2)}", 1) for k in range(80)]
     clean = [(k, f"you are such a friend and number {'abcdefgh'[k % 8] * (k // 8 + 2)}", 0) for k in range(80, 200)]
