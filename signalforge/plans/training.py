@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.merges import merge_tokenizer
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
-from signalforge.operators import distill, training
+from signalforge.operators import distill, packing, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
 from signalforge.sources.sinks import append_table, new_run, write_json_lines, write_table
 from signalforge.session import materialize, work_dir
@@ -55,6 +55,37 @@ def training_blocks_build(
     return table
 
 
+def whole_file_packing(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_tokens: int = training.MAX_BLOCK_TOKENS, tokenizer=None,
+) -> DataFrame:
+    """The training file packed in its own order, as one sequence, into blocks of at most ``max_tokens`` tokens.
+
+    Blocks are written as a table and, in order, as JSON Lines with a ``text`` field, with the number of examples and
+    blocks beside them. They replace those of the last run under ``output_dir`` (default: a new folder under the
+    checkpoint folder). Unlike :func:`training_blocks_build` no block ends early at a shard's end."""
+    with new_run(spark, output_dir or work_dir(spark, "whole_file_packing")) as run:
+        blocks = write_table(packing.pack_in_order(_train_examples(spark, tables_dir), max_tokens=max_tokens, tokenizer=tokenizer), f"{run}/blocks")
+        write_json_lines(blocks.orderBy("block_id").select("text"), f"{run}/blocks_jsonl")
+        write_table(blocks.agg(F.coalesce(F.sum("n_examples"), F.lit(0)).alias("n_examples"), F.count("*").alias("n_blocks")), f"{run}/report")
+    return blocks
+
+
+WHOLE_FILE_PACKING_SQL = """WITH RECURSIVE ex AS (
+  SELECT text, len(regexp_extract_all(text, '[^ \t\n\r]+')) AS n, row_number() OVER w AS i,
+         sum(len(regexp_extract_all(text, '[^ \t\n\r]+'))) OVER w AS upto
+  FROM chat_examples WHERE file = 'train.jsonl' WINDOW w AS (ORDER BY line_no, example_id ROWS UNBOUNDED PRECEDING)
+),
+starts AS (
+  SELECT 0::BIGINT AS block_id, min(i) AS i FROM ex HAVING count(*) > 0
+  UNION ALL
+  SELECT s.block_id + 1, min(e.i) FROM starts s JOIN ex b ON b.i = s.i JOIN ex e ON e.i > s.i AND e.upto - b.upto + b.n > 2048
+  GROUP BY s.block_id
+)
+SELECT s.block_id, count(*) AS n_examples, sum(e.n)::BIGINT AS n_tokens, sum(e.n) > 2048 AS oversized,
+       string_agg(e.text || chr(10), '' ORDER BY e.i) AS text
+FROM ex e ASOF JOIN starts s ON e.i >= s.i GROUP BY s.block_id"""
+
+
 def packing_with_tokenizer(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, tokenizer=None, max_tokens: int = training.MAX_BLOCK_TOKENS,
 ) -> DataFrame:
