@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalforge.functions.time import epoch_seconds_to_ts
+from signalforge.functions.time import epoch_seconds_to_ts, utc_date
 from signalforge.operators.completions import explode_signals, latest_reply, parse_completions
 from signalforge.operators.posts import MESSAGE_KEY, POST_FIELDS, cashtag_posts, decode_posts
 
@@ -119,7 +119,7 @@ def post_key() -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in POST_FIELDS]), {"ignoreNullFields": "false"}), 256)
 
 
-LOG_COLUMNS = ["post_key", "kafka_ts", "attempt", "reply_id"] + STORED_COLUMNS
+LOG_COLUMNS = ["post_key", "kafka_ts", "reply_attempt", "reply_id"] + STORED_COLUMNS
 
 
 def signal_log_rows(messages: DataFrame, replies: DataFrame) -> DataFrame:
@@ -127,24 +127,36 @@ def signal_log_rows(messages: DataFrame, replies: DataFrame) -> DataFrame:
     reply they come from (-1 where no reply is recorded yet)."""
     tagged = cashtag_posts(messages, keep=MESSAGE_KEY + ["kafka_ts"]).withColumn("post_key", post_key())
     scored = score_tagged_posts(tagged, replies, carry=["post_key", "kafka_ts", "attempt", "reply_id"])
-    return scored.fillna(-1, ["attempt", "reply_id"]).select(*LOG_COLUMNS)
+    return scored.withColumnRenamed("attempt", "reply_attempt").fillna(-1, ["reply_attempt", "reply_id"]).select(*LOG_COLUMNS)
 
 
-def upsert_view(log: DataFrame) -> DataFrame:
-    """The stored signals an upsert by post key leaves: per post, only the rows of the delivery with
-    the latest (kafka_ts, kafka_partition, kafka_offset), and of these the rows of its latest reply.
-    Appending the same deliveries again, or in other batches, does not change the view.
+def live_log_rows(log: DataFrame) -> DataFrame:
+    """The rows of the log that an upsert by post key leaves: per post, only those of the delivery with the latest
+    (kafka_ts, kafka_partition, kafka_offset), and of these the rows of its latest reply. Appending the same
+    deliveries again, or in other batches, does not change them.
 
     The winner per post is an aggregate (combined on the map side) joined back on the delivery key,
     which is unique per delivery, so replayed posts cannot skew the join.
     """
-    reply = ["kafka_partition", "kafka_offset", "attempt", "reply_id"]
+    reply = ["kafka_partition", "kafka_offset", "reply_attempt", "reply_id"]
     winners = log.groupBy("post_key").agg(F.max(F.struct("kafka_ts", *reply)).alias("_w")).select(
         "post_key", *[f"_w.{c}" for c in reply]
     )
     # The delivery key determines the post key, so deduplicating on all columns of the join is the same as
     # on the delivery and signal position, and reuses the join's partitioning instead of a new shuffle.
-    return log.join(winners, ["post_key", *reply]).dropDuplicates(["post_key", *reply, "signal_pos"]).select(*STORED_COLUMNS)
+    return log.join(winners, ["post_key", *reply]).dropDuplicates(["post_key", *reply, "signal_pos"])
+
+
+def upsert_view(log: DataFrame) -> DataFrame:
+    """The stored signals as a reader sees them: :func:`live_log_rows` without the columns of the log."""
+    return live_log_rows(log).select(*STORED_COLUMNS)
+
+
+def removed_per_day(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per UTC day on which signals were delivered: log rows before and after a compaction, and those removed."""
+    day = utc_date("kafka_ts").alias("day")
+    counts = before.groupBy(day).agg(F.count("*").alias("n_before")).join(after.groupBy(day).agg(F.count("*").alias("n_after")), "day", "left").fillna(0, ["n_after"])
+    return counts.withColumn("n_removed", F.col("n_before") - F.col("n_after"))
 
 
 FAILED = ["backend_error", "format_error"]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalforge.operators import analytics, completions, posts, prices, signals
 from signalforge.plans.sql_fragments import KEPT_BARS_CTE, parsed_replies_cte, stored_signals_cte
-from signalforge.sources.sinks import append_table, new_run, write_table
+from signalforge.sources.sinks import new_run, write_table
 from signalforge.session import materialize, work_dir
+from signalforge.sources.storage import existing, remove
 from signalforge.sources.tables import read_table
 from signalforge.sources.topics import publish_posts
+from signalforge.streaming.batch_sink import append_batch, compact, read_sink
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,18 +62,45 @@ SELECT * FROM stored"""
 def stored_signal_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every delivery's signals into the stored-signal table by post key and signal position, so
     replayed deliveries replace rather than duplicate rows. The table is an append-only log under
-    ``table_dir`` (default: a new folder under the checkpoint folder) read through its upsert view;
-    returns the view after the merge."""
-    table_dir = table_dir or work_dir(spark, "stored_signals")
-    path = os.path.join(table_dir, "signal_log")
-    append_table(signals.signal_log_rows(*_tables(spark, tables_dir)), path)
-    return signals.upsert_view(spark.read.parquet(path))
+    ``table_dir`` (default: a new folder under the checkpoint folder) read through its upsert view, and
+    :func:`signal_store_compaction` keeps it small. Returns the view after the merge."""
+    log = os.path.join(table_dir or work_dir(spark, "stored_signals"), "signal_log")
+    append_batch(signals.signal_log_rows(*_tables(spark, tables_dir)), log)
+    return signals.upsert_view(read_sink(spark, log))
 
 
 STORED_SIGNAL_UPSERT_SQL = f"""WITH {stored_signals_cte(True)}
 SELECT * FROM stored"""
 
 
+def signal_store_compaction(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Rewrite the table of :func:`stored_signal_upsert` so that only live signals remain, and report per delivery day
+    how many rows went.
+
+    An existing table under ``table_dir`` is compacted as it is. Without one, the deliveries of ``tables_dir`` are
+    appended to a new table first, and what they took is freed afterwards. Folders of earlier runs are listed in the
+    table ``replaced`` instead, for their owner to remove once no older reader needs them. Readers see the same live
+    signals all the time, also if the run is cut short, and signals that arrive meanwhile are kept."""
+    folder = table_dir or work_dir(spark, "stored_signals")
+    log = os.path.join(folder, "signal_log")
+    own = [] if existing(spark, log) else [append_batch(signals.signal_log_rows(*_tables(spark, tables_dir)), log)]
+    done = compact(spark, log, signals.live_log_rows, ["post_key", "signal_pos"])
+    with new_run(spark, os.path.join(folder, "compactions")) as run:
+        report = write_table(signals.removed_per_day(done.before, done.after), f"{run}/report")
+        others = [(f,) for f in done.replaced if not f.endswith(tuple(own))]
+        write_table(spark.createDataFrame(others, "folder string"), f"{run}/replaced")
+    remove(spark, own)
+    return report
+
+
+SIGNAL_STORE_COMPACTION_SQL = f"""WITH {stored_signals_cte(False)},
+live AS ({STORED_SIGNAL_UPSERT_SQL})
+SELECT CAST(m.kafka_ts AS DATE) AS day, count(*) AS n_before, count(l.kafka_offset) AS n_after, count(*) - count(l.kafka_offset) AS n_removed
+FROM stored s JOIN (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts FROM post_messages) m USING (kafka_partition, kafka_offset)
+LEFT JOIN live l USING (kafka_partition, kafka_offset, signal_pos)
+GROUP BY ALL"""
+
+
 def signal_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the signal job read, dropped and stored, by outcome."""
     return signals.signal_status_report(*_tables(spark, tables_dir))

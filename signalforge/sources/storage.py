@@ -21,3 +21,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, as a mark that something is done; nothing happens if it exists."""
     file = spark._jvm.org.apache.hadoop.fs.Path(path)
     file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)
+
+
+def remove(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders with all they hold. Callers pass only folders that they wrote themselves in this run."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

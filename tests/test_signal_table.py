@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalforge.operators import signals
-from signalforge.sources.sinks import append_table
+from signalforge.plans import signals as plans
+from signalforge.sources import storage
+from signalforge.sources.sinks import append_table, current_run
 from signalforge.sources.tables import SCHEMAS
+from signalforge.streaming import batch_sink
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -51,3 +55,34 @@ def test_a_newer_reply_replaces_the_signals_of_the_older_one(spark, scratch):
     assert [(r.signal_pos, r.llm_ticker) for r in current] == [(0, "NEW")]
     failed = signals.failed_posts(messages, spark.createDataFrame([(3, 0, 1, 1, None, 500, 5, None)], SCHEMAS["model_replies"]))
     assert [(r.reason, r.text, r.author) for r in failed.collect()] == [("backend_error", "$AB up", "w")]
+
+
+def test_compaction_keeps_live_signals_whatever_happens_meanwhile(spark, scratch):
+    folder, log = data_dir("sf0.001"), f"{scratch}/signal_log"
+    expected = _rows(plans.stored_signal_upsert(spark, folder, scratch))
+    plans.stored_signal_upsert(spark, folder, scratch)  # every delivery a second time
+    total = batch_sink.read_sink(spark, log).count()
+
+    def cut_short(rows):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        batch_sink.compact(spark, log, cut_short, ["post_key"])
+    assert batch_sink.read_sink(spark, log).count() == total
+
+    late = batch_sink.read_sink(spark, log).limit(1).withColumn("post_key", F.lit("late")).drop("batch_id").collect()
+
+    def meanwhile(rows):
+        batch_sink.append_batch(spark.createDataFrame(late, rows.drop("batch_id").schema), log)
+        return signals.live_log_rows(rows)
+
+    done = batch_sink.compact(spark, log, meanwhile, ["post_key", "signal_pos"])
+    assert done.after.count() == len(expected) < done.before.count() == total
+    assert batch_sink.read_sink(spark, log).count() == len(expected) + 1
+    storage.remove(spark, done.replaced)  # written by this test
+    assert _rows(signals.upsert_view(batch_sink.read_sink(spark, log).where("post_key != 'late'"))) == expected
+
+    again = plans.signal_store_compaction(spark, folder, scratch).agg(F.sum("n_removed"), F.sum("n_after")).first()
+    assert tuple(again) == (0, len(expected) + 1)
+    replaced = spark.read.parquet(f"{current_run(spark, f'{scratch}/compactions')}/replaced")
+    assert replaced.count() == 2 and all(storage.existing(spark, r.folder) for r in replaced.collect())
