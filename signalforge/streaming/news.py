@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalforge.operators import news
 from signalforge.sources.topics import publish_posts
-from signalforge.streaming.batch_sink import batch_ids_before, forward_batch, read_sink, write_batch
+from signalforge.streaming.batch_sink import forward_batch, read_sink, write_batch
+from signalforge.streaming.ledger import published, refresh_index
 
 POST_COLUMNS = ["uuid", "ticker", "post_id", "timestamp", "source", "text", "author"]
 
@@ -34,8 +35,8 @@ def start_feed_to_posts(
     The post folder doubles as the ledger of published ids: batch N publishes only ids absent from
     batches before N, and writes its own ``batch_id=N`` folder, so a batch replayed after a failure
     rewrites the same messages and a restart from the checkpoint never publishes an id twice. The
-    ledger is read by id only (a column scan), not held in streaming state, so it can grow without
-    bounding the query's memory.
+    ledger is not held in streaming state, so it can grow without bounding the query's memory, and an
+    index beside it (:mod:`signalforge.streaming.ledger`) leads each batch to the few ids that it must compare.
 
     With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`) each batch's
     messages also go to the topic once they are in the ledger.
@@ -43,8 +44,10 @@ def start_feed_to_posts(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = batch_ids_before(spark, sink_dir, batch_id)
+        listed = news.filter_identified(news.filter_watchlist(batch, watchlist)).select("uuid").distinct()
+        seen = published(spark, sink_dir, batch_id, listed)
         write_batch(feed_batch_to_posts(batch, watchlist, bars, seen, source), batch_id, sink_dir)
+        refresh_index(spark, sink_dir, batch_id)
         if publish:
             forward_batch(spark, batch_id, sink_dir, lambda posts: publish_posts(posts, **publish))
 
