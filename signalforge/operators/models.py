@@ -137,33 +137,46 @@ def generate_completions(df: DataFrame, factory, prompt: str = "prompt", timeout
 REPLY_SCHEMA = "reply string, error string, requested_ts timestamp"
 
 
-def teacher_udf(factory: Callable[[], Callable[[list, float], str]], temperature: float, min_interval: float = 0.1) -> Callable[[Column], Column]:
+def teacher_udf(factory: Callable[[], Callable[[list, float], str]], temperature: float, min_interval: float = 0.1,
+                timeout: float | None = 600.0, concurrency: int = 1) -> Callable[[Column], Column]:
     """A column function messages -> struct(reply, error, requested_ts), calling ``factory()`` as
     ``fn(messages, temperature)`` with calls from one worker at least ``min_interval`` seconds apart.
-    The reply is stripped of outer white space; a failure gives a null reply and the error."""
+    The reply is stripped of outer white space; a failure or a timeout gives a null reply and the error. A task
+    has up to ``concurrency`` calls open at once, which needs a teacher that may be called from several threads."""
 
     key = _factory_key(factory)
 
     @pandas_udf(REPLY_SCHEMA)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        teacher = _load(key, factory)
-        for messages in batches:
-            rows = []
-            for msgs in messages:
+        teacher, turn = _load(key, factory), threading.Lock()
+
+        def ask(messages) -> tuple:
+            with turn:
                 time.sleep(max(0.0, _LAST_CALL.get(key, -min_interval) + min_interval - time.monotonic()))
                 _LAST_CALL[key] = time.monotonic()
-                sent = pd.Timestamp.now(tz="UTC")
-                plain = [{"role": m["role"], "content": m["content"]} for m in msgs]
-                try:
-                    out = teacher(plain, temperature)
-                    rows.append((out.strip() if isinstance(out, str) else None, None if isinstance(out, str) else "non-text reply", sent))
-                except Exception as exc:  # a failed call is recorded, the job continues
-                    rows.append((None, f"{type(exc).__name__}: {exc}", sent))
-            yield pd.DataFrame(rows, columns=["reply", "error", "requested_ts"])
+            sent = pd.Timestamp.now(tz="UTC")
+            plain = [{"role": m["role"], "content": m["content"]} for m in messages]
+            out, error, _ = _call(lambda p: teacher(p, temperature), plain, timeout)
+            good = error is None and isinstance(out, str)
+            return out.strip() if good else None, None if good else error or "non-text reply", sent
+
+        with cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for messages in batches:
+                yield pd.DataFrame(list(pool.map(ask, messages)), columns=["reply", "error", "requested_ts"])
 
     return run.asNondeterministic()
 
 
+def ask_teacher(requests: DataFrame, factory, temperature: float, calls_per_second: float, tasks: int, timeout: float | None, concurrency: int = 1) -> DataFrame:
+    """``requests`` (``text_id``, ``messages``) with ``_r``, the teacher's answer (:func:`teacher_udf`).
+
+    The whole job's ``calls_per_second`` are dealt out evenly to its ``tasks``. At most so many run at once, so
+    together they stay under the limit, whichever worker has which task.
+    """
+    call = teacher_udf(factory, temperature, tasks / calls_per_second, timeout, concurrency)
+    return requests.repartition(tasks, "text_id").withColumn("_r", call(F.col("messages")))
+
+
 def token_count_udf(factory: Callable[[], Callable[[str], int]]) -> Callable[[Column], Column]:
     """A column function text -> token count with the tokenizer ``factory()`` (loaded once per worker)."""
 

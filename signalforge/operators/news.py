@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalforge.functions.time import epoch_seconds
-from signalforge.operators.prices import attach_trend_as_of
+from signalforge.operators.prices import attach_trend_as_of, look_up_trend
 
 NEWS_COLUMNS = ["ticker", "poll_ts", "item_pos", "uuid", "title", "providerPublishTime", "publisher"]
 DEDUP_COLUMNS = ["uuid", "ticker", "pos", "poll_ts", "item_pos", "title", "providerPublishTime", "publisher"]
@@ -69,8 +69,11 @@ def cross_listed(items: DataFrame) -> DataFrame:
     )
 
 
-def market_context(stories: DataFrame, bars: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Each story with its ticker's trend as known at poll time (never a later close)."""
+def market_context(stories: DataFrame, bars: DataFrame, bucket_seconds: int = 3600, history: DataFrame | None = None) -> DataFrame:
+    """Each story with its ticker's trend as known at poll time (never a later close). With ``history``, a stored
+    :func:`signalforge.operators.prices.trend_history`, trends are looked up and ``bars`` are not read."""
+    if history is not None:
+        return look_up_trend(stories, history, "poll_ts", bucket_seconds)
     return attach_trend_as_of(stories, bars, "poll_ts", bucket_seconds)
 
 

@@ -97,24 +97,49 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * MICROS_PER_SECOND)).cast("bigint")
 
 
+def trend_history(bars: DataFrame) -> DataFrame:
+    """From when to when each trend of a ticker was the known one: ``ticker``, ``valid_from``, ``valid_to``,
+    ``current_bar_date`` and ``trend``.
+
+    A period begins when an arriving bar changes the date or the trend, and ends when the next one begins; the last has
+    no end. A revision that leaves both as they were begins none. Rows of a ticker are bounded by the calendar.
+    """
+    change = change_pct(F.col("cur_close"), F.col("prev_close"))
+    known = trend_states(bars).select(
+        "ticker", F.col("state_ts").alias("valid_from"), F.col("cur_date").alias("current_bar_date"),
+        trend_phrase(F.when(F.col("prev_date").isNotNull(), change)).alias("trend"),
+    )
+    in_time = Window.partitionBy("ticker").orderBy("valid_from")
+    now, before = F.struct("current_bar_date", "trend"), F.lag(F.struct("current_bar_date", "trend")).over(in_time)
+    periods = known.withColumn("_new", before.isNull() | (before != now)).where("_new")
+    return periods.select("ticker", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "current_bar_date", "trend")
+
+
 def attach_trend_as_of(
     rows: DataFrame, bars: DataFrame, time_col: str = "poll_ts", bucket_seconds: int = 3600
 ) -> DataFrame:
     """Add ``current_bar_date`` and ``trend`` as known at ``time_col`` (bars with ``bar_ts <= time``
-    count, so a bar at exactly that time is used). Rows of tickers without bars are kept.
+    count, so a bar at exactly that time is used). Rows of tickers without bars are kept."""
+    return look_up_trend(rows, trend_history(bars), time_col, bucket_seconds)
+
 
-    An as-of join without pairs: the trend states are bucketed by (ticker, hour). A row's state is the
-    last state of its own bucket at or before its time, else the state carried in from the ticker's
-    last earlier bucket. The carried-in state is found on small tables (distinct row buckets and
-    one end-of-bucket state per bucket), and the in-bucket lookup is a window over one (ticker, hour),
+def look_up_trend(rows: DataFrame, history: DataFrame, time_col: str = "poll_ts", bucket_seconds: int = 3600) -> DataFrame:
+    """:func:`attach_trend_as_of` from a :func:`trend_history`, which may be a stored table.
+
+    An as-of join without pairs: the periods are bucketed by (ticker, hour) of their start. A row's period is the
+    last that began in its own bucket at or before its time, else the one carried in from the ticker's
+    last earlier bucket. The carried-in period is found on small tables (distinct row buckets and
+    one last period per bucket), and the in-bucket lookup is a window over one (ticker, hour),
     so a busy ticker is spread over its hours.
     """
-    states = trend_states(bars).withColumn("_bk", _bucket(F.col("state_ts"), bucket_seconds))
-    state_struct = F.struct("state_ts", "cur_date", "cur_close", "prev_date", "prev_close")
+    states = history.select(
+        "ticker", F.col("valid_from").alias("_t"), _bucket(F.col("valid_from"), bucket_seconds).alias("_bk"),
+        F.struct("valid_from", "current_bar_date", "trend").alias("_st"),
+    )
     staged = rows.withColumn("_bk", _bucket(F.col(time_col), bucket_seconds))
 
     # State carried into each (ticker, bucket) that holds rows: the last state of an earlier bucket.
-    end_states = states.groupBy("ticker", "_bk").agg(F.max_by(state_struct, F.col("state_ts")).alias("_st"))
+    end_states = states.groupBy("ticker", "_bk").agg(F.max("_st").alias("_st"))
     keys = staged.select("ticker", "_bk").distinct().withColumn("_kind", F.lit(0))
     ordered = keys.unionByName(end_states.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
     carried = (
@@ -129,7 +154,7 @@ def attach_trend_as_of(
     )
 
     # Latest in-bucket state at or before each row's time (states sort before rows on a tie).
-    in_bucket = states.select("ticker", "_bk", F.col("state_ts").alias("_t"), state_struct.alias("_st"), F.lit(0).alias("_kind"))
+    in_bucket = states.withColumn("_kind", F.lit(0))
     mixed = staged.withColumn("_t", F.col(time_col)).withColumn("_kind", F.lit(1)).unionByName(
         in_bucket, allowMissingColumns=True
     )
@@ -137,11 +162,10 @@ def attach_trend_as_of(
     located = mixed.withColumn("_here", F.last("_st", ignorenulls=True).over(wb)).where(F.col("_kind") == 1)
 
     st = F.coalesce(F.col("_here"), F.col("_carry"))
-    change = change_pct(st["cur_close"], st["prev_close"])
     return (
         located.join(carried, ["ticker", "_bk"], "left")
-        .withColumn("current_bar_date", st["cur_date"])
-        .withColumn("trend", trend_phrase(F.when(st["prev_date"].isNotNull(), change)))
+        .withColumn("current_bar_date", st["current_bar_date"])
+        .withColumn("trend", F.coalesce(st["trend"], F.lit(TREND_UNAVAILABLE)))
         .drop("_bk", "_t", "_kind", "_st", "_here", "_carry")
     )
 

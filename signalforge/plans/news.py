@@ -173,6 +173,35 @@ NEWS_MARKET_CONTEXT_SQL = f"""WITH {_CONTEXT_SQL}
 SELECT uuid, ticker, poll_ts, current_bar_date, {_TREND_SQL.format(c='chg')} AS trend FROM ctx"""
 
 
+def trend_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From when to when each price trend of a ticker was the known one, for live jobs to look trends up. The table
+    replaces that of the last run under ``output_dir`` (default: a new folder under the checkpoint folder)."""
+    with new_run(spark, output_dir or work_dir(spark, "trend_history")) as run:
+        return write_table(prices.trend_history(read_table(spark, tables_dir, "price_bars")), f"{run}/trend_history")
+
+
+TREND_HISTORY_SQL = f"""WITH moment AS (SELECT DISTINCT ticker, bar_ts AS t FROM price_bars),
+version AS (
+  SELECT m.ticker, t, b.bar_date, b.close FROM moment m JOIN price_bars b ON b.ticker = m.ticker AND b.bar_ts <= t
+  QUALIFY row_number() OVER (PARTITION BY m.ticker, t, b.bar_date
+                             ORDER BY b.bar_ts DESC, b.close IS NOT NULL DESC, isnan(b.close) DESC, b.close DESC) = 1
+),
+two AS (
+  SELECT *, lead(close) OVER w AS prev, lead(bar_date) OVER w AS prev_date FROM version
+  WINDOW w AS (PARTITION BY ticker, t ORDER BY bar_date DESC) QUALIFY row_number() OVER w = 1
+),
+changed AS (
+  SELECT ticker, t, bar_date, CASE WHEN close IS NULL OR prev IS NULL OR isnan(close) OR isnan(prev) OR prev = 0 THEN NULL
+                                   ELSE (close - prev) / prev * 100 END AS chg FROM two
+),
+named AS (SELECT ticker, t, bar_date, {_TREND_SQL.format(c='chg')} AS trend FROM changed),
+begun AS (
+  SELECT * FROM named WINDOW w AS (PARTITION BY ticker ORDER BY t)
+  QUALIFY lag(bar_date) OVER w IS DISTINCT FROM bar_date OR lag(trend) OVER w IS DISTINCT FROM trend
+)
+SELECT ticker, t AS valid_from, lead(t) OVER (PARTITION BY ticker ORDER BY t) AS valid_to, bar_date AS current_bar_date, trend FROM begun"""
+
+
 def news_feed_to_posts(
     spark: SparkSession, tables_dir: str, source: str = news.DEFAULT_POST_SOURCE, publish: dict | None = None,
     output_dir: str | None = None,

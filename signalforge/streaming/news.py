@@ -15,13 +15,13 @@ POST_COLUMNS = ["uuid", "ticker", "post_id", "timestamp", "source", "text", "aut
 
 
 def feed_batch_to_posts(batch: DataFrame, watchlist: DataFrame, bars: DataFrame, seen: DataFrame | None,
-                        source: str = news.DEFAULT_POST_SOURCE) -> DataFrame:
+                        source: str = news.DEFAULT_POST_SOURCE, history: DataFrame | None = None) -> DataFrame:
     """Posts for the stories of one batch of feed rows that no earlier batch published, with the trend
     at poll time and the JSON message ``value`` to publish."""
     first = news.first_listings(news.filter_identified(news.filter_watchlist(batch, watchlist)))
     if seen is not None:
         first = first.join(seen.select("uuid"), "uuid", "left_anti")
-    posts = news.compose_post(news.market_context(first, bars), source)
+    posts = news.compose_post(news.market_context(first, bars, history=history), source)
     value = F.to_json(F.struct("post_id", "timestamp", "source", "text", "author"), {"ignoreNullFields": "false"})
     return posts.withColumn("value", value)
 
@@ -29,6 +29,7 @@ def feed_batch_to_posts(batch: DataFrame, watchlist: DataFrame, bars: DataFrame,
 def start_feed_to_posts(
     items: DataFrame, watchlist: DataFrame, bars: DataFrame, sink_dir: str, checkpoint_dir: str,
     source: str = news.DEFAULT_POST_SOURCE, trigger: dict | None = None, publish: dict | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Stream arriving feed snapshots to post messages, one per story id for ever.
 
@@ -39,14 +40,15 @@ def start_feed_to_posts(
     index beside it (:mod:`signalforge.streaming.ledger`) leads each batch to the few ids that it must compare.
 
     With ``publish`` (keyword arguments of :func:`signalforge.sources.topics.publish_posts`) each batch's
-    messages also go to the topic once they are in the ledger.
+    messages also go to the topic once they are in the ledger. With ``history``, a stored trend history, no batch
+    works out trends from all ``bars`` again.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         listed = news.filter_identified(news.filter_watchlist(batch, watchlist)).select("uuid").distinct()
         seen = published(spark, sink_dir, batch_id, listed)
-        write_batch(feed_batch_to_posts(batch, watchlist, bars, seen, source), batch_id, sink_dir)
+        write_batch(feed_batch_to_posts(batch, watchlist, bars, seen, source, history), batch_id, sink_dir)
         refresh_index(spark, sink_dir, batch_id)
         if publish:
             forward_batch(spark, batch_id, sink_dir, lambda posts: publish_posts(posts, **publish))

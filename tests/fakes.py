@@ -7,6 +7,7 @@ import json
 import os
 import re
 import sys
+import threading
 import time
 import uuid
 
@@ -91,6 +92,25 @@ def spaced_teacher(folder: str):
     return factory
 
 
+def hanging_teacher(folder: str):
+    """A factory of a teacher that logs when it is asked which text, and never answers texts with "hang" in them."""
+
+    def factory():
+        log = os.path.join(folder, f"{os.getpid()}-{uuid.uuid4().hex}")
+
+        def teacher(messages, temperature):
+            text = messages[-1]["content"]
+            with open(log, "a") as fh:
+                fh.write(f"{time.monotonic()} {text}\n")
+            if "hang" in text:
+                threading.Event().wait()
+            return f"[Augmented Text]\n{text}\n<think>t</think>[]"
+
+        return teacher
+
+    return factory
+
+
 def endpoint():
     """A factory of a made-up scoring endpoint returning the analysis JSON."""
 

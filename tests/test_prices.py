@@ -82,3 +82,16 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, "ticker string, bar_date date, bar_ts timestamp, close double")
     got = sorted((r.ticker, r.reason) for r in prices.quarantine_bars(df).collect())
     assert got == [("A", "superseded")] * 3 + [("B", "null_close")] * 2 + [("C", "nan_close"), ("D", "zero_close"), ("E", "copy")]
+
+
+def test_a_revision_begins_a_period_only_if_it_changes_the_trend(spark):
+    # (day, hour known, close); the third row revises day 1 without effect, the fifth revises day 2
+    rows = [("AB", 1, 21, 100.0), ("AB", 2, 45, 110.0), ("AB", 1, 46, 100.0), ("AB", 1, 46, 100.0), ("AB", 2, 50, 90.0), ("CD", 1, 21, None)]
+    bars = spark.createDataFrame(
+        [(t, dt.date(2025, 1, d), dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), c) for t, d, h, c in rows], "ticker string, bar_date date, bar_ts timestamp, close double"
+    )
+    history = prices.trend_history(bars).orderBy("ticker", "valid_from").collect()
+    hours = [(r.ticker, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.current_bar_date.day, r.trend) for r in history]
+    assert hours == [
+        ("AB", 21, 21, 1, "Trend unavailable"), ("AB", 21, 2, 2, "Up 10.00% today"), ("AB", 2, None, 2, "Down 10.00% today"), ("CD", 21, None, 1, "Trend unavailable"),
+    ]
