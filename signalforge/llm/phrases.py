@@ -21,7 +21,7 @@ from signalforge.session import materialize
 from signalforge.sources.tables import read_table
 
 MOST_WORDS = 4
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 23
 WORDS_PER_BUCKET = 2_000_000
 #: Size of a filter of codes. With more frequent codes than bits it lets more rows through, and results stay the same.
 FILTER_BITS = 1 << 27
@@ -39,11 +39,13 @@ class Words:
     """
 
     def __init__(self, lang: str, texts: list[bytes]):
-        places = {b"": 0, b"\n": _BREAK}
-        parts = b"\n".join(texts).translate(_READ).replace(b"\n", b" \n ").split(b" ")
-        found = np.fromiter((places.setdefault(w, len(places)) for w in parts), np.int64, len(parts))
-        self.lang, self.names = lang, list(places)
-        self.places = np.append(found[found > 0], [_BREAK] * MOST_WORDS)
+        known, found = {b"": 0, b"\n": _BREAK}, []
+        place = known.setdefault
+        for text in texts:  # one at a time: only distinct words of a block are held
+            parts = text.translate(_READ).replace(b"\n", b" \n ").split(b" ")
+            found += [np.array([place(w, len(known)) for w in parts], np.int32), [_BREAK]]
+        places = np.concatenate([*found, [_BREAK] * MOST_WORDS]).astype(np.int64)
+        self.lang, self.names, self.places = lang, list(known), places[places > 0]
 
     def codes(self) -> np.ndarray:
         """A 64-bit code of each distinct word, other ones in other languages."""
