@@ -25,10 +25,10 @@ from signalforge.llm.common import unused_name
 from signalforge.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Encodings of so many short runs of text are kept by a task, and then forgotten all at once.
-KNOWN_RUNS, KNOWN_LENGTH = 400_000, 40
+#: A worker keeps the tokens of so many short runs of text, and then forgets all at once.
+KNOWN_RUNS, KNOWN_LENGTH = 600_000, 40
 TOKENS_AT_ONCE = 1 << 16
-RUNS_AT_ONCE = 4096
+RUNS_AT_ONCE, TEXTS_AT_ONCE = 4096, 500
 _RUN = re.compile(r"\S+", re.ASCII)
 
 
@@ -94,28 +94,45 @@ class MergeList:
         yield from self.merge(waiting)
 
 
-class Encoder:
-    """Turns texts into token numbers as a vocabulary file (the JSON format of the tokenizers library) says.
+class Vocabulary:
+    """What a tokenizer file (the JSON format of the tokenizers library) says, made ready once for all tasks.
 
-    The file's own rules for normal forms and for cutting texts into words are applied by that library. White
-    space ends a word in all of them, so a text is read run by run.
+    ``sent`` holds plain values only. A Python worker reads a broadcast value once, so the tokens it has found for
+    short runs of text, kept in ``known``, also serve its later tasks.
     """
 
     def __init__(self, description: str):
         from tokenizers import Tokenizer
 
-        rules = json.loads(description)
-        model = rules["model"]
-        self.ids = model["vocab"]
-        self.end = model.get("end_of_word_suffix") or ""
-        self.merges = MergeList([tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]], self.ids)
-        self.added = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        if any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"]):
+        rules, library = json.loads(description), Tokenizer.from_str(description)
+        model, added = rules["model"], rules["added_tokens"]
+        if any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("only added tokens that stand for themselves are supported")
+        merges = MergeList([tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]], model["vocab"])
+        self.sent = {
+            "merges": vars(merges),
+            "ids": model["vocab"],
+            "end": model.get("end_of_word_suffix") or "",
+            "added": {t["content"]: t["id"] for t in added},
+            "normalizer": library.normalizer,
+            "splitter": library.pre_tokenizer,
+            "known": {},
+        }
+
+
+class Encoder:
+    """Turns texts into the token numbers of a :class:`Vocabulary`, of which it gets ``sent``.
+
+    The file's own rules for normal forms and for cutting texts into words are applied by the tokenizers
+    library. White space ends a word in all of them, so a text is read run by run.
+    """
+
+    def __init__(self, sent: dict):
+        self.merges = MergeList.__new__(MergeList)
+        vars(self.merges).update(sent["merges"])
+        self.ids, self.end, self.added, self.known = sent["ids"], sent["end"], sent["added"], sent["known"]
+        self.normalizer, self.splitter = sent["normalizer"], sent["splitter"]
         self.cut = re.compile("|".join(map(re.escape, self.added)) or "(?!)")
-        library = Tokenizer.from_str(description)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.known: dict[str, array] = {}
 
     def _word(self, word: str) -> Iterable[int]:
         symbols = [self.ids[c] for c in word]
@@ -123,47 +140,46 @@ class Encoder:
         return self.merges.stream(symbols) if len(symbols) > self.merges.window else self.merges.merge(symbols)
 
     def _encode_runs(self, runs: list[str]) -> None:
-        """Put the tokens of ``runs``, which hold no special token, into ``known``."""
+        """Put the tokens of ``runs``, which hold no special token, into ``known``, as 32-bit numbers in bytes."""
         normal = self.normalizer.normalize_str(" ".join(runs))
         ends = [*accumulate(len(part) + 1 for part in normal.split(" "))]
         if len(ends) > len(runs) > 1:  # some run holds a rarer kind of white space
             for run in runs:
                 self._encode_runs([run])
             return
-        found, k = [array("i") for _ in runs], 0
+        found, k = [[] for _ in runs], 0
         for word, (start, _) in self.splitter.pre_tokenize_str(normal):
             while len(runs) > 1 and start >= ends[k]:
                 k += 1
-            found[k].extend(self._word(word))
-        self.known.update(zip(runs, found))
+            found[k] += self._word(word)
+        self.known.update((run, array("i", tokens).tobytes()) for run, tokens in zip(runs, found))
 
-    def _encode_special(self, run: str) -> array:
-        found, start = array("i"), 0
+    def _encode_special(self, run: str) -> bytes:
+        found, start = b"", 0
         for special in [*self.cut.finditer(run), None]:
             if part := run[start : special and special.start()]:
                 self._encode_runs([part])
-                found.extend(self.known[part])
+                found += self.known[part]
             if special:
-                found.append(self.added[special[0]])
+                found += array("i", [self.added[special[0]]]).tobytes()
                 start = special.end()
         return found
 
-    def encode(self, text: str) -> array:
-        found, known, runs = array("i"), self.known, map(itemgetter(0), _RUN.finditer(text))
+    def encode(self, text: str) -> np.ndarray:
+        found, known, runs = [], self.known, map(itemgetter(0), _RUN.finditer(text))
         while block := list(islice(runs, RUNS_AT_ONCE)):
             if len(known) > KNOWN_RUNS:
                 known.clear()
             new = [run for run in dict.fromkeys(block) if run not in known]
             special = [run for run in new if self.cut.search(run)] if self.cut.search(text) else []
-            known.update((run, self._encode_special(run)) for run in special)
+            known.update([(run, self._encode_special(run)) for run in special])
             if plain := [run for run in new if run not in known] if special else new:
                 self._encode_runs(plain)
-            for run in block:
-                found.extend(known[run])
+            found += [known[run] for run in block]
             for run in new:
                 if len(run) > KNOWN_LENGTH:
                     del known[run]
-        return found
+        return np.frombuffer(b"".join(found), np.int32)
 
 
 class Decoder:
@@ -173,9 +189,8 @@ class Decoder:
     gives for a file that names no decoder. Otherwise the bytes that the tokens stand for, a space at word ends.
     """
 
-    def __init__(self, description: str, written: bool = True):
-        rules = json.loads(description)
-        end = rules["model"].get("end_of_word_suffix") or ""
+    def __init__(self, sent: dict, written: bool = True):
+        end = sent["end"]
         # Visible characters of Latin-1 stand for their own byte; the other bytes are written from U+0100 on.
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in own)}
@@ -184,8 +199,8 @@ class Decoder:
             word = token.removesuffix(end) if end else token
             return bytes(byte[c] for c in word) + b" " * (word != token)
 
-        texts = {i: t.encode() if written else plain(t) for t, i in rules["model"]["vocab"].items()}
-        self.pieces = texts | {t["id"]: t["content"].encode() for t in rules["added_tokens"]}
+        texts = {i: t.encode() if written else plain(t) for t, i in sent["ids"].items()}
+        self.pieces = texts | {i: t.encode() for t, i in sent["added"].items()}
         self.between = b" " if written else b""
 
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
@@ -204,26 +219,30 @@ class Decoder:
         return "".join(found) + state.decode(b"", True)
 
 
-def with_tokens(texts: DataFrame, vocabulary: str, text: str = "text", into: str = "ids") -> DataFrame:
+def with_tokens(texts: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids", back: str | None = None) -> DataFrame:
     """``texts`` with the token numbers of column ``text`` as ``into``, an array of int; a null text has none.
 
-    ``vocabulary`` is the content of a tokenizer file. Texts are encoded whole, strings of special tokens
-    included, and nothing is added around them. Other columns and repeated rows stay as they are.
+    Texts are encoded whole, strings of special tokens included, and nothing is added around them. ``back`` names
+    a column for the text decoded from the tokens, as the vocabulary writes it. Other columns and repeated rows stay.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = texts.sparkSession.sparkContext.broadcast(vocabulary.sent)
 
-    @pandas_udf("array<int>")
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(sent.value)
+    @pandas_udf("ids array<int>, back string")
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = Encoder(sent.value), Decoder(sent.value) if back else None
         for column in columns:
-            yield pd.Series([np.frombuffer(encoder.encode(t), np.int32) if t else np.empty(0, np.int32) for t in column], dtype=object)
+            for k in range(0, len(column), TEXTS_AT_ONCE):
+                ids = [encoder.encode(t) for t in column[k : k + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "back": pd.Series([decoder and decoder.decode(i) for i in ids], dtype=object)})
 
-    return texts.withColumn(into, encode(F.coalesce(F.col(text), F.lit(""))))
+    found = unused_name(texts, "found")
+    encoded = texts.withColumn(found, encode(F.coalesce(F.col(text), F.lit(""))))
+    return encoded.withColumns({into: F.col(found)["ids"]} | ({back: F.col(found)["back"]} if back else {})).drop(found)
 
 
-def with_text(tokens: DataFrame, vocabulary: str, ids: str = "ids", into: str = "text", written: bool = True) -> DataFrame:
+def with_text(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text", written: bool = False) -> DataFrame:
     """``tokens`` with the text of the token numbers in column ``ids`` as ``into``; null is read as no tokens."""
-    sent = tokens.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = tokens.sparkSession.sparkContext.broadcast(vocabulary.sent)
 
     @pandas_udf("string")
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -234,10 +253,10 @@ def with_text(tokens: DataFrame, vocabulary: str, ids: str = "ids", into: str =
     return tokens.withColumn(into, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """A tokenizer file's content; by default the word-level merges in the folder that TOKENIZER_DIR names."""
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """The vocabulary in a tokenizer file; by default the word-level merges in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
-        return file.read()
+        return Vocabulary(file.read())
 
 
 def digest(text: Column) -> Column:
@@ -248,9 +267,7 @@ def digest(text: Column) -> Column:
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of the token numbers and of the text decoded from them."""
     vocabulary = read_vocabulary(vocabulary_path)
-    encoded = with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    decoded = with_text(encoded, vocabulary, into=unused_name(encoded, "decoded"))
-    return decoded.select(
+    return with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary, back="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

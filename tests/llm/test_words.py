@@ -1,5 +1,6 @@
 """Tokens, spelling variants and phrases against plain Python on small made-up rows, odd ones included."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -27,10 +28,10 @@ def vocabulary():
 
 
 def test_tokens_equal_the_library_and_come_back_as_text(texts, vocabulary):
-    library = Tokenizer.from_str(vocabulary)
-    encoded = subwords.with_tokens(texts, vocabulary)
-    assert encoded.columns == [*texts.columns, "ids"]
-    found = subwords.with_text(subwords.with_text(encoded, vocabulary, into="written"), vocabulary, into="plain", written=False).collect()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], subwords.VOCABULARY_FILE))
+    encoded = subwords.with_tokens(texts, vocabulary, back="written")
+    assert encoded.columns == [*texts.columns, "ids", "written"]
+    found = subwords.with_text(encoded, vocabulary, into="plain").collect()
     expected = {t: library.encode(t or "", add_special_tokens=False).ids for t in TEXTS}
     assert len(found) == len(TEXTS) and all(r.ids == expected[r.text] for r in found)
     assert all(r.written == library.decode(r.ids, skip_special_tokens=False) for r in found)
@@ -39,11 +40,11 @@ def test_tokens_equal_the_library_and_come_back_as_text(texts, vocabulary):
 
 
 def test_tokens_are_final_within_the_lookahead(vocabulary):
-    encoder, rng = subwords.Encoder(vocabulary), random.Random(5)
+    encoder, rng = subwords.Encoder(vocabulary.sent), random.Random(5)
     for letters in ("ab", "inertha", "aah", "thequickbrownfx"):
         symbols = [encoder.ids[rng.choice(letters)] for _ in range(4000)]
         assert list(encoder.merges.stream(iter(symbols))) == encoder.merges.merge(symbols)
-    decoder = subwords.Decoder(vocabulary, written=False)
+    decoder = subwords.Decoder(vocabulary.sent, written=False)
     ids = encoder.encode("💳 né")
     parts = list(decoder.stream(ids))
     assert "".join(parts) == "💳 né " and len(parts) == len(ids) + 1
