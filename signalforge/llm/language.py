@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ BUCKETS = 4096
 UNKNOWN = "und"
 #: Labelled rows of each language that the model learns from, so that a rare language counts like a common one.
 ROWS_PER_LANGUAGE = 1000
-LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 BYTES_AT_ONCE = 1 << 20
 #: Confidence that is never rejected. Below one half, so that texts in two languages pass.
@@ -32,7 +30,7 @@ def subword_shares(text: str | None) -> np.ndarray | None:
     Case is folded and everything but letters separates words; pieces reach over one word's edge, so
     beginnings and ends of words count as such.
     """
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return None
     raw = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY) + b" ", dtype=np.uint8)
     counts = np.zeros(BUCKETS)

@@ -193,6 +193,7 @@ def test_language_and_rejection(spark, docs):
     found = {r.doc_id: r.f for r in docs.select("doc_id", language.detected(F.col("text"), model).alias("f")).collect()}
     assert (found[3].language, found[10].language) == ("en", "de") and found[3].accepted
     assert [(found[k].language, found[k].accepted) for k in (0, 1, 7, 8)] == [("und", False)] * 4
+    assert [model.classify(t)[0] for t in ("½ ²³ ①②", "12 + 3", "the ½")] == ["und", "und", "en"]
     assert not language.fit_language_model(train.where("false")).classify("the dog")[2]
 
 
