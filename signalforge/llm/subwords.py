@@ -26,7 +26,7 @@ from signalforge.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: A worker keeps the tokens of so many short runs of text, and then forgets all at once.
-KNOWN_RUNS, KNOWN_LENGTH = 600_000, 40
+KNOWN_RUNS, KNOWN_LENGTH = 1_500_000, 40
 TOKENS_AT_ONCE = 1 << 16
 RUNS_AT_ONCE, TEXTS_AT_ONCE = 4096, 500
 _RUN = re.compile(r"\S+", re.ASCII)
