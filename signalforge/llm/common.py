@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,38 @@ def unused_name(df: DataFrame, wish: str) -> str:
     while wish.lower() in {c.lower() for c in df.columns}:
         wish += "_"
     return wish
+
+
+#: Items that :func:`running` takes at once: parts of the array, and parts of those. Appending to an array and cutting
+#: from it both copy all of it, so short arrays keep the time linear.
+PARTS = (8192, 64)
+
+
+def running(items: Column, start: int, step: Callable[[Column, Column], Column]) -> Column:
+    """For each item of an array the whole number that the items before it lead to, from ``start`` on.
+
+    ``step`` takes the number before an item and the item, and gives the number after it.
+    """
+
+    def empty(kind: str, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("before"))
+
+    def added(at: Column, before: Column, new: Column) -> Column:
+        return F.struct(at.alias("at"), F.array_append(before, new).alias("before"))
+
+    def run(some: Column, at: Column, sizes: tuple[int, ...], use: Callable[[Column, Column], Column]) -> Column:
+        if not sizes:
+            return F.aggregate(some, empty("array<int>", at), lambda done, item: added(step(done.at, item), done.before, done.at), lambda done: use(done.at, done.before))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(some) - 1, F.lit(0)), F.lit(sizes[0]))
+        return F.aggregate(
+            F.transform(starts, lambda k: F.slice(some, k + 1, sizes[0])), empty("array<array<int>>", at),
+            lambda done, part: run(part, done.at, sizes[1:], lambda at, new: added(at, done.before, new)),
+            lambda done: use(done.at, F.flatten(done.before)),
+        )
+
+    return run(items, F.lit(start), PARTS, lambda at, before: before)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalforge.llm.common import text_bytes, unused_name
+from signalforge.llm.common import bound, running, text_bytes, unused_name
 from signalforge.session import materialize
 from signalforge.sources.tables import read_table
 
@@ -22,11 +19,12 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: Other runs that may be identifiers: at least five characters, with a digit or an at sign early on.
-CANDIDATE = r"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z._%+-]{0,32}[0-9@])[A-Za-z0-9._%+@-]{4,}[A-Za-z0-9]"
-#: Groups of digits, at least seven in all, joined by spaces, brackets, dots or hyphens, such as a phone number without
-#: a plus sign. At most eight groups, so that matching stays linear on long tables of numbers.
-DIGIT_GROUPS = r"(?:(?=\()|(?<![A-Za-z0-9._%+@-]))(?=(?:[ ().-]{0,3}[0-9]){7})\(?[0-9]++(?:[ ().-]{1,3}[0-9]++){1,7}+(?![A-Za-z_%+@]|[.-][A-Za-z])"
+#: Other runs that may be identifiers: at least five characters, a digit or an at sign among them.
+CANDIDATE = r"(?<![A-Za-z0-9._%+@-])(?=[A-Za-z._%+-]*+[0-9@])[A-Za-z0-9._%+@-]{4,}[A-Za-z0-9]"
+#: Groups of digits joined by spaces, brackets, dots or hyphens, such as a phone number without a plus sign. They end
+#: before a group that a letter follows.
+DIGIT_GROUPS = r"(?:(?=\()|(?<![A-Za-z0-9._%+@-]))(?=(?:[ ().-]{0,3}[0-9]){7})\(?[0-9]++(?:[ ().-]{1,3}[0-9]++(?![A-Za-z_%+@]|[.-][A-Za-z]))++"
+FEWEST_DIGITS = 7
 CONTEXT_CHARACTERS = 48
 #: Different known values that a pattern needs, and how sure patterns and discoveries must be.
 SUPPORT, PATTERN_CONFIDENCE, VALUE_CONFIDENCE = 5, 0.8, 0.9
@@ -39,24 +37,52 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
         F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARACTERS)).alias("before"), value.alias("value")),
     )
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def place(done: Column, m: Column) -> Column:
-        start, end = done.at + m.gap, done.at + m.gap + F.length(m.value)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m.value.alias("value"), m.before.alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done.spans, span).alias("spans"))
+    def place(m: Column, at: Column) -> Column:
+        start, end = at + m.gap, at + m.gap + F.length(m.value)
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m.value.alias("value"), m.before.alias("before"))
+
+    def placed(matches: Column) -> Column:
+        return F.zip_with(matches, running(matches, 0, lambda at, m: at + m.gap + F.length(m.value)), place)
+
+    found = bound(F.filter(between, lambda m: m.value.isNotNull()), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def digits(span: Column) -> Column:
+    return F.regexp_replace(span.value, "[^0-9]", "")
+
+
+def apart(some: Column, others: Column) -> Column:
+    """The spans of ``some`` that share no character with one of ``others``, in text order.
+
+    Both are put in one order. A span meets one before it if that ends later than the span starts, and one behind it
+    if that starts before the span ends; so two runs over the order find all of them.
+    """
+    mark = "struct<start:int,end:int,span:" + SPAN + ">"
+    one_order = F.array_sort(F.concat(
+        F.transform(some, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.alias("span")).cast(mark)),
+        F.transform(others, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), F.lit(None).alias("span")).cast(mark)),
+    ))
 
-    matches = F.filter(between, lambda m: m.value.isNotNull())
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done.spans)
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    def kept(spans: Column) -> Column:
+        return F.filter(spans, lambda s: s.isNotNull())
+
+    def free_before(spans: Column) -> Column:
+        ends = running(spans, 0, lambda end, s: F.when(s.span.isNull(), F.greatest(end, s.end)).otherwise(end))
+        return kept(F.zip_with(spans, ends, lambda s, end: F.when(s.span.isNull() | (end <= s.start), s)))
+
+    def free_behind(spans: Column) -> Column:
+        starts = running(spans, 2**31 - 1, lambda start, s: F.when(s.span.isNull(), F.least(start, s.start)).otherwise(start))
+        return F.reverse(kept(F.zip_with(spans, starts, lambda s, start: F.when(start >= s.end, s.span))))
+
+    alone = bound(F.reverse(bound(one_order, free_before)), free_behind)
+    return F.when((F.size(some) > 0) & (F.size(others) > 0), alone).otherwise(some)
 
 
 def strict_spans(text: Column) -> Column:
     """Emails, IP addresses, card numbers (13 to 19 digits with a right check digit) and phone numbers (9 to 15 digits)."""
 
-    def digits(s: Column) -> Column:
-        return F.regexp_replace(s.value, "[^0-9]", "")
-
     valid = {
         "ip": lambda s: s.value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"),
         "card": lambda s: F.length(digits(s)).between(13, 19) & F.call_function("luhn_check", digits(s)),
@@ -110,14 +136,13 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     content = F.coalesce(text, F.lit(""))
     read = docs.select(F.col(key).alias("key"), content.alias("text")).select(
-        "key", F.array_sort(strict_spans(F.col("text"))).alias("strict"), spans(F.col("text"), DIGIT_GROUPS, -1).alias("groups"), spans(F.col("text"), CANDIDATE, -1).alias("runs")
+        "key", F.array_sort(strict_spans(F.col("text"))).alias("strict"),
+        F.filter(spans(F.col("text"), DIGIT_GROUPS, -1), lambda s: F.length(digits(s)) >= FEWEST_DIGITS).alias("groups"),
+        spans(F.col("text"), CANDIDATE, -1).alias("runs"),
     )
-
-    def apart(some: str, *others: str) -> Column:
-        return F.filter(some, lambda o: ~functools.reduce(operator.or_, [F.exists(t, lambda s: (s.start < o.end) & (o.start < s.end)) for t in others]))
-
-    read = read.withColumn("groups", apart("groups", "strict"))
-    rows = materialize(read.select(F.monotonically_increasing_id().alias("row"), "key", "strict", F.concat("groups", apart("runs", "strict", "groups")).alias("other")))
+    read = read.withColumn("groups", apart(F.col("groups"), F.col("strict")))
+    other = F.concat("groups", apart(F.col("runs"), F.concat("strict", "groups")))
+    rows = materialize(read.select(F.monotonically_increasing_id().alias("row"), "key", "strict", other.alias("other")))
     other = rows.select("row", F.explode("other").alias("o"))
     known = rows.select(F.explode("strict").alias("s")).select("s.value", "s.kind", "s.before")
     values = discover(known.unionByName(other.select("o.value", F.lit(None).cast("int").alias("kind"), "o.before")))
@@ -148,14 +173,18 @@ def masked(text: Column, found: Column) -> Column:
     kinds = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
 
-    def put(done: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, done.at + 1, s.start - done.at), F.element_at(kinds, s.kind + 1))
-        new = F.struct(s.end.alias("at"), F.array_append(done.parts, piece).alias("parts"))
-        return F.when(s.start >= done.at, new).otherwise(F.struct(F.greatest(done.at, s.end).alias("at"), done.parts.alias("parts")))
+    def rebuilt(points: Column) -> Column:
+        """The text from its code points of four bytes each, which are found without reading what stands before them."""
+
+        def put(s: Column, at: Column) -> Column:
+            between = F.decode(F.substring(points, 4 * at + 1, 4 * (s.start - at)), "UTF-32")
+            return F.when(s.start >= at, F.concat(between, F.element_at(kinds, s.kind + 1)))
+
+        rest = F.substring(points, 4 * F.array_max(F.transform(found, lambda s: s.end)) + 1, F.length(points))
+        pieces = bound(ordered, lambda spans: F.zip_with(spans, running(spans, 0, lambda at, s: F.greatest(at, s.end)), put))
+        return F.concat(F.array_join(pieces, ""), F.decode(rest, "UTF-32"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rebuilt = F.aggregate(ordered, start, put, lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text))))
-    return F.when(F.size(found) > 0, rebuilt).otherwise(text)
+    return F.when(F.size(found) > 0, bound(F.encode(text, "UTF-32"), rebuilt)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Document operators against plain Python on small made-up rows, with null, empty, repeated and long texts."""
 
 import hashlib
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -73,6 +74,31 @@ def test_discovery_goes_on_until_nothing_new_is_found(spark):
     assert found == {f"AB-{j}-77" for j in range(7)}
 
 
+def test_many_matches_in_one_text_are_placed_and_masked(spark):
+    # Made up for the test: none of these addresses exists.
+    text = " ".join(f"é{k}. u{k}@site{k % 7}.org AB-{k}" for k in range(20000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    assert personal_data.personal_data(docs).select(personal_data.listed(F.col("strict"))).first()[0] == ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(email, text))
+    assert personal_data.mask_personal_data(docs).first().text == re.sub(email, "<EMAIL>", text)
+
+
+def test_spans_apart_equal_all_pairs(spark):
+    some, others = ([(0, a, a + n, "", "") for a, n in zip(range(0, 900, step), itertools.cycle(sizes))] for step, sizes in [(3, (1, 2, 3)), (17, (1, 9, 2, 17))])
+    row = spark.createDataFrame([(some, others)], f"some array<{personal_data.SPAN}>, others array<{personal_data.SPAN}>")
+    expected = [s[1] for s in some if not any(s[1] < o[2] and o[1] < s[2] for o in others)]
+    assert [s.start for s in row.select(personal_data.apart(F.col("some"), F.col("others"))).first()[0]] == expected
+
+
+def test_identifiers_of_any_shape_are_found_whole(spark):
+    # Made up for the test: the cards are no real ones, and the last number has a wrong check digit.
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "3530111333300000", "6011111111111117", "5105105105105100", "4012888888881881", "371449635398431"]
+    asked = ["charge card " + " ".join("4111111111111112"), "charge card " + "x" * 60 + "7"]
+    docs = spark.createDataFrame(list(enumerate(asked + [f"charge card {c}" for c in cards])), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.found] for r in personal_data.personal_data(docs).collect()}
+    assert [found[0], found[1]] == [[a[12:]] for a in asked]
+
+
 def test_masking_keeps_rows_and_other_columns(docs):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns and masked.count() == docs.count()
