@@ -24,8 +24,8 @@ def latest_deliveries(tagged: DataFrame) -> DataFrame:
     order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     return (
         tagged.groupBy(*POST_FIELDS)
-        .agg(F.max_by(F.struct("kafka_partition", "kafka_offset", "extracted_ticker"), order).alias("_w"))
-        .select("_w.kafka_partition", "_w.kafka_offset", *POST_FIELDS, "_w.extracted_ticker")
+        .agg(F.max_by(F.struct("kafka_partition", "kafka_offset", "kafka_ts", "extracted_ticker"), order).alias("_w"))
+        .select("_w.kafka_partition", "_w.kafka_offset", "_w.kafka_ts", *POST_FIELDS, "_w.extracted_ticker")
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalforge.operators import analytics, completions, posts, prices, signals
+from signalforge.operators import analytics, completions, posts, prices, signals, summaries
 from signalforge.plans.sql_fragments import KEPT_BARS_CTE, parsed_replies_cte, stored_signals_cte
 from signalforge.sources.sinks import new_run, write_table
 from signalforge.session import materialize, work_dir
@@ -184,6 +185,23 @@ def approx_sentiment_quantiles_daily(spark: SparkSession, tables_dir: str) -> Da
     return analytics.sentiment_quantiles(_good(spark, tables_dir))
 
 
+def rolling_month_sentiment(spark: SparkSession, tables_dir: str, store_dir: str | None = None, days: int = 30, since: dt.datetime | None = None) -> DataFrame:
+    """Per ticker and day, approximate quantiles of scores and distinct authors of the last ``days`` dates.
+
+    They come from summaries per ticker and hour, which the job keeps under ``store_dir`` (default: a new folder under
+    the checkpoint folder) and which answer any other span too (:func:`sentiment_between`). Later runs pass as
+    ``since`` the time of the run before, and add only hours that changed from then on."""
+    store = os.path.join(store_dir or work_dir(spark, "sentiment_summaries"), "hourly_summaries")
+    append_batch(summaries.hourly_summaries(*_tables(spark, tables_dir), since), store)
+    return summaries.rolling_sentiment(summaries.current_summaries(read_sink(spark, store)), days)
+
+
+def sentiment_between(spark: SparkSession, store_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The measures of :func:`rolling_month_sentiment` for any span of whole hours, from its stored summaries alone."""
+    store = os.path.join(store_dir, "hourly_summaries")
+    return summaries.sentiment_between(summaries.current_summaries(read_sink(spark, store)), start, end)
+
+
 def reply_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scored message: attempts taken and how the last attempt ended."""
     return analytics.reply_retries(read_table(spark, tables_dir, "model_replies"))
