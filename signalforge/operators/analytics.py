@@ -233,3 +233,20 @@ def co_mentions(good: DataFrame) -> DataFrame:
         F.round(F.avg(F.col("a.score") - F.col("b.score")), 6).alias("mean_gap"),
         F.count(F.when(F.signum("a.score") * F.signum("b.score") < 0, 1)).alias("n_opposed"),
     )
+
+
+def judgement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per ticker how ``new`` signals of the same posts differ from ``old`` ones: posts judged by each and by both, the
+    mean change of the score (6 places) and the posts whose score changed its sign.
+
+    Only good signals count, and of a ticker named twice in an answer the first one."""
+    def judged(stored: DataFrame, name: str) -> DataFrame:
+        return stored.where(F.col("status") == "ok").groupBy("kafka_partition", "kafka_offset", "llm_ticker").agg(F.min_by("sentiment_score", "signal_pos").alias(name))
+
+    both = judged(old, "old").join(judged(new, "new"), ["kafka_partition", "kafka_offset", "llm_ticker"], "full")
+    change = F.col("new") - F.col("old")
+    return both.groupBy("llm_ticker").agg(
+        F.count("old").alias("n_old"), F.count("new").alias("n_new"), F.count(change).alias("n_both"),
+        F.round(F.avg(change), 6).alias("mean_change"),
+        F.count(F.when(F.signum("old") * F.signum("new") < 0, 1)).alias("n_flipped"),
+    )

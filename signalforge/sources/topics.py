@@ -50,3 +50,10 @@ def publish_posts(posts: DataFrame, fmt: str = "kafka", path: str | None = None,
         messages.write.format("kafka").options(**({"topic": POST_TOPIC} | (options or {}))).save()
     else:
         messages.write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
+def read_published(spark: SparkSession, fmt: str = "kafka", path: str | None = None, options: dict | None = None) -> DataFrame:
+    """All messages on the topic so far, as a table with ``value``; the counterpart of :func:`publish_posts`."""
+    if fmt == "kafka":
+        options = {"subscribe": POST_TOPIC, "startingOffsets": "earliest"} | (options or {})
+    return spark.read.format(fmt).options(**(options or {})).load(path).select("value")
