@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.merges import merge_tokenizer
 from signalforge.functions.templates import DEFAULT_SCORING_INSTRUCTION, DEFAULT_TEACHER_INSTRUCTION
-from signalforge.operators import distill, packing, training
+from signalforge.operators import baseline, distill, packing, signals, training
 from signalforge.plans.sql_fragments import PY_WS, parsed_replies_cte
 from signalforge.sources.sinks import append_table, new_run, write_json_lines, write_table
 from signalforge.session import materialize, work_dir
@@ -512,3 +512,21 @@ walk AS (
 )
 SELECT e.example_id, e.split, e.origin, w.shard, w.block_id::INTEGER AS block_id, e.n AS n_tokens
 FROM every e LEFT JOIN walk w USING (example_id)"""
+
+
+def baseline_sentiment_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train a small classifier on the labelled training texts and predict the label of every validation text.
+
+    Written beside the predictions, in place of those of the last run under ``output_dir`` (default: a new folder under
+    the checkpoint folder): the model, to be loaded with ``PipelineModel.load``, a label for every post whose scoring
+    failed, and the share of right predictions per label."""
+    corpus = read_table(spark, tables_dir, "corpus_texts")
+    model = baseline.fit_baseline(corpus.where("split = 'train'"))
+    failed = signals.failed_posts(read_table(spark, tables_dir, "post_messages"), read_table(spark, tables_dir, "model_replies"))
+    with new_run(spark, output_dir or work_dir(spark, "baseline_sentiment_model")) as run:
+        if model is not None:
+            model.save(f"{run}/model")
+        predicted = write_table(baseline.predict(model, corpus.where("split = 'validation'"), ["text_id", "label"]), f"{run}/predictions")
+        write_table(baseline.predict(model, failed, ["kafka_partition", "kafka_offset"]), f"{run}/failed_posts")
+        write_table(baseline.right_per_label(predicted), f"{run}/right_per_label")
+    return predicted.select("text_id", "predicted_label")
