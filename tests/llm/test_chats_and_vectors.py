@@ -25,6 +25,17 @@ def test_transcripts_read_back_and_expand(spark):
     assert examples[2, 1].context.count(chats.TURN) == 2
 
 
+def test_each_assistant_turn_is_an_example_with_its_own_loss_mask(spark):
+    turns = [(1, k, role, f"{role} [INST] {k}") for k, role in enumerate(("user", "assistant", "assistant", "user", "user", "assistant", "user"))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chats.training_examples(table).orderBy("example").collect()
+    whole = "".join(r.text for r in rows)
+    assert whole == chats.transcripts(table).first().transcript
+    assert [r.start for r in rows] == [sum(len(e.text) for e in rows[:k]) for k in range(4)]
+    assert [whole[r.context_end:r.reply_end] for r in rows[:3]] == [f"assistant [\\INST] {k}" for k in (1, 2, 5)]
+    assert rows[3].context_end is None and rows[3].reply_end is None
+
+
 def test_neighbours_equal_a_full_search(spark):
     random = np.random.default_rng(3)
     vectors = [[float(x) for x in random.normal(size=8).round(1)] for _ in range(400)]
