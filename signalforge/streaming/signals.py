@@ -16,7 +16,7 @@ from signalforge.operators.models import completion_udf
 from signalforge.operators.posts import MESSAGE_KEY, cashtag_posts, render_scoring_prompts
 from signalforge.operators.signals import good_signals, post_key
 from signalforge.operators.windows import preceding_rows_stats
-from signalforge.session import materialize
+from signalforge.session import materialize, shuffle_partitions
 from signalforge.sources.sinks import append_rows
 from signalforge.streaming.batch_sink import batch_ids_before, forward_batch, read_latest, read_sink, write_batch
 
@@ -119,18 +119,23 @@ def windowed_sentiment(good: DataFrame, size: str = "1 hour", slide: str | None
 
 def start_windowed_sentiment(
     good: DataFrame, sink_dir: str, checkpoint_dir: str, size: str = "1 hour", slide: str | None = None,
-    lateness: str = "7 days", trigger: dict | None = None,
+    lateness: str = "7 days", trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run :func:`windowed_sentiment` in update mode: every batch writes the windows it changed, so the
     sink is current after each batch (append mode would hold back windows until the watermark passes).
-    Window state lives in the checkpoint and survives restarts."""
+    Window state lives in the checkpoint and survives restarts.
+
+    Every batch opens and saves each of the ``state_partitions``, changed or not, so a few for each core of the
+    cluster do (by default as many as the session's shuffles have). A checkpoint keeps the number it began with."""
     agg = windowed_sentiment(good, size, slide, lateness)
-    return (
+    writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, bid, sink_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
+    with shuffle_partitions(good.sparkSession, state_partitions):
+        return writer.start()
     )
 
 

@@ -4,6 +4,7 @@ write each key once across a restart from the checkpoint."""
 import datetime as dt
 import json
 import os
+import re
 import time
 
 import pytest
@@ -51,6 +52,18 @@ def _message(i, offset, payload, minutes):
     return (i % 2, offset, T0 + dt.timedelta(minutes=minutes), "posts", json.dumps(payload).encode())
 
 
+def test_window_state_has_the_partitions_asked_for(spark, scratch):
+    schema = "llm_ticker string, signal_ts timestamp, sentiment_score double"
+    src, sink, chk = (os.path.join(scratch, name) for name in ("src", "sink", "chk"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for k in range(2):
+        _stage(spark, [("A", T0 + dt.timedelta(minutes=20 * k), 0.5 * k)], schema, src, k)
+        sig_stream.start_windowed_sentiment(_stream(spark, schema, src), sink, chk, state_partitions=3).awaitTermination()
+    assert sorted(p for p in os.listdir(f"{chk}/state/0") if p.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [(r.n_signals, r.mean_sentiment) for r in sig_stream.read_window_sink(spark, sink).collect()] == [(2, 0.25)]
+
+
 def test_signal_stream_restart_and_replays(spark, scratch):
     calls = os.path.join(scratch, "calls")
     os.makedirs(calls)
