@@ -133,10 +133,9 @@ def start_windowed_sentiment(
         .foreachBatch(lambda df, bid: write_batch(df, bid, sink_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    )
     with shuffle_partitions(good.sparkSession, state_partitions):
         return writer.start()
-    )
 
 
 def read_window_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -248,8 +247,11 @@ def ticker_states(good: DataFrame, n: int = 10, threshold: float = 0.5, seconds:
         "llm_ticker", last["signal_ts"].alias("latest_ts"), last["sentiment_score"].alias("latest_sentiment"),
         ((n_prior >= 3) & (F.abs(gap) > threshold)).alias("alert"),
     )
+    # Joined by ticker and hour, so that the signals of a busy ticker don't meet in one task.
+    hour, last_hour = (F.floor(F.unix_micros(c) / F.lit(3_600_000_000)) for c in ("signal_ts", "latest_ts"))
+    hours = latest.withColumn("_h", F.explode(F.sequence(last_hour - (seconds // 3600 + 1), last_hour)))
     age = F.unix_micros("latest_ts") - F.unix_micros("signal_ts")
-    recent = good.select("llm_ticker", "signal_ts", "sentiment_score").join(latest, "llm_ticker").where(age <= seconds * 1_000_000)
+    recent = good.select("llm_ticker", "signal_ts", "sentiment_score", hour.alias("_h")).join(hours, ["llm_ticker", "_h"]).where(age <= seconds * 1_000_000)
     return recent.groupBy("llm_ticker", "latest_ts", "latest_sentiment", "alert").agg(
         F.count(F.lit(1)).alias("n_24h"), F.round(F.avg("sentiment_score"), 6).alias("mean_24h")
     ).select(*DASHBOARD_COLUMNS)
@@ -271,8 +273,9 @@ def start_live_dashboard(messages: DataFrame, factory, sink_dir: str, checkpoint
     def refresh(spark: SparkSession, batch_id: int) -> None:
         rows = read_sink(spark, signals_dir)
         arrived = rows.where(F.col("batch_id") == batch_id).select("post_key").distinct()
-        touched = rows.join(arrived, "post_key", "left_semi").select("llm_ticker").distinct()
-        good = good_signals(_stored_now(rows)).where(F.col("signal_ts") <= F.col("kafka_ts")).join(touched, "llm_ticker", "left_semi")
+        touched = materialize(rows.join(arrived, "post_key", "left_semi").select("llm_ticker").distinct())
+        # The tickers are sent to the signals: a shuffle by ticker would bring all signals of a busy one to one task.
+        good = good_signals(_stored_now(rows)).where(F.col("signal_ts") <= F.col("kafka_ts")).join(F.broadcast(touched), "llm_ticker", "left_semi")
         # A ticker whose last good signal was replaced gets a row of nulls, which the reader leaves out.
         write_batch(touched.join(ticker_states(good), "llm_ticker", "left"), batch_id, states_dir)
 

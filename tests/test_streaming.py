@@ -64,6 +64,22 @@ def test_window_state_has_the_partitions_asked_for(spark, scratch):
     assert [(r.n_signals, r.mean_sentiment) for r in sig_stream.read_window_sink(spark, sink).collect()] == [(2, 0.25)]
 
 
+def test_signals_of_a_busy_ticker_are_joined_by_hour(spark):
+    schema = "llm_ticker string, signal_ts timestamp, post_id string, signal_pos int, kafka_partition int, kafka_offset long, sentiment_score double"
+    minutes = [0, 1, 24 * 60 - 30, 24 * 60 + 1]
+    good = spark.createDataFrame([("A", T0 + dt.timedelta(minutes=m), str(m), 0, 0, m, m / 10_000) for m in minutes], schema)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        states = sig_stream.ticker_states(good)
+        plan = states._jdf.queryExecution().executedPlan().toString()
+        row = states.first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert (row.n_24h, row.mean_24h) == (3, round((1 + 1410 + 1441) / 30_000, 6))
+    assert re.findall(r"SortMergeJoin \[llm_ticker#\d+, _h#", plan) and not re.findall(r"SortMergeJoin \[llm_ticker#\d+\]", plan)
+
+
 def test_signal_stream_restart_and_replays(spark, scratch):
     calls = os.path.join(scratch, "calls")
     os.makedirs(calls)
