@@ -1,8 +1,8 @@
 """Per-key ordered windows that stay balanced when one key holds a large share of the rows.
 
 A plain ``Window.partitionBy(ticker)`` sends every row of a ticker to one task; a heavily discussed
-ticker then becomes one huge sort. These helpers partition by (key, time bucket) instead and bring in
-exactly the rows from earlier buckets that each window needs, so the largest task holds one bucket of
+ticker then becomes one huge sort. These helpers partition by (key, time bucket) or by runs of a key's rows
+instead and bring in the earlier rows that each window needs, so the largest task holds one bucket or run of
 one key plus a bounded amount of context.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from signalforge.functions.time import MICROS_PER_SECOND
 
+#: Consecutive rows of a key that one window of :func:`preceding_rows_stats` goes over.
+ROWS_PER_RUN = 10_000
+
 
 def _bucket(ts_col: str, bucket_seconds: int):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_seconds * MICROS_PER_SECOND)).cast("bigint")
@@ -74,41 +77,41 @@ def trailing_range_stats(
     )
 
 
+def _in_runs(rows: DataFrame, key: str, ts: str, order: list[str], n: int, bucket_seconds: int) -> DataFrame:
+    """``rows`` with ``_at``, a row's number within its key in ``order``, and ``_run``, the run of consecutive numbers it goes to.
+
+    A row is ranked inside its (key, time bucket), and the sizes of earlier buckets are added. The last ``n`` rows of a
+    run come a second time, as context of the next one.
+    """
+    # One column for both, as rows without a key belong together too, and a join by the plain key would lose them.
+    dealt = rows.withColumn("_g", F.struct(F.col(key).alias("key"), _bucket(ts, bucket_seconds).alias("bucket")))
+    earlier = Window.partitionBy("_g.key").orderBy("_g.bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_g", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_g").orderBy(*order))
+    numbered = dealt.withColumn("_rank", rank).join(starts, "_g").withColumn("_at", F.col("_start") + F.col("_rank") - 1)
+    length = max(ROWS_PER_RUN, n)
+    run = F.floor(F.col("_at") / length)
+    runs = F.when(F.col("_at") % length >= length - n, F.array(run, run + 1)).otherwise(F.array(run))
+    return numbered.select(*rows.columns, "_at", run.alias("_own"), F.explode(runs).alias("_run"))
+
+
 def preceding_rows_stats(
     rows: DataFrame, key: str, ts: str, order: list[str], value: str, n: int, bucket_seconds: int = 3600
 ) -> DataFrame:
     """Add ``n_prior`` and ``sum_prior``: count and sum of ``value`` over the up-to-``n`` rows of the same
     key immediately before each row in ``order`` (whose first column is the time ``ts``).
 
-    Rows are partitioned by (key, time bucket). The rows a bucket needs from the past are among the last
-    ``n`` rows of each of the ``n`` previous non-empty buckets of its key, because every non-empty bucket
-    offers at least one row. Those tails (at most ``n`` rows per bucket) are copied forward into the next
-    ``n`` non-empty buckets as context, and a row-frame window then runs inside each bucket.
+    Each key's rows are numbered and cut into runs of ``ROWS_PER_RUN``, and a row-frame window goes over each run. So
+    a busy key is spread over many tasks, and of thousands of rows only ``n`` are needed twice, however they lie in time.
     """
     if order[0] != ts:
         raise ValueError("the ordering must start with the time column")
-    ordering = [F.col(c) for c in order]
-    staged = rows.withColumn("_b", _bucket(ts, bucket_seconds))
-    buckets = staged.select(key, "_b").distinct()
-    indexed = buckets.withColumn("_j", F.row_number().over(Window.partitionBy(key).orderBy("_b")))
-    tail_rank = F.row_number().over(Window.partitionBy(key, "_b").orderBy(*[c.desc() for c in ordering]))
-    tails = (
-        staged.select(key, "_b", *order, value)
-        .withColumn("_r", tail_rank)
-        .where(F.col("_r") <= n)
-        .join(indexed, [key, "_b"])
-        .withColumn("_j", F.explode(F.sequence(F.col("_j") + 1, F.col("_j") + n)))
-        .drop("_b", "_r")
-        .join(indexed, [key, "_j"])
-        .drop("_j")
-        .withColumn("_ctx", F.lit(1))
-    )
-    own = staged.withColumn("_ctx", F.lit(0))
-    w = Window.partitionBy(key, "_b").orderBy(*ordering).rowsBetween(-n, -1)
+    w = Window.partitionBy(key, "_run").orderBy("_at").rowsBetween(-n, -1)
     return (
-        own.unionByName(tails, allowMissingColumns=True)
+        _in_runs(rows, key, ts, order, n, bucket_seconds)
         .withColumn("n_prior", F.count(F.lit(1)).over(w).cast("int"))
         .withColumn("sum_prior", F.sum(value).over(w))
-        .where(F.col("_ctx") == 0)
-        .drop("_b", "_ctx")
+        .where(F.col("_run") == F.col("_own"))
+        .drop("_at", "_own", "_run")
     )
