@@ -75,3 +75,21 @@ def test_distinct_texts_are_sent_once_and_marked_answers_are_format_errors(spark
     got = {(r.text, r.signal_pos, r.n_posts, r.ticker, r.sentiment, r.status) for r in out.collect()}
     assert got == {("$AB up", 0, 3, "AB", 0.5, "ok"), ("$AB  up", 0, 1, "AB", 0.5, "ok"), ("$CD marked", 0, 1, "UNKNOWN", 0.0, "format_error")}
     assert sum(line.count("Input: ") for line in fakes.calls_in(log)) == 3
+
+
+def test_calls_share_a_thread_and_a_hung_one_is_replaced(spark):
+    def factory():
+        import threading
+
+        def model(prompt):
+            if prompt == "p7":
+                threading.Event().wait()
+            return threading.current_thread().name
+
+        return model
+
+    df = spark.createDataFrame([(i, None if i == 3 else f"p{i}") for i in range(20)], "id long, prompt string").coalesce(1)
+    rows = {r.id: r for r in models.generate_completions(df, factory, "prompt", timeout=0.5).collect()}
+    assert rows[3].error == "no prompt" and rows[7].error.startswith("timeout")
+    threads = [rows[i].completion for i in range(20) if i not in (3, 7)]
+    assert len(set(threads[:6])) == 1 and len(set(threads[6:])) == 1 and threads[5] != threads[6]
