@@ -42,6 +42,18 @@ def subword_shares(text: str | None) -> np.ndarray | None:
     return (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
+def packed_shares(shares: np.ndarray) -> bytes:
+    """The buckets that occur and their shares: a short text has few of them."""
+    found = np.flatnonzero(shares)
+    return found.astype(np.uint16).tobytes() + shares[found].tobytes()
+
+
+def unpack_shares(packed: bytes, into: np.ndarray) -> None:
+    """Write what :func:`packed_shares` gave into a row of zeros."""
+    count = len(packed) // 6
+    into[np.frombuffer(packed, np.uint16, count)] = np.frombuffer(packed, np.float32, count, 2 * count)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` and ``bias`` give a language's logit from subword shares, already scaled to calibrated confidence."""
@@ -74,16 +86,17 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: in
     """
     random = np.random.default_rng(0)
     apart = np.arange(len(labels)) % 5 == 4 if len(labels) >= 50 else np.zeros(len(labels), bool)
-    x, y = shares[~apart], np.eye(len(languages), dtype=np.float32)[labels[~apart]]
-    embed = random.normal(0, 0.1, (x.shape[1], size)).astype(np.float32)
+    learned, y = np.flatnonzero(~apart), np.eye(len(languages), dtype=np.float32)[labels]
+    embed = random.normal(0, 0.1, (shares.shape[1], size)).astype(np.float32)
     output, bias = np.zeros((size, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     parameters = [embed, output, bias]
     squares = [np.full_like(p, 1e-6) for p in parameters]
     for _ in range(epochs):
-        for rows in np.array_split(random.permutation(len(x)), max(1, len(x) // 64)):
-            hidden = x[rows] @ embed
+        for rows in np.array_split(learned[random.permutation(len(learned))], max(1, len(learned) // 64)):
+            x = shares[rows]
+            hidden = x @ embed
             error = (_softmax(hidden @ output + bias) - y[rows]) / len(rows)
-            slopes = [x[rows].T @ (error @ output.T), hidden.T @ error, error.sum(axis=0)]
+            slopes = [x.T @ (error @ output.T), hidden.T @ error, error.sum(axis=0)]
             for p, square, slope in zip(parameters, squares, slopes):
                 square += slope * slope
                 p -= rate * slope / np.sqrt(square)
@@ -115,13 +128,13 @@ def sample_of_each(rows: DataFrame, key: str, group: str, most: int) -> DataFram
 def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", most: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from at most ``most`` labelled rows of each language, picked by the hash of their key; whole texts are read.
 
-    Only fixed-size subword shares reach the driver, so its memory is bounded by ``most`` for each language. Rows without a
+    Only subword shares reach the driver, packed, so its memory is bounded by ``most`` for each language. Rows without a
     label or a letter teach nothing; without any such row every text is rejected.
     """
 
     @pandas_udf("binary")
     def shares_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if (s := subword_shares(t)) is None else s.tobytes() for t in texts], dtype=object)
+        return pd.Series([None if (s := subword_shares(t)) is None else packed_shares(s) for t in texts], dtype=object)
 
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     sample = sample_of_each(labelled, "key", "language", most)
@@ -129,7 +142,9 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text",
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     languages = sorted({r.language for r in rows})
-    shares = np.stack([np.frombuffer(r.shares, np.float32) for r in rows])
+    shares = np.zeros((len(rows), BUCKETS), np.float32)
+    for row, into in zip(rows, shares):
+        unpack_shares(row.shares, into)
     return train(shares, np.array([languages.index(r.language) for r in rows]), languages)
 
 

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -263,3 +264,10 @@ def test_empty_tables(docs):
 def test_digest_of_no_spans_is_that_of_the_empty_text(docs):
     digest = docs.where("doc_id = 3").select(F.sha2(personal_data.listed(personal_data.strict_spans(F.col("text"))), 256)).first()[0]
     assert digest == hashlib.sha256(b"").hexdigest()
+
+
+def test_what_a_language_model_learns_from_is_sent_packed():
+    shares = language.subword_shares("the dog and the cat")
+    packed, back = language.packed_shares(shares), np.zeros(language.BUCKETS, np.float32)
+    language.unpack_shares(packed, back)
+    assert np.array_equal(back, shares) and len(packed) <= 6 * len("the dog and the cat ")
