@@ -4,6 +4,7 @@ The words that follow each place of a text, up to the longest phrase, are its su
 task of their leading words and sorted there by a quicksort that splits them in three by one word at a time. Those
 equal in their first words form a part, whose size is that phrase's count, and parts that are too small are left
 unsorted. Two counts of all texts beforehand, of words and of word pairs, tell which suffixes can matter at all.
+The second one also gives the suffixes of two words, so that a pair is not sent again from each text that has it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ FILTER_BITS = 1 << 27
 _BITS_PER_ROW = 1 << 15
 #: Breaks become newlines, tabs become spaces and A to Z lower case; no other byte changes.
 _READ = bytes.maketrans(b".,;:!?\n\v\f\r\t" + bytes(range(65, 91)), b"\n" * 10 + b" " + bytes(range(97, 123)))
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Gives two words another place in the filter of pairs than the same words in reverse.
+_FACTOR = 3
 _BREAK = 1
 
 
@@ -48,9 +50,9 @@ class Words:
         self.lang, self.names, self.places = lang, list(known), places[places > 0]
 
     def codes(self) -> np.ndarray:
-        """A 64-bit code of each distinct word, other ones in other languages."""
+        """A 32-bit code of each distinct word, other ones in other languages. A few words share theirs."""
         seed = xxhash.xxh32_intdigest(self.lang)
-        return np.array([xxhash.xxh64_intdigest(name, seed) for name in self.names], np.uint64)
+        return np.array([xxhash.xxh32_intdigest(name, seed) for name in self.names], np.uint64)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
@@ -93,8 +95,14 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))
 
 
-def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int) -> np.ndarray:
-    """Filter of the codes of word pairs that may occur ``min_count`` times."""
+def shared_codes(words: DataFrame, min_count: int) -> DataFrame:
+    """Each ``code`` that a word of ``min_count`` occurrences shares with another word of ``words``."""
+    users = words.groupBy("code").agg(F.count("*").alias("users"), F.max("n").alias("n"))
+    return users.where((F.col("users") > 1) & (F.col("n") >= min_count)).select("code")
+
+
+def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int) -> DataFrame:
+    """(``first``, ``second``, ``n``): the codes of word pairs that occur ``min_count`` times. Words of one code count as one."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent_words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,18 +112,26 @@ def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int)
             usable[:2] = False
             places = words.places
             both = usable[places[:-1]] & usable[places[1:]]
-            pairs, n = np.unique(codes[places[:-1][both]] * _FACTOR + codes[places[1:][both]], return_counts=True)
-            yield pd.DataFrame({"code": pairs.view(np.int64), "n": n})
+            pairs, n = np.unique(codes[places[:-1][both]] << 32 | codes[places[1:][both]], return_counts=True)
+            yield pd.DataFrame({"pair": pairs.view(np.int64), "n": n})
+
+    counted = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return counted.select(F.shiftrightunsigned("pair", 32).alias("first"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("second"), "n")
+
 
-    counted = texts.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return _filter_of(counted.where(F.col("n") >= min_count))
+def named_pairs(pairs: DataFrame, words: DataFrame, shared: DataFrame) -> DataFrame:
+    """(``lang``, ``phrase``, ``n``) of ``pairs`` of ``words``, without words that the filter of ``shared`` codes lets through."""
+    place = F.pmod("code", F.lit(FILTER_BITS)).alias("place")
+    clear = words.select("lang", "phrase", "code", place).join(shared.select(place).distinct(), "place", "left_anti")
+    first = clear.select("lang", F.col("code").alias("first"), F.col("phrase").cast("string").alias("left"))
+    second = clear.select(F.col("code").alias("second"), F.col("phrase").cast("string").alias("right"))
+    return pairs.join(first, "first").join(second, "second").select("lang", F.concat_ws(" ", "left", "right").cast("binary").alias("phrase"), "n")
 
 
-def suffixes(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """(``lang``, ``phrase``, ``n``): pairs that may be frequent, and suffixes of three words and more as far as all their
-    pairs may be. Equal ones of a block of texts are one row."""
-    spark = texts.sparkSession
-    sent_words, sent_pairs = spark.sparkContext.broadcast(frequent_words), spark.sparkContext.broadcast(pairs)
+def suffixes(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray, shared: np.ndarray) -> DataFrame:
+    """(``lang``, ``phrase``, ``n``): suffixes of three words and more as far as all their pairs may be frequent, and such
+    pairs with a word of a ``shared`` code, which :func:`named_pairs` leaves out. Equal ones of a block of texts are one row."""
+    sent_words, sent_pairs, sent_shared = map(texts.sparkSession.sparkContext.broadcast, (frequent_words, pairs, shared))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read(batches):
@@ -126,7 +142,9 @@ def suffixes(texts: DataFrame, frequent_words: np.ndarray, pairs: np.ndarray) ->
             joined[joined] = _has(sent_pairs.value, codes[places[:-1][joined]] * _FACTOR + codes[places[1:][joined]])
             start = np.flatnonzero(joined)
             columns, going = [places[start], places[start + 1]], np.ones(len(start), bool)
-            yield _merged(words, columns)
+            unclear = _has(sent_shared.value, codes)
+            unclear = unclear[columns[0]] | unclear[columns[1]]
+            yield _merged(words, [column[unclear] for column in columns])
             for k in range(2, MOST_WORDS):
                 going[going] = joined[start[going] + k - 1]
                 columns.append(np.where(going, places[start + k], 0))
@@ -175,7 +193,7 @@ def count_phrases(suffixes: DataFrame, min_count: int, buckets: int) -> DataFram
     """(``lang``, ``phrase``, ``n``) of the phrases of two words and more that occur ``min_count`` times.
 
     Suffixes go by their first three words, so a pair that is everywhere is spread over the words that follow it, and
-    pairs are counted from rows of their own. Equal suffixes are merged before they are sorted.
+    pairs have rows of their own. Equal suffixes are merged before they are sorted.
     """
     pair = F.size(F.split("phrase", " ")) == 2
     bucket = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 3)), F.lit(buckets)) * 2 + pair.cast("int")
@@ -231,9 +249,12 @@ def collocations(texts: DataFrame, text: str = "text", lang: str = "lang", min_c
     totals = materialize(words.groupBy("lang").agg(F.sum("n").alias("n")))
     frequent = words.where(F.col("n") >= min_count)
     frequent_words = _filter_of(frequent)
-    pairs = frequent_pairs(read, frequent_words, min_count)
+    shared = materialize(shared_codes(words, min_count))
+    pairs = materialize(frequent_pairs(read, frequent_words, min_count))
+    pair_codes = pairs.select((F.col("first") * _FACTOR + F.col("second")).alias("code"))
     buckets = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_BUCKET
-    phrases = materialize(count_phrases(suffixes(read, frequent_words, pairs), min_count, buckets))
+    sorted_later = suffixes(read, frequent_words, _filter_of(pair_codes), _filter_of(shared)).unionByName(named_pairs(pairs, frequent, shared))
+    phrases = materialize(count_phrases(sorted_later, min_count, buckets))
     counts = phrases.unionByName(frequent.select("lang", F.col("phrase").cast("string").alias("phrase"), "n"))
     kept = score_phrases(counts).join(covered_phrases(phrases, covered_percent), ["lang", "phrase"], "left_anti")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

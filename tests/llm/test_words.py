@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from signalforge.llm import phrases, subwords, variants
@@ -113,3 +114,21 @@ def test_phrases_equal_a_count_of_all(texts, monkeypatch, bytes_at_once):
     found = phrases.collocations(texts, min_count=3, most=5)
     assert sorted(map(tuple, found.collect())) == sorted(expected) and expected
     assert phrases.collocations(texts.limit(0)).count() == 0
+
+
+def test_a_pair_is_sorted_once_however_many_texts_have_it(spark, monkeypatch):
+    sent, count = [], phrases.count_phrases
+    monkeypatch.setattr(phrases, "count_phrases", lambda rows, *more: sent.extend(rows.collect()) or count(rows, *more))
+    texts = spark.createDataFrame([("Grey wolves.", "en")] * 40, "text string, lang string").repartition(8)
+    assert list(map(tuple, phrases.collocations(texts).collect())) == [("en", 1, "grey wolves", 40, 40, 40, 80, 1_000_000)]
+    assert [(bytes(row.phrase), row.n) for row in sent] == [(b"grey wolves", 40)]
+
+
+def test_phrases_of_words_with_the_same_code_are_counted_apart(spark):
+    seen, seed = {}, xxhash.xxh32_intdigest("en")
+    alike = next((seen[code], word) for word in map(str, range(10**6)) if seen.setdefault(code := xxhash.xxh32_intdigest(word, seed), word) != word)
+    assert len(set(phrases.Words("en", [" ".join(alike).encode()]).codes()[2:])) == 1
+    one, other = alike
+    texts = spark.createDataFrame([(t, "en") for t in [f"{one} wolves"] * 5 + [f"{other} wolves"] * 4 + [f"grey {other}"] * 3 + [f"grey {one}"] * 2], "text string, lang string")
+    found = phrases.collocations(texts, min_count=3).collect()
+    assert sorted((r.phrase, r.a, r.l, r.r) for r in found) == sorted([(f"{one} wolves", 5, 7, 9), (f"{other} wolves", 4, 7, 9), (f"grey {other}", 3, 5, 7)])
